@@ -30,6 +30,19 @@ class Folder:
             return set()
         return {status.getPath().getName() for status in file_system.listStatus(path)}
 
+    def files(self) -> list[tuple[str, int]]:
+        """The URI of every file at any depth, with the epoch millisecond of its last change."""
+        file_system, path = self._hadoop()
+        found, unlisted = [], [path]
+        while unlisted:
+            for status in file_system.listStatus(unlisted.pop()):
+                if status.isDirectory():
+                    unlisted.append(status.getPath())
+                else:
+                    uri = status.getPath().toUri().toString()
+                    found.append((uri, status.getModificationTime()))
+        return found
+
     def holds(self, other: Folder) -> bool:
         """Whether `other` is this folder or lies anywhere inside it."""
         return other._qualified().startswith(self._qualified())

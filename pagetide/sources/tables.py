@@ -47,6 +47,7 @@ def replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> Da
 
 
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Refuse an output path whose replacement would take the job's own input with it."""
-    if Folder(spark, output_path).holds(Folder(spark, input_path)):
-        raise ValueError(f"The output {output_path} would replace the input {input_path}")
+    """Refuse an output that would replace the job's input, or become part of it."""
+    source, target = Folder(spark, input_path), Folder(spark, output_path)
+    if target.holds(source) or source.holds(target):
+        raise ValueError(f"The output {output_path} overlaps the input {input_path}")
