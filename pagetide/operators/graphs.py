@@ -19,6 +19,12 @@ ARCS_PER_SLICE = 50_000
 STEPS_PER_CHECKPOINT = 4
 
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Each link as two arcs, one from either end."""
+    arcs = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node")
+    return links.select(arcs.alias("node", "neighbour"))
+
+
 def pagerank(
     links: DataFrame,
     damping: float = 0.85,
@@ -32,7 +38,7 @@ def pagerank(
     relatively. Chebyshev acceleration, which undirected graphs allow, gets there in about a
     third of the steps of plain iteration. The arcs are partitioned once; only scores move.
     """
-    arcs = materialize(_both_ways(links))
+    arcs = materialize(both_ways(links))
     nodes = Lookup.of(arcs.groupBy("node").agg(F.count("*").alias("degree")), ["node"])
     even_share = 1 / max(nodes.row_count, 1)
     scores = nodes.rows.withColumns({"score": F.lit(even_share), "previous": F.lit(even_share)})
@@ -121,7 +127,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour that hashes lowest. Each pass is expected to remove a fixed share of the nodes, so
     even a long chain takes a logarithmic number of passes, over ever less data.
     """
-    arcs = materialize(_both_ways(links))
+    arcs = materialize(both_ways(links))
     passes = []
     for seed in count():
         leaders = Lookup.of(_leaders(arcs, seed), ["node"])
@@ -164,8 +170,3 @@ def _contract(arcs: DataFrame, leaders: Lookup) -> DataFrame:
         .select(F.col("leader").alias("node"), F.col("far_leader").alias("neighbour"))
         .distinct()
     )
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    arcs = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node")
-    return links.select(arcs.alias("node", "neighbour"))

@@ -49,8 +49,8 @@ def tied_for_most(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 def label_of_most(label: Column, amount: Column) -> Column:
     """Aggregate: the `label` with the greatest integer `amount`; ties go to the smallest label.
 
-    Rows without an amount are passed over.
+    Null amounts and null labels rank last.
     """
     # The complement reverses the order of integers and, unlike negation, cannot overflow.
-    contender = F.struct(F.bitwise_not(amount).alias("reversed"), label.alias("label"))
-    return F.min(F.when(amount.isNotNull(), contender))["label"]
+    order = F.struct(amount.isNull(), F.bitwise_not(amount), label.isNull(), label.alias("label"))
+    return F.min(order)["label"]

@@ -63,7 +63,7 @@ class PartitionedTable:
         partitions are written out in full before any old one is replaced; if the job stops
         halfway through the replacing, the next merge completes it from that copy.
         """
-        batch = quote(batch or uuid4().hex, safe="")
+        batch = "batch-" + quote(batch or uuid4().hex, safe="")
         self._complete_stopped_merges()
         if (self._applied / batch).exists():
             return

@@ -51,6 +51,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path):
     assert_same_rows(actual, expected)
 
 
+def data_files(folder: Path) -> list[Path]:
+    """The files that Spark wrote at any depth under `folder`, in name order."""
+    return sorted(folder.rglob("part-*"))
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo is None:
         return value.replace(tzinfo=timezone.utc)
