@@ -11,13 +11,13 @@ from pagetide.jobs.hourly_logs import HourlyLogTable
 from pagetide.jobs.hourly_totals import HourlyTotalsTable
 from pagetide.jobs.report import run_report
 from pagetide.jobs.search import TitleIndex
-from pagetide.plans.report import in_reading_order
+from pagetide.plans.markdown import as_markdown, in_reading_order
 from pagetide.queries.catalog import all_queries
 from pagetide.session import build_session
 from pagetide.sources.deliveries import read_deliveries
 from pagetide.sources.raw_log import read_log
 from pagetide.sources.tables import replacing, require_apart
-from pagetide.sources.text import read_lines
+from pagetide.sources.text import read_lines, write_lines
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
@@ -25,7 +25,14 @@ Command = Callable[[SparkSession, Options], DataFrame | None]
 
 def report(spark: SparkSession, options: Options) -> DataFrame:
     """Answer the five headline questions for raw log files."""
-    return in_reading_order(run_report(spark, options.input, options.report))
+    if options.markdown:
+        require_apart(spark, options.input, options.markdown)
+        if options.report:
+            require_apart(spark, options.report, options.markdown)
+    answers = run_report(spark, options.input, options.report)
+    if options.markdown:
+        write_lines(as_markdown(answers), options.markdown)
+    return in_reading_order(answers)
 
 
 def export_top_titles(spark: SparkSession, options: Options) -> None:
@@ -101,7 +108,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=40, help="rows to print (default: 40)")
         return command
 
-    add(report, "--input").add_argument("--report", default="", help="where to save the report")
+    reporting = add(report, "--input")
+    reporting.add_argument("--report", default="", help="where to save the report as Parquet")
+    reporting.add_argument("--markdown", default="", help="where to save it as text for people")
     add(export_top_titles, "--input", "--output")
     add(load, "--input", "--table")
     add(validate, "--input", "--output")

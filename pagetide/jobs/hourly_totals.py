@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.plans.corrections import CORRECTION_SCHEMA, deciding_corrections
+from pagetide.plans.corrections import CORRECTION_SCHEMA, apply_corrections, page_hour_totals
 from pagetide.plans.trends import dated
 from pagetide.schema import PAGE_HOUR
 from pagetide.sources.partitioned import PartitionedTable
@@ -21,25 +21,16 @@ class HourlyTotalsTable:
 
     def store(self, feed: DataFrame) -> None:
         """Store the totals of `feed`, replacing the days it covers along with their corrections."""
-        self._table.replace(
-            dated(feed)
-            .groupBy("log_day", *PAGE_HOUR)
-            .agg(
-                F.sum("page_hits").alias("page_hits"),
-                F.sum("page_size").alias("page_size"),
-                F.lit(None).cast("bigint").alias("correction_id"),
-                F.lit(None).cast("timestamp").alias("issued_at"),
-                F.lit(False).alias("withdrawn"),
-            )
-        )
+        uncorrected = {
+            "correction_id": F.lit(None).cast("bigint"),
+            "issued_at": F.lit(None).cast("timestamp"),
+            "withdrawn": F.lit(False),
+        }
+        self._table.replace(dated(page_hour_totals(feed)).withColumns(uncorrected))
 
     def correct(self, corrections: DataFrame) -> None:
         """Update, insert and withdraw rows. Order, copies and repeated runs make no difference."""
-
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return deciding_corrections(stored.unionByName(changes.select(*stored.columns)))
-
-        self._table.merge(dated(corrections), combine)
+        self._table.merge(dated(corrections), apply_corrections)
 
     def read(self) -> DataFrame:
         """The totals in force, each saying whether it was `corrected`."""

@@ -1,4 +1,8 @@
-"""Exact ranks and percentiles within groups that are too large to sort in one task."""
+"""Exact ranks and percentiles within groups that are too large to sort in one task.
+
+Equal values are counted ahead of the shuffle, and neighbouring values are gathered into bands.
+Running totals are taken within a band and across the bands' totals, never over a whole group.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,8 +12,9 @@ from pyspark.sql import functions as F
 from pagetide.functions.numbers import ceil_percent, sum_or_zero
 from pagetide.operators.joins import Lookup, join_on
 
-# Values that agree in all but this many low bits form a band, so a band has at most 65,536.
-BAND_BITS = 16
+# A band spans about 3% of its values' magnitude, and never more than 2^20 different values.
+BANDS_PER_LOG_UNIT = 32
+WIDEST_BAND_BITS = 20
 
 
 def value_steps(
@@ -19,41 +24,28 @@ def value_steps(
 
     `step_rows` rows have the value. `rows_before` and `sum_before` count and add up the values
     that sort ahead of it, and `group_rows` and `group_sum` all of the group's. Null sorts last.
-
-    Equal values are counted ahead of the shuffle. Running totals are then taken within bands of
-    neighbouring values and across the bands' totals, so no task sees all of a group's values.
     """
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
+    band_keys = [*keys, "_band"]
     steps = (
         rows.groupBy(*keys, value)
         .agg(F.count("*").alias("step_rows"))
-        .withColumn("_step_sum", F.col(value) * F.col("step_rows"))
-        .withColumn("_band", F.shiftright(value, BAND_BITS))
+        .withColumns({"_sum": F.col(value) * F.col("step_rows"), "_band": _band(F.col(value))})
     )
-
-    group = Window.partitionBy(*keys)
-    earlier_bands = group.orderBy(direction("_band")).rowsBetween(Window.unboundedPreceding, -1)
     bands = (
-        steps.groupBy(*keys, "_band")
-        .agg(F.sum("step_rows").alias("_rows"), sum_or_zero("_step_sum").alias("_sum"))
+        steps.groupBy(*band_keys)
+        .agg(F.sum("step_rows").alias("_rows"), sum_or_zero("_sum").alias("_sum"))
         .select(
-            *keys,
-            "_band",
-            F.zeroifnull(F.sum("_rows").over(earlier_bands)).alias("_rows_offset"),
-            F.zeroifnull(F.sum("_sum").over(earlier_bands)).alias("_sum_offset"),
-            F.sum("_rows").over(group).alias("group_rows"),
-            F.sum("_sum").over(group).alias("group_sum"),
+            *band_keys,
+            _total_before("_rows", keys, direction("_band")).alias("_rows_offset"),
+            _total_before("_sum", keys, direction("_band")).alias("_sum_offset"),
+            F.sum("_rows").over(Window.partitionBy(*keys)).alias("group_rows"),
+            F.sum("_sum").over(Window.partitionBy(*keys)).alias("group_sum"),
         )
     )
-
-    earlier_steps = (
-        Window.partitionBy(*keys, "_band")
-        .orderBy(direction(value))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    rows_before = F.col("_rows_offset") + F.zeroifnull(F.sum("step_rows").over(earlier_steps))
-    sum_before = F.col("_sum_offset") + F.zeroifnull(F.sum("_step_sum").over(earlier_steps))
-    return join_on(steps, bands, [*keys, "_band"]).select(
+    rows_before = F.col("_rows_offset") + _total_before("step_rows", band_keys, direction(value))
+    sum_before = F.col("_sum_offset") + _total_before("_sum", band_keys, direction(value))
+    return join_on(steps, bands, band_keys).select(
         *keys,
         value,
         "step_rows",
@@ -80,16 +72,42 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group, its `row_count` of non-null values and one column for each named percentile.
 
-    Of n sorted values, percentile p is the one at position ceil(p * n / 100).
+    Of n sorted values, percentile p (1 to 100) is the one at position ceil(p * n / 100). A first
+    pass counts rows per band. A second keeps only the few bands that hold such a position, so
+    most values are never shuffled.
     """
-    steps = value_steps(rows.dropna(subset=[value]), keys, value)
-    last_position = F.col("rows_before") + F.col("step_rows")
+    band_keys = [*keys, "_band"]
+    banded = rows.dropna(subset=[value]).select(*keys, value, _band(F.col(value)).alias("_band"))
+    # Whether the `count` rows that follow the first `_before` include each wanted position.
+    holds = {
+        name: (ceil_percent(F.col("row_count"), p) - F.col("_before")).between(1, F.col("count"))
+        for name, p in percents.items()
+    }
+    wanted_bands = (
+        banded.groupBy(*band_keys)
+        .count()
+        .withColumn("_before", _total_before("count", keys, F.asc("_band")))
+        .withColumn("row_count", F.sum("count").over(Window.partitionBy(*keys)))
+        .where(F.array_contains(F.array(*holds.values()), True))
+        .drop("count")
+    )
+    return (
+        Lookup.of(wanted_bands, band_keys)
+        .attach(banded)
+        .groupBy(*wanted_bands.columns, value)
+        .count()
+        .withColumn("_before", F.col("_before") + _total_before("count", band_keys, F.asc(value)))
+        .groupBy(*keys, "row_count")
+        .agg(*(F.min(F.when(found, F.col(value))).alias(name) for name, found in holds.items()))
+    )
 
-    def percentile(percent: int) -> Column:
-        reached = last_position >= ceil_percent(F.col("group_rows"), percent)
-        return F.min(F.when(reached, F.col(value)))
 
-    return steps.groupBy(*keys).agg(
-        F.sum("step_rows").alias("row_count"),
-        *(percentile(percent).alias(name) for name, percent in percents.items()),
-    )
+def _band(value: Column) -> Column:
+    """A number that never falls as `value` rises."""
+    magnitude = F.signum(value) * F.log1p(F.abs(value.cast("double")))
+    return F.floor(magnitude * BANDS_PER_LOG_UNIT) + F.shiftright(value, WIDEST_BAND_BITS)
+
+
+def _total_before(amount: str, keys: Sequence[str], order: Column) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(amount).over(earlier))

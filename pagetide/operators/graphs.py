@@ -1,22 +1,16 @@
-"""PageRank and connected components of an undirected graph.
+"""Undirected graphs.
 
-Both take `links`: one row per pair of different nodes, in columns `node` and `neighbour`,
-with each pair listed once in either direction.
+A graph is a table of `links`: one row per pair of different nodes, in columns `node` and
+`neighbour`, with each pair listed once in either direction.
 """
 
-from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.operators.joins import Lookup
-from pagetide.session import shuffle_partitions
-from pagetide.workspace import materialize
-
-# A node's arcs are dealt into slices of about this many, so that a hub spreads over many tasks.
-ARCS_PER_SLICE = 50_000
-STEPS_PER_CHECKPOINT = 4
+from pagetide.workspace import materialize, store
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -25,140 +19,38 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(arcs.alias("node", "neighbour"))
 
 
-def pagerank(
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 0.01,
-    max_steps: int = 200,
-    arcs_per_slice: int = ARCS_PER_SLICE,
-) -> DataFrame:
-    """Each `node` with its `degree` and PageRank `score`; the true scores add up to 1.
-
-    Steps go on until every single score is provably within `tolerance` of its true value,
-    relatively. Chebyshev acceleration, which undirected graphs allow, gets there in about a
-    third of the steps of plain iteration. The arcs are partitioned once; only scores move.
-    """
-    arcs = materialize(both_ways(links))
-    nodes = Lookup.of(arcs.groupBy("node").agg(F.count("*").alias("degree")), ["node"])
-    even_share = 1 / max(nodes.row_count, 1)
-    scores = nodes.rows.withColumns({"score": F.lit(even_share), "previous": F.lit(even_share)})
-    if nodes.row_count == 0:
-        return scores.drop("previous")
-
-    slices = F.ceil(F.col("degree") / arcs_per_slice)
-    routes = _routes(arcs, nodes, slices).persist()
-    try:
-        routes.count()
-        momenta = _chebyshev_momenta(damping)
-        for _ in range(0, max_steps, STEPS_PER_CHECKPOINT):
-            for momentum in islice(momenta, STEPS_PER_CHECKPOINT):
-                scores = _pagerank_step(scores, routes, slices, damping, even_share, momentum)
-            scores = materialize(scores)
-            if _is_accurate(scores, damping, tolerance):
-                return scores.select("node", "degree", F.col("plain_score").alias("score"))
-    finally:
-        routes.unpersist()
-    raise RuntimeError(f"PageRank did not come within {tolerance} in {max_steps} steps")
-
-
-def _routes(arcs: DataFrame, nodes: Lookup, slices: Column) -> DataFrame:
-    """The arcs by node and slice, plus an arc from each node to itself that carries its state."""
-    sliced = nodes.attach(arcs).select(
-        "node", F.pmod(F.xxhash64("neighbour"), slices).alias("slice"), "neighbour"
-    )
-    loops = nodes.rows.select("node", F.lit(0).alias("slice"), F.col("node").alias("neighbour"))
-    return (
-        sliced.unionByName(loops)
-        .repartition(shuffle_partitions(arcs.sparkSession), "node", "slice")
-        .sortWithinPartitions("node", "slice")
-    )
-
-
-def _chebyshev_momenta(damping: float) -> Iterator[float]:
-    yield 1.0
-    momentum = 2.0
-    while True:
-        momentum = 1 / (1 - damping**2 * momentum / 4)
-        yield momentum
-
-
-def _pagerank_step(
-    scores: DataFrame,
-    routes: DataFrame,
-    slices: Column,
-    damping: float,
-    even_share: float,
-    momentum: float,
-) -> DataFrame:
-    senders = scores.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    to_self = F.col("node") == F.col("neighbour")
-    received = (
-        senders.join(routes.hint("merge"), ["node", "slice"])
-        .groupBy("neighbour")
-        .agg(
-            F.sum(F.when(~to_self, F.col("score") / F.col("degree"))).alias("inflow"),
-            *(F.max(F.when(to_self, F.col(c))).alias(c) for c in ("degree", "score", "previous")),
-        )
-    )
-    plain_score = (1 - damping) * even_share + damping * F.col("inflow")
-    return received.select(
-        F.col("neighbour").alias("node"),
-        "degree",
-        plain_score.alias("plain_score"),
-        (momentum * plain_score + (1 - momentum) * F.col("previous")).alias("score"),
-        F.col("score").alias("previous"),
-    )
-
-
-def _is_accurate(scores: DataFrame, damping: float, tolerance: float) -> bool:
-    """A plain step shrinks the worst error in score per link by `damping`, which bounds it."""
-    largest_change, smallest_score = scores.agg(
-        F.max(F.abs(F.col("plain_score") - F.col("previous")) / F.col("degree")),
-        F.min(F.col("plain_score") / F.col("degree")),
-    ).first()
-    error = largest_change * damping / (1 - damping)
-    return error <= tolerance * (smallest_score - error)
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` with the smallest node of its `component`, and the `component_size`.
 
     Uses randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
     neighbour that hashes lowest. Each pass is expected to remove a fixed share of the nodes, so
-    even a long chain takes a logarithmic number of passes, over ever less data.
+    even a long chain takes a logarithmic number of passes, over ever fewer arcs.
     """
     arcs = materialize(both_ways(links))
-    passes = []
-    for seed in count():
-        leaders = Lookup.of(_leaders(arcs, seed), ["node"])
-        passes.append(leaders)
-        arcs = materialize(_contract(arcs, leaders))
+    leaders = _leaders(arcs, seed=0)
+    members = leaders.rows
+    for seed in count(1):
+        arcs = store(_contract(arcs, leaders))
         if arcs.isEmpty():
             break
+        leaders = _leaders(arcs, seed)
+        members = _follow(members, leaders)
 
-    roots = passes.pop()
-    for leaders in reversed(passes):
-        followed = roots.renamed(node="via", leader="root").attach(
-            leaders.rows.withColumnRenamed("leader", "via"), "left"
-        )
-        roots = Lookup.of(
-            followed.select("node", F.coalesce("root", "via").alias("leader")), ["node"]
-        )
-
-    components = roots.rows.groupBy("leader").agg(
+    members = materialize(members)
+    components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return Lookup.of(components, ["leader"]).attach(roots.rows).drop("leader")
+    return Lookup.of(components, ["leader"]).attach(members).drop("leader")
 
 
-def _leaders(arcs: DataFrame, seed: int) -> DataFrame:
+def _leaders(arcs: DataFrame, seed: int) -> Lookup:
     """For each node, whichever of itself and its neighbours draws the lowest hash."""
 
     def draw(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("name"))
 
     lowest = F.min(F.least(draw("node"), draw("neighbour")))
-    return arcs.groupBy("node").agg(lowest["name"].alias("leader"))
+    return Lookup.of(arcs.groupBy("node").agg(lowest["name"].alias("leader")), ["node"])
 
 
 def _contract(arcs: DataFrame, leaders: Lookup) -> DataFrame:
@@ -170,3 +62,10 @@ def _contract(arcs: DataFrame, leaders: Lookup) -> DataFrame:
         .select(F.col("leader").alias("node"), F.col("far_leader").alias("neighbour"))
         .distinct()
     )
+
+
+def _follow(members: DataFrame, leaders: Lookup) -> DataFrame:
+    """Hand each member on to its leader's own leader, where there is one."""
+    followed = leaders.renamed(node="leader", leader="successor").attach(members, "left")
+    moved = followed.select("node", F.coalesce("successor", "leader").alias("leader"))
+    return moved if leaders.is_small else materialize(moved)

@@ -53,26 +53,34 @@ class Lookup:
     def renamed(self, **names: str) -> Lookup:
         """The same table under other column names, to attach it to several columns in turn."""
         keys = tuple(names.get(key, key) for key in self.keys)
-        return replace(self, rows=self.rows.withColumnsRenamed(names), keys=keys)
+        rows = self.rows.toDF(*(names.get(name, name) for name in self.rows.columns))
+        return replace(self, rows=rows, keys=keys)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the whole table is within the broadcast budget."""
+        return self.total_bytes <= self._budget()
 
     def attach(self, facts: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
         """Join `facts` to this table, with null matching null.
 
-        A table within the broadcast budget is broadcast whole. Of a larger one, only the rows of
-        the keys most common in `facts` are; the other facts, which no key dominates, are shuffled.
+        A small table is broadcast whole. Of a larger one, only the rows of the keys most common
+        in `facts` are; the other facts, which no key dominates, are shuffled. That reads `facts`
+        three times, so they should be stored or cheap to compute.
         """
-        budget = int(
-            facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        )
-        if self.total_bytes <= budget:
+        if self.is_small:
             return join_on(facts, F.broadcast(self.rows), self.keys, how)
 
-        hot_keys = _hot_keys(facts, self.keys, max(budget // self.widest_row_bytes, 1))
+        hot_keys = _hot_keys(facts, self.keys, max(self._budget() // self.widest_row_bytes, 1))
         hot = F.broadcast(materialize(join_on(hot_keys, self.rows, self.keys, how)))
         cold_facts = join_on(facts, hot, self.keys, "left_anti")
         cold = join_on(cold_facts, self.rows.hint("merge"), self.keys, how)
         return join_on(facts, hot, self.keys).unionByName(cold)
 
+    def _budget(self) -> int:
+        settings = self.rows.sparkSession.conf
+        return int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
     """The keys that each hold over 1/capacity of the facts. Fewer than `capacity` keys can."""

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetide.functions.numbers import sum_or_zero
 from pagetide.operators.ranking import first_per_group
+from pagetide.plans.trends import dated
 from pagetide.schema import PAGE_HOUR, RECORD_SCHEMA
 
 CORRECTION_SCHEMA = (
@@ -12,6 +14,15 @@ CORRECTION_SCHEMA = (
 )
 
 
+def page_hour_totals(feed: DataFrame) -> DataFrame:
+    """Each page's summed hits and size per `log_hour`: the figures that a correction restates."""
+    return (
+        feed.dropna(subset=["log_hour"])
+        .groupBy(*PAGE_HOUR)
+        .agg(F.sum("page_hits").alias("page_hits"), F.sum("page_size").alias("page_size"))
+    )
+
+
 def deciding_corrections(corrections: DataFrame) -> DataFrame:
     """For each page and hour, the row issued last; ties go to the greater `correction_id`.
 
@@ -19,3 +30,30 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
     """
     order = [F.desc_nulls_last("issued_at"), F.desc_nulls_last("correction_id")]
     return first_per_group(corrections, PAGE_HOUR, order)
+
+
+def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The deciding rows once `corrections` join those that were deciding so far."""
+    return deciding_corrections(stored.unionByName(corrections.select(*stored.columns)))
+
+
+def correction_impact(feed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """For each day and project with corrections, what those in force do to its figures.
+
+    Counts the page-hours restated, inserted and withdrawn, and gives the net `hit_change`.
+    Unknown hits count as 0, and withdrawing a page-hour that has no rows does nothing.
+    """
+    original = page_hour_totals(feed).select(*PAGE_HOUR, F.col("page_hits").alias("old_hits"))
+    withdrawn, existed = F.col("withdrawn"), F.col("old_hits").isNotNull()
+    new_hits = sum_or_zero(F.when(~withdrawn, F.col("page_hits")))
+    return (
+        dated(deciding_corrections(corrections))
+        .join(original, list(PAGE_HOUR), "left")
+        .groupBy("log_day", "project_code")
+        .agg(
+            F.count_if(existed & ~withdrawn).alias("restated_count"),
+            F.count_if(~existed & ~withdrawn).alias("inserted_count"),
+            F.count_if(existed & withdrawn).alias("withdrawn_count"),
+            (new_hits - sum_or_zero("old_hits")).alias("hit_change"),
+        )
+    )

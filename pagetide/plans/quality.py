@@ -1,9 +1,10 @@
 """Flaws in stored records that would distort the answers drawn from them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.functions.numbers import sum_or_zero
+from pagetide.functions.hours import SECONDS_PER_HOUR
+from pagetide.functions.numbers import doubling_band, sum_or_zero
 from pagetide.schema import PAGE, RECORD_COLUMNS
 
 
@@ -36,3 +37,22 @@ def table_quality_profile(records: DataFrame) -> DataFrame:
             F.count_if(title.isNotNull() & (F.col("row_count") > 1)).alias("repeated_titles"),
         )
     )
+
+
+def arrival_delay_profile(feed: DataFrame) -> DataFrame:
+    """How long after their hour ended the feed's dated rows arrive, in doubling bands of minutes.
+
+    `from_minutes` is 0, 1, 2, 4 and so on, or -1 for rows that came before their hour was over.
+    `arrived_share` is the share of all rows that have come by the end of the band.
+    """
+    seconds = F.unix_seconds("arrived_at") - F.unix_seconds("log_hour") - SECONDS_PER_HOUR
+    # There are at most 65 bands, so these windows are tiny.
+    so_far = Window.orderBy("from_minutes")
+    in_all = so_far.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = F.sum("row_count")
+    return (
+        feed.dropna(subset=["log_hour"])
+        .groupBy(doubling_band(F.floor(seconds / 60)).alias("from_minutes"))
+        .agg(F.count("*").alias("row_count"), F.sum("page_hits").alias("total_hits"))
+        .withColumn("arrived_share", rows.over(so_far) / rows.over(in_all))
+    )

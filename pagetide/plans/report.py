@@ -88,13 +88,6 @@ def as_report(answers: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, sections)
 
 
-def in_reading_order(report: DataFrame) -> DataFrame:
-    """A report sorted by question, with the two charts from the top and the rest by item."""
-    questions = F.lit(["page_size_stats", "image_counts", *_LIST_LAYOUTS])
-    chart_value = F.when(F.col("query").isin("top_terms", "top_projects"), F.col("long_value"))
-    return report.orderBy(F.array_position(questions, F.col("query")), chart_value.desc(), "item")
-
-
 def _section(question: str, answer: DataFrame) -> DataFrame:
     if question in _LIST_LAYOUTS:
         item, detail, value = _LIST_LAYOUTS[question]

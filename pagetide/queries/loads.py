@@ -6,7 +6,7 @@ from pagetide.jobs import ingest
 from pagetide.jobs.daily_pages import DailyPagesTable
 from pagetide.jobs.hourly_logs import HourlyLogTable
 from pagetide.jobs.hourly_totals import HourlyTotalsTable
-from pagetide.plans import deliveries
+from pagetide.plans import corrections, deliveries, quality
 from pagetide.queries import common_sql as sql
 from pagetide.sources.arrivals import arrival_batches
 from pagetide.sources.tables import read_table
@@ -144,6 +144,46 @@ FROM deciding WHERE NOT withdrawn
 """
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far corrections move each project's daily hits, to tell what must be published anew."""
+    feed = read_table(spark, data_dir, "hourly_views")
+    return corrections.correction_impact(feed, read_table(spark, data_dir, "view_corrections"))
+
+
+CORRECTION_IMPACT_SQL = f"""
+WITH {sql.FEED}, {sql.DECIDING},
+compared AS (
+    SELECT *, (SELECT sum(f.page_hits) FROM feed f
+               WHERE f.log_hour = d.log_hour AND f.project_code = d.project_code
+                 AND f.page_title = d.page_title) AS old_hits
+    FROM deciding d
+)
+SELECT log_hour::DATE AS log_day, project_code,
+       count(*) FILTER (old_hits IS NOT NULL AND NOT withdrawn) AS restated_count,
+       count(*) FILTER (old_hits IS NULL AND NOT withdrawn) AS inserted_count,
+       count(*) FILTER (old_hits IS NOT NULL AND withdrawn) AS withdrawn_count,
+       sum(if(withdrawn, 0, coalesce(page_hits, 0)) - coalesce(old_hits, 0))::BIGINT AS hit_change
+FROM compared GROUP BY 1, 2
+"""
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the feed's rows arrive, for choosing how long to wait before publishing an hour."""
+    return quality.arrival_delay_profile(read_table(spark, data_dir, "hourly_views"))
+
+
+ARRIVAL_DELAY_PROFILE_SQL = """
+WITH delays AS (
+    SELECT page_hits, floor((epoch(arrived_at) - epoch(log_hour)) / 60)::BIGINT - 60 AS delay
+    FROM hourly_views WHERE log_hour IS NOT NULL
+)
+SELECT if(delay > 0, 1::BIGINT << (length(bin(delay)) - 1), sign(delay)) AS from_minutes,
+       count(*) AS row_count, sum(page_hits)::BIGINT AS total_hits,
+       sum(count(*)) OVER (ORDER BY min(delay)) / sum(count(*)) OVER () AS arrived_share
+FROM delays GROUP BY 1
+"""
+
+
 def incremental_daily_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build daily page totals batch by batch, folding late rows into days already stored."""
     table = DailyPagesTable(spark, new_folder(spark, "daily-pages"))

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetide.jobs import exports
 from pagetide.jobs.report import run_report
 from pagetide.plans import headline
-from pagetide.plans.report import cached_report
+from pagetide.plans.markdown import HEADINGS, as_markdown
+from pagetide.plans.report import cached_report, full_report
 from pagetide.queries import common_sql as sql
 from pagetide.sources.raw_log import parse_lines, read_log
 from pagetide.sources.tables import read_table
@@ -34,6 +35,21 @@ def cached_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
 LOG_REPORT_SQL = CACHED_LOG_REPORT_SQL = f"WITH {sql.RECORDS} {sql.report('records')}"
 
 
+def readable_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report as lines of Markdown, in reading order."""
+    return as_markdown(full_report(_records(spark, data_dir)))
+
+
+READABLE_LOG_REPORT_SQL = f"""
+WITH report AS ({LOG_REPORT_SQL})
+SELECT DISTINCT '## ' || (MAP {HEADINGS})[query] AS line FROM report
+UNION ALL
+SELECT concat('- `', replace(item, '`', '%60'), '` `' || replace(detail, '`', '%60'), '`: ',
+              long_value, printf('%.2f', double_value))
+FROM report
+"""
+
+
 def page_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest, largest and mean page size."""
     return headline.page_size_stats(_records(spark, data_dir))

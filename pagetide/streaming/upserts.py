@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.hours import HOURS_PER_DAY, hour_of_day
 from pagetide.functions.titles import is_image
 from pagetide.operators.intervals import merge_runs
-from pagetide.plans.corrections import CORRECTION_SCHEMA, deciding_corrections
+from pagetide.plans.corrections import CORRECTION_SCHEMA, apply_corrections
 from pagetide.plans.trends import dated
 from pagetide.schema import PAGE, PAGE_HOUR
 from pagetide.sources.partitioned import PartitionedTable
@@ -114,7 +114,7 @@ class LatestCorrections(UpsertJob):
     schema = CORRECTION_SCHEMA
 
     def combine(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return deciding_corrections(stored.unionByName(batch.select(*stored.columns)))
+        return apply_corrections(stored, batch)
 
     def result(self) -> DataFrame:
         in_force = self.table.read().where(~F.col("withdrawn"))

@@ -34,3 +34,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and cut their lineage, for results that several steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, whose true size the optimizer can see.
+
+    A checkpoint inherits the size estimate of its plan. In a loop that joins its own output those
+    estimates multiply, until computing them takes longer than the work.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -3,7 +3,7 @@
 import pytest
 
 from pagetide.functions.titles import terms_without_capitals
-from pagetide.plans import headline, headline_sql, report
+from pagetide.plans import headline, headline_sql, markdown, report
 from pagetide.sources.raw_log import parse_lines
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import frame
@@ -88,7 +88,23 @@ def test_one_pass_report_treats_nulls_as_the_single_questions_do(spark, awkward_
     assert_same_rows(report.full_report(records), report.cached_report(records))
 
 
-def test_reading_order_puts_each_chart_from_the_top(records):
-    items = [row[1] for row in rows_of(report.in_reading_order(report.full_report(records)))]
-    lists = ("top_terms", "top_projects", "top_title_per_project")
-    assert items[5:] == [row[0] for question in lists for row in ANSWERS[question]]
+def test_markdown_has_a_section_per_question_with_each_chart_from_the_top(records):
+    few = records.where("project_code IN ('en.m', 'EN')")
+    lines = [line for (line,) in rows_of(markdown.as_markdown(report.full_report(few)))]
+    assert lines == [
+        "## Page sizes",
+        "- `avg_size`: 1000000233.33",
+        "- `max_size`: 3000000000",
+        "- `min_size`: 0",
+        "## Images",
+        "- `image_title_count`: 2",
+        "- `non_english_image_count`: 2",
+        "## Most frequent terms",
+        *(f"- `{term}`: 1" for term in ("filedogpng", "logogif", "main", "page")),
+        "## Busiest projects",
+        "- `en.m`: 63",
+        "- `EN`: 1",
+        "## Top title of each project",
+        "- `EN` `Logo.gif`: 1",
+        "- `en.m` `Main_Page`: 60",
+    ]

@@ -4,6 +4,7 @@ from itertools import permutations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from pagetide.jobs import exports, ingest
 from pagetide.jobs.daily_pages import DailyPagesTable
@@ -47,6 +48,18 @@ def test_loaded_table_holds_the_records_that_the_metrics_count(spark, awkward_di
     assert metrics.record_count == stored.count()
 
 
+def test_metrics_do_not_count_a_retried_task_twice(spark, tmp_path):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost")
+
+    lines = spark.range(50_000, numPartitions=2).selectExpr("'de Oak.png 1 2' AS line")
+    flaky = lines.mapInArrow(fail_at_the_end_of_the_first_attempt, lines.schema)
+    metrics = ingest.load_with_metrics(flaky, str(tmp_path))
+    assert rows_of(metrics) == [(50_000, 2, 2, 100_000, 2.0, 50_000, 50_000)]
+
+
 def test_quarantine_accounts_for_every_line_once(spark, awkward_dir, tmp_path):
     lines = read_table(spark, awkward_dir, "log_lines")
     accepted, rejected = ingest.load_with_quarantine(lines, str(tmp_path))
