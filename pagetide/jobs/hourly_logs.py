@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.hours import hour_of_day, utc_day
 from pagetide.operators.joins import Lookup
-from pagetide.plans.deliveries import dated_files, newest_deliveries
+from pagetide.plans.deliveries import dated_files, lines_of, newest_deliveries
 from pagetide.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from pagetide.sources.folders import Folder
 from pagetide.sources.partitioned import PartitionedTable
@@ -26,7 +26,7 @@ class HourlyLogTable:
     def load(self, files: DataFrame, lines: DataFrame) -> None:
         """Load each delivery in `files` that is newer than what its hour holds, even if empty.
 
-        Other hours are left alone and their lines are not parsed, so deliveries may be offered
+        Other hours are left alone and their files are not read, so deliveries may be offered
         in any order and any number of times. A delivery is listed as loaded only after its
         records are stored: if the job stops in between, the next run stores them again.
         """
@@ -37,7 +37,7 @@ class HourlyLogTable:
         if due.row_count == 0:
             return
 
-        records = parse_lines(due.attach(lines.select("file_id", "line")), keep=["log_hour"])
+        records = parse_lines(lines_of(due, lines), keep=["log_hour"])
         # Rebalancing gathers each hour into few files, but splits an hour too large for one task.
         arranged = _with_partition(records).hint("rebalance", *self._table.by)
         self._table.replace(arranged, self._table.partitions_of(_with_partition(due.rows)))

@@ -11,7 +11,7 @@ from pagetide.plans.popularity import page_totals
 from pagetide.plans.terms import distinct_term_occurrences
 from pagetide.schema import PAGE
 from pagetide.sources.folders import Folder
-from pagetide.sources.tables import read_stored, replacing
+from pagetide.sources.tables import empty_table, read_stored, replacing
 from pagetide.workspace import materialize
 
 TERM_SHARDS = 32
@@ -34,17 +34,20 @@ class TitleIndex:
 
     def build(self, records: DataFrame) -> None:
         """Index all pages of `records`, replacing an earlier index."""
+        if self._postings.exists():
+            # Should the build stop halfway, old postings must not point at the new pages.
+            self._write_postings(empty_table(self._spark, _POSTINGS_SCHEMA))
+
         by_popularity = page_totals(records).orderBy(F.desc("total_hits"), *PAGE)
         pages = by_popularity.select(F.monotonically_increasing_id().alias("page_id"), "*")
         replacing(pages, self._pages.path).save()
 
-        postings = (
+        self._write_postings(
             distinct_term_occurrences(read_stored(self._pages, _PAGES_SCHEMA))
             .select("term", "page_id", _shard(F.col("term")).alias("shard"))
             .hint("rebalance", "shard")
             .sortWithinPartitions("shard", "term", "page_id")
         )
-        replacing(postings, self._postings.path, partition_by="shard").save()
 
     def search(self, texts: Sequence[str], k: int = 20) -> DataFrame:
         """For each search text, the `k` most viewed pages whose title has all of its terms."""
@@ -76,6 +79,9 @@ class TitleIndex:
             .select("search_text", "place", *PAGE, "total_hits")
         )
 
+    def _write_postings(self, postings: DataFrame) -> None:
+        replacing(postings, self._postings.path, partition_by="shard").save()
+
 
 def _shard(term: Column) -> Column:
     return F.pmod(F.hash(term), F.lit(TERM_SHARDS))

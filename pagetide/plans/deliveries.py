@@ -24,6 +24,15 @@ def newest_deliveries(dated: DataFrame, k: int) -> DataFrame:
     return top_per_group(dated, ["log_hour"], [F.desc("arrived_at"), F.desc("file_id")], k)
 
 
+def lines_of(files: Lookup, lines: DataFrame) -> DataFrame:
+    """The lines of at most a few `files` per hour, each with its file's columns.
+
+    The ids are fetched so that they reach the scan as literals, which lets it skip other files.
+    """
+    ids = [row.file_id for row in files.rows.select("file_id").collect()]
+    return files.attach(lines.where(F.col("file_id").isin(ids)).select("file_id", "line"))
+
+
 def log_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every delivery with its lines, good records, their hits and the share of lines dropped."""
     good = F.col("reason").isNull()
@@ -68,7 +77,7 @@ def missing_log_hours(files: DataFrame, lines: DataFrame) -> DataFrame:
 def resent_file_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The pages whose hits differ between the last two deliveries of an hour.
 
-    `change_kind` is `added`, `removed` or `changed`. Only the lines of those files are parsed.
+    `change_kind` is `added`, `removed` or `changed`. Only those files are read.
     """
     versions = (
         newest_deliveries(dated_files(files), 2)
@@ -76,7 +85,7 @@ def resent_file_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
         .where("resent")
         .select("file_id", "log_hour", (F.col("place") == 1).alias("is_new"))
     )
-    resent_lines = Lookup.of(versions, ["file_id"]).attach(lines.select("file_id", "line"))
+    resent_lines = lines_of(Lookup.of(versions, ["file_id"]), lines)
     change_kind = (
         F.when(F.col("old_hits").isNull(), "added")
         .when(F.col("new_hits").isNull(), "removed")

@@ -14,7 +14,7 @@ from pagetide.functions.numbers import sum_or_zero
 from pagetide.functions.projects import ENGLISH
 from pagetide.functions.titles import is_image, title_terms
 from pagetide.operators.caching import cached
-from pagetide.operators.ranking import label_of_most
+from pagetide.operators.ranking import label_of_most, top_per_group
 from pagetide.plans import headline
 from pagetide.schema import RECORD_COLUMNS
 from pagetide.workspace import materialize
@@ -29,9 +29,13 @@ _LIST_LAYOUTS = {
 
 def full_report(records: DataFrame) -> DataFrame:
     """The five answers as one report. The records are read once and are not cached."""
-    tallies = materialize(_tally_projects_and_terms(records))
-    projects = tallies.where(F.col("term").isNull())
-    terms = tallies.where(F.col("term").isNotNull())
+    tallies = _tally_projects_and_terms(records)
+    # Each project is a group of one and stays. The terms form one group, cut to its leaders.
+    order = [F.desc("count"), "term"]
+    kept = materialize(
+        top_per_group(tallies, ["is_term", "project_code"], order, headline.TOP_TERMS)
+    )
+    projects, terms = kept.where(~F.col("is_term")), kept.where("is_term")
     return as_report(
         {
             **_project_answers(projects),
@@ -68,7 +72,7 @@ def hourly_report(feed: DataFrame) -> DataFrame:
     `top_title` is the leading project's single row with the most hits.
     """
     tallies = _tally_projects_and_terms(feed.dropna(subset=["log_hour"]), by=["log_hour"])
-    term_count = F.when(F.col("term").isNotNull(), F.col("count"))
+    term_count = F.when(F.col("is_term"), F.col("count"))
     leader = label_of_most(F.struct("project_code", "top_title"), F.col("total_hits"))
     return tallies.groupBy("log_hour").agg(
         *_size_figures(),
@@ -120,7 +124,7 @@ def _cells(
 
 
 def _tally_projects_and_terms(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per project, with a null `term`, and one per term, from a single aggregation.
+    """One row per project and one per term, told apart by `is_term`, from a single aggregation.
 
     Each record is expanded into an entry for itself, which alone keeps its columns, and an entry
     for each of its terms.
@@ -138,6 +142,7 @@ def _tally_projects_and_terms(records: DataFrame, by: Sequence[str] = ()) -> Dat
             F.max("page_hits").alias("top_hits"),
             label_of_most(F.col("page_title"), F.col("page_hits")).alias("top_title"),
         )
+        .withColumn("is_term", F.col("term").isNotNull())
     )
 
 

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these, so a session made elsewhere works too.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,7 +32,7 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps whose work is far larger than their input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -4,7 +4,7 @@ from collections.abc import Callable, Collection, Sequence
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.sources.folders import Folder, WorkFolder
@@ -34,13 +34,16 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All stored rows, or those of the named partitions without opening the others."""
-        rows = read_stored(self.folder, self.schema)
-        return rows if partitions is None else rows.where(self._partition().isin(*partitions))
+        return read_stored(self.folder, self.schema, partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` belong to."""
-        values = rows.select(*self.by).distinct()
-        return [name for (name,) in values.select(self._partition()).collect()]
+        levels = [
+            F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+            for name in self.by
+        ]
+        names = rows.select(*self.by).distinct().select(F.concat_ws("/", *levels))
+        return [name for (name,) in names.collect()]
 
     def append(self, rows: DataFrame) -> None:
         rows.write.mode("append").partitionBy(*self.by).parquet(self.folder.path)
@@ -91,10 +94,3 @@ class PartitionedTable:
         emptied = [unquote(name) for name in (staged / "emptied").names()]
         self.replace(read_stored(staged / "rows", self.schema), emptied)
         self._applied.mark(batch)
-
-    def _partition(self) -> Column:
-        levels = (
-            F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self.by
-        )
-        return F.concat_ws("/", *levels)

@@ -1,5 +1,7 @@
 """Reading and replacing whole Parquet tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,12 +23,18 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-def read_stored(folder: Folder, schema: str) -> DataFrame:
-    """The columns of `schema` from a Parquet folder; no rows if nothing was written there yet."""
-    if not folder.exists():
+def read_stored(folder: Folder, schema: str, partitions: Iterable[str] | None = None) -> DataFrame:
+    """The columns of `schema` from a Parquet folder; no rows if nothing was written there yet.
+
+    Given the relative paths of some `partitions`, no other part of the folder is even listed.
+    """
+    wanted = [folder] if partitions is None else [folder / name for name in partitions]
+    paths = [part.path for part in wanted if part.exists()]
+    if not paths:
         return empty_table(folder.spark, schema)
     fields = StructType.fromDDL(schema)
-    return folder.spark.read.schema(fields).parquet(folder.path).select(*fields.names)
+    reader = folder.spark.read.schema(fields).option("basePath", folder.path)
+    return reader.parquet(*paths).select(*fields.names)
 
 
 def replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:

@@ -18,20 +18,23 @@ class BatchFolders:
         self._schema = schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        replacing(rows, self._batch(batch_id).path).save()
+        replacing(rows, self._path(batch_id)).save()
         (self._folder / "_complete").mark(str(batch_id))
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return read_stored(self._folder, self._schema)
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest complete batch, or of the newest one `before` a given id."""
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, which must have been written."""
+        return self._folder.spark.read.schema(self._schema).parquet(self._path(batch_id))
+
+    def latest(self) -> DataFrame:
+        """The rows of the newest complete batch; none before the first."""
         complete = [int(name) for name in (self._folder / "_complete").names()]
-        eligible = [batch_id for batch_id in complete if before is None or batch_id < before]
-        if not eligible:
+        if not complete:
             return empty_table(self._folder.spark, self._schema)
-        return read_stored(self._batch(max(eligible)), self._schema)
+        return self.batch(max(complete))
 
-    def _batch(self, batch_id: int) -> Folder:
-        return self._folder / f"batch_id={batch_id}"
+    def _path(self, batch_id: int) -> str:
+        return (self._folder / f"batch_id={batch_id}").path

@@ -1,10 +1,12 @@
 """What all streaming jobs share: a folder, a checkpoint, and ways to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pagetide.session import temporary_settings
 from pagetide.sources.arrivals import DEFAULT_BATCHES, arrival_batches
 from pagetide.sources.folders import Folder
 from pagetide.workspace import new_folder
@@ -18,6 +20,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -38,14 +41,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run on `stream` at an interval such as `5 minutes`, or just until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
-            .start()
         )
+        # A query takes its own copy of the session's settings as it starts.
+        with temporary_settings(stream.sparkSession, self.settings):
+            return writer.start()
 
     def backfill(self, rows: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
         """Replay a stored table through a new job, in order of `arrival`; return the result.

@@ -4,21 +4,23 @@ from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.operators.ranking import top_per_group
 from pagetide.plans import headline
-from pagetide.session import temporary_settings
+from pagetide.session import SHUFFLE_PARTITIONS
 from pagetide.sources.raw_log import parse_lines
 from pagetide.streaming.batch_folders import BatchFolders
 from pagetide.streaming.job import StreamJob
 
-_ON_DISK_STATE = {
+# For state that can outgrow the heaps of the executors.
+_LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Every state partition writes files in every batch, so a few rows per project should have few.
+_SMALL_STATE = {SHUFFLE_PARTITIONS: "4"}
 
 
 class LeaderboardJob(StreamJob):
@@ -50,21 +52,18 @@ class TopTerms(LeaderboardJob):
 
     schema = "term string, count bigint"
     output_mode = "update"
+    settings = _LARGE_STATE
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return headline.term_frequencies(parse_lines(stream))
 
     def leaders(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        previous = self.editions.latest(before=batch_id)
-        contenders = previous.unionByName(headline.most_frequent_terms(batch))
+        contenders = headline.most_frequent_terms(batch)
+        if batch_id > 0:
+            contenders = contenders.unionByName(self.editions.batch(batch_id - 1))
         counts = contenders.groupBy("term").agg(F.max("count").alias("count"))
         return headline.most_frequent_terms(counts)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start with the state on the executors' disks, as a vocabulary can outgrow their heaps."""
-        with temporary_settings(stream.sparkSession, _ON_DISK_STATE):
-            return super().start(stream, every)
-
 
 class SlidingTopProjects(LeaderboardJob):
     """The five busiest projects of each 24-hour period that starts at 0, 6, 12 or 18 hours UTC.
@@ -74,6 +73,7 @@ class SlidingTopProjects(LeaderboardJob):
 
     schema = "period_start timestamp, place int, project_code string, total_hits bigint"
     output_mode = "complete"
+    settings = _SMALL_STATE
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -95,6 +95,7 @@ class TopTitlePerProject(LeaderboardJob):
 
     schema = "project_code string, page_title string, page_hits bigint, log_hour timestamp"
     output_mode = "complete"
+    settings = _SMALL_STATE
 
     def transform(self, stream: DataFrame) -> DataFrame:
         standing = F.struct(

@@ -127,8 +127,8 @@ def test_frequent_sets_match_counting_every_subset(spark, either_join):
     assert_same_rows(found, [(" ".join(s), len(s), n) for s, n in counts.items() if n >= 4])
 
 
-@pytest.mark.parametrize("min_hub_arcs", [40, 1000], ids=["with a hub", "without"])
-def test_every_pagerank_score_is_within_the_tolerance(spark, min_hub_arcs):
+@pytest.mark.parametrize("min_task_arcs", [40, 1000], ids=["with a hub", "without"])
+def test_every_pagerank_score_is_within_the_tolerance(spark, min_task_arcs):
     chance = random.Random(0)
     links = {(0, leaf) for leaf in range(1, 300)} | {(n, n + 1) for n in range(299, 330)}
     links |= {(400, 401)} | {tuple(sorted(chance.sample(range(500, 560), 2))) for _ in range(150)}
@@ -140,7 +140,7 @@ def test_every_pagerank_score_is_within_the_tolerance(spark, min_hub_arcs):
     )
 
     table = frame(spark, [(str(a), str(b)) for a, b in links], LINKS)
-    ranks = {node: rest for node, *rest in rows_of(pagerank(table, min_hub_arcs=min_hub_arcs))}
+    ranks = {node: rest for node, *rest in rows_of(pagerank(table, min_task_arcs=min_task_arcs))}
     assert ranks == {
         str(node): [degree, pytest.approx(score, rel=0.01)]
         for node, degree, score in zip(nodes, degrees, exact)

@@ -26,6 +26,12 @@ def table(spark, tmp_path):
     return table
 
 
+def test_reading_named_partitions_lists_no_others(table):
+    monday = table.read([f"log_day={MONDAY}", "log_day=1999-01-01"])
+    assert_same_rows(monday, STORED[:1])
+    assert all(f"log_day={MONDAY}/" in file for file in monday.inputFiles())
+
+
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
     monday_files = data_files(tmp_path / "table" / f"log_day={MONDAY}")
     table.merge(frame(spark, [(TUESDAY, "a", 5), (None, "a", 1)], SCHEMA), add_up)

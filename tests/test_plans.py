@@ -10,10 +10,8 @@ import pytest
 from pagetide.jobs.exports import write_by_project
 from pagetide.queries import drill_down, popularity, raw_log, titles, trends
 from pagetide.queries.catalog import all_queries
-from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.tables import read_table
 from tests.comparison import assert_same_rows, data_files
-from tests.samples import frame, hour
 
 
 def plan_of(result, mode: str = "simple") -> str:
@@ -68,13 +66,5 @@ def test_reading_one_project_opens_one_bucket(spark, data_dir, tmp_path):
     assert_same_rows(table.where("project_code = 'de'"), expected)
 
 
-def test_reading_named_partitions_opens_no_others(spark, tmp_path):
-    schema = "hits bigint, log_day date"
-    table = PartitionedTable(spark, str(tmp_path), schema)
-    table.append(frame(spark, [(1, hour(0).date())], schema))
-    plan = plan_of(table.read([f"log_day={hour(0).date()}"]))
-    assert "DataFilters: []" in plan and "PartitionFilters: []" not in plan
-
-
 def test_a_search_fetches_its_pages_by_id(spark, data_dir):
     assert "PushedFilters: [In(page_id" in plan_of(titles.title_search(spark, data_dir))
