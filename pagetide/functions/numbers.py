@@ -66,5 +66,7 @@ def sum_of_squared_logs(n: Column) -> Column:
 
 
 def _tabulated_or(series: Column, n: Column, term: Callable[[int], float]) -> Column:
-    sums = list(accumulate(map(term, range(1, _TABULATED_TERMS + 1)), initial=0.0))
-    return F.when(n <= _TABULATED_TERMS, F.get(F.lit(sums), n.cast("int"))).otherwise(series)
+    sums = accumulate(map(term, range(1, _TABULATED_TERMS + 1)), initial=0.0)
+    # As SQL text the table reaches the JVM in one call, and not in one per number.
+    table = F.expr("array({})".format(", ".join(f"{total}D" for total in sums)))
+    return F.when(n <= _TABULATED_TERMS, F.get(table, n.cast("int"))).otherwise(series)

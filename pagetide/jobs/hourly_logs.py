@@ -8,7 +8,7 @@ from pagetide.operators.joins import Lookup
 from pagetide.plans.deliveries import dated_files, lines_of, newest_deliveries
 from pagetide.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from pagetide.sources.folders import Folder
-from pagetide.sources.partitioned import PartitionedTable
+from pagetide.sources.partitioned import PartitionedTable, partition_names
 from pagetide.sources.raw_log import parse_lines
 from pagetide.sources.tables import read_stored
 
@@ -40,7 +40,7 @@ class HourlyLogTable:
         records = parse_lines(lines_of(due, lines), keep=["log_hour"])
         # Rebalancing gathers each hour into few files, but splits an hour too large for one task.
         arranged = _with_partition(records).hint("rebalance", *self._table.by)
-        self._table.replace(arranged, self._table.partitions_of(_with_partition(due.rows)))
+        self._table.replace(arranged, partition_names(_with_partition(due.rows), self._table.by))
         due.rows.write.mode("append").parquet(self._loaded.path)
 
     def read(self) -> DataFrame:

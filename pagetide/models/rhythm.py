@@ -10,6 +10,8 @@ from pagetide.workspace import materialize
 
 MAX_ITERATIONS = 500
 MAX_STARTS = 20
+# A centre that moves less than this has moved only by floating-point noise.
+SETTLED = 1e-12
 
 
 def project_rhythm_clusters(feed: DataFrame, clusters: int = 4, min_hits: int = 100) -> DataFrame:
@@ -60,7 +62,7 @@ def _fit_centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
 
     points = profiles.select(array_to_vector("profile").alias("features"))
     for seed in range(MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=MAX_ITERATIONS).fit(points)
+        model = KMeans(k=clusters, seed=seed, tol=SETTLED, maxIter=MAX_ITERATIONS).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return sorted(centre.tolist() for centre in model.clusterCenters())
     raise RuntimeError(f"K-means left a cluster empty in each of {MAX_STARTS} starts")

@@ -1,10 +1,10 @@
-"""All five headline answers at once, from a single pass over the records.
+"""All five headline answers at once.
 
 A report is one long table. `query` names the question, `item` the figure, term or project, and
 `detail` a project's top title. The number is in `long_value`, or `double_value` for the mean.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,9 @@ from pagetide.functions.numbers import sum_or_zero
 from pagetide.functions.projects import ENGLISH
 from pagetide.functions.titles import is_image, title_terms
 from pagetide.operators.caching import cached
-from pagetide.operators.ranking import label_of_most, top_per_group
+from pagetide.operators.ranking import first_per_group, label_of_most, top_per_group
 from pagetide.plans import headline
+from pagetide.plans.terms import term_occurrences
 from pagetide.schema import RECORD_COLUMNS
 from pagetide.workspace import materialize
 
@@ -69,18 +70,26 @@ def cached_report(records: DataFrame) -> DataFrame:
 def hourly_report(feed: DataFrame) -> DataFrame:
     """For every `log_hour`, the size and image figures and the leading term, project and title.
 
-    `top_title` is the leading project's single row with the most hits.
+    `top_title` is the leading project's single row with the most hits. The feed needs no parsing,
+    so scanning it a second time for the terms costs less than tallying both in one pass.
     """
-    tallies = _tally_projects_and_terms(feed.dropna(subset=["log_hour"]), by=["log_hour"])
-    term_count = F.when(F.col("is_term"), F.col("count"))
+    rows = feed.dropna(subset=["log_hour"])
     leader = label_of_most(F.struct("project_code", "top_title"), F.col("total_hits"))
-    return tallies.groupBy("log_hour").agg(
-        *_size_figures(),
-        *_image_figures(),
-        label_of_most(F.col("term"), term_count).alias("top_term"),
-        leader["project_code"].alias("top_project"),
-        leader["top_title"].alias("top_title"),
+    figures = (
+        rows.groupBy("log_hour", "project_code")
+        .agg(*_project_totals(), _top_title())
+        .groupBy("log_hour")
+        .agg(*_size_figures(), *_image_figures(), leader.alias("leader"))
     )
+    top_terms = first_per_group(
+        term_occurrences(rows).groupBy("log_hour", F.col("term").alias("top_term")).count(),
+        ["log_hour"],
+        [F.desc("count"), "top_term"],
+    )
+    joined = figures.join(top_terms.drop("count"), "log_hour", "left")
+    return joined.withColumns(
+        {"top_project": F.col("leader.project_code"), "top_title": F.col("leader.top_title")}
+    ).drop("leader")
 
 
 def as_report(answers: Mapping[str, DataFrame]) -> DataFrame:
@@ -123,7 +132,7 @@ def _cells(
     ]
 
 
-def _tally_projects_and_terms(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _tally_projects_and_terms(records: DataFrame) -> DataFrame:
     """One row per project and one per term, told apart by `is_term`, from a single aggregation.
 
     Each record is expanded into an entry for itself, which alone keeps its columns, and an entry
@@ -135,12 +144,12 @@ def _tally_projects_and_terms(records: DataFrame, by: Sequence[str] = ()) -> Dat
     return (
         records.withColumn("term", term)
         .withColumns(own_columns)
-        .groupBy("term", "project_code", *by)
+        .groupBy("term", "project_code")
         .agg(
             F.count("*").alias("count"),
             *_project_totals(),
             F.max("page_hits").alias("top_hits"),
-            label_of_most(F.col("page_title"), F.col("page_hits")).alias("top_title"),
+            _top_title(),
         )
         .withColumn("is_term", F.col("term").isNotNull())
     )
@@ -157,6 +166,10 @@ def _project_totals() -> list[Column]:
     ]
 
 
+def _top_title() -> Column:
+    return label_of_most(F.col("page_title"), F.col("page_hits")).alias("top_title")
+
+
 def _project_answers(projects: DataFrame) -> dict[str, DataFrame]:
     return {
         "page_size_stats": projects.agg(*_size_figures()),

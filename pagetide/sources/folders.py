@@ -57,7 +57,7 @@ class Folder:
         return file_system.makeQualified(path).toString().rstrip("/") + "/"
 
     def _hadoop(self) -> tuple[Any, Any]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.sources.folders import Folder, WorkFolder
-from pagetide.sources.tables import empty_table, read_stored
+from pagetide.sources.tables import empty_table, read_stored, replacing
 
 # Takes the stored rows of some partitions and the changes to them; returns their new content.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -16,12 +16,21 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class PartitionedTable:
-    """A Parquet folder that any reader can open. Only one job at a time may write to it.
+def partition_names(rows: DataFrame, by: Sequence[str]) -> list[str]:
+    """The relative paths, such as `log_day=2024-03-01`, of the partitions that hold `rows`.
 
-    Partition columns hold dates or integers, so the calendar bounds the number of partitions.
-    A partition is named by its relative path, such as `log_day=2024-03-01`.
+    Partition columns hold days or hours, so the calendar bounds the length of the list.
     """
+    levels = [
+        F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+        for name in by
+    ]
+    names = rows.select(*by).distinct().select(F.concat_ws("/", *levels))
+    return [name for (name,) in names.collect()]
+
+
+class PartitionedTable:
+    """A Parquet folder that any reader can open. Only one job at a time may write to it."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, by: Sequence[str] = ("log_day",)
@@ -36,28 +45,10 @@ class PartitionedTable:
         """All stored rows, or those of the named partitions without opening the others."""
         return read_stored(self.folder, self.schema, partitions)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions that `rows` belong to."""
-        levels = [
-            F.concat(F.lit(f"{name}="), F.nvl(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self.by
-        ]
-        names = rows.select(*self.by).distinct().select(F.concat_ws("/", *levels))
-        return [name for (name,) in names.collect()]
-
-    def append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy(*self.by).parquet(self.folder.path)
-
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Replace each partition that `rows` reach, and empty those of `partitions` they miss."""
-        files_before = {name: (self.folder / name).names() for name in partitions}
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.by).parquet(self.folder.path)
-
-        nothing = empty_table(self.folder.spark, self.schema).drop(*self.by)
-        for name, files in files_before.items():
-            if files and files == (self.folder / name).names():
-                nothing.write.mode("overwrite").parquet((self.folder / name).path)
+        self._complete_stopped_merges()
+        self._overwrite(rows, partitions)
 
     def merge(self, changes: DataFrame, combine: Combine, batch: str | None = None) -> None:
         """Rewrite the partitions that `changes` touch, and no others. Reads `changes` twice.
@@ -70,7 +61,7 @@ class PartitionedTable:
         self._complete_stopped_merges()
         if (self._applied / batch).exists():
             return
-        partitions = self.partitions_of(changes)
+        partitions = partition_names(changes, self.by)
         if not partitions:
             return
 
@@ -92,5 +83,16 @@ class PartitionedTable:
 
     def _publish(self, staged: Folder, batch: str) -> None:
         emptied = [unquote(name) for name in (staged / "emptied").names()]
-        self.replace(read_stored(staged / "rows", self.schema), emptied)
+        self._overwrite(read_stored(staged / "rows", self.schema), emptied)
         self._applied.mark(batch)
+
+    def _overwrite(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        files_before = {name: (self.folder / name).names() for name in partitions}
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.by).parquet(self.folder.path)
+
+        # Every write names its files anew, so a partition with the same files got no rows.
+        for name, files in files_before.items():
+            if files and files == (self.folder / name).names():
+                nothing = empty_table(self.folder.spark, self.schema).drop(*self.by)
+                replacing(nothing, (self.folder / name).path).save()

@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagetide.sources.folders import Folder
@@ -19,8 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
-    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
-    return spark.range(1).select(*columns).limit(0)
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def read_stored(folder: Folder, schema: str, partitions: Iterable[str] | None = None) -> DataFrame:

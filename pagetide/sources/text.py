@@ -12,8 +12,17 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob. Files ending in `.gz` or `.bz2` are unpacked."""
-    return spark.read.text(path).toDF("line")
+    """The lines of a file, folder or glob. Files ending in `.gz` or `.bz2` are unpacked.
+
+    Only one task can unpack a gzip file. If that would leave most cores idle, the lines are dealt
+    out to all of them, since what follows costs far more per line than unpacking does.
+    """
+    lines = spark.read.text(path).toDF("line")
+    cores = spark.sparkContext.defaultParallelism
+    few_tasks = lines.rdd.getNumPartitions() * 2 < cores
+    if few_tasks and any(name.endswith(".gz") for name in lines.inputFiles()):
+        return lines.repartition(cores)
+    return lines
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

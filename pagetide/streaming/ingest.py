@@ -11,7 +11,7 @@ from pagetide.functions.numbers import sum_or_zero
 from pagetide.operators.joins import Lookup
 from pagetide.plans.deliveries import dated_files
 from pagetide.schema import RECORD_COLUMNS, RECORD_SCHEMA
-from pagetide.sources.partitioned import PartitionedTable
+from pagetide.sources.partitioned import PartitionedTable, partition_names
 from pagetide.sources.raw_log import parse_lines
 from pagetide.streaming.batch_folders import BatchFolders
 from pagetide.streaming.job import StreamJob
@@ -45,32 +45,36 @@ class LogIngest(StreamJob):
 class DropResentRows(StreamJob):
     """Appends each distinct record of the hourly feed once, however late its copies come.
 
-    The table is its own memory of what was seen, so a repeated batch adds only what is missing.
+    The table is its own memory of what was seen. Within a day each batch has its own folder, which
+    a repeat of the batch rewrites.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = f"log_hour timestamp, {RECORD_SCHEMA}, log_day date"
-        self._records = PartitionedTable(spark, (self.folder / "records").path, schema)
+        self._records = PartitionedTable(
+            spark,
+            (self.folder / "records").path,
+            f"log_hour timestamp, {RECORD_SCHEMA}, log_day date, batch_id bigint",
+            by=["log_day", "batch_id"],
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         log_day = utc_day(F.col("log_hour"))
         return stream.select("log_hour", *RECORD_COLUMNS, log_day.alias("log_day"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._records.read(self._records.partitions_of(batch))
+        same_days = self._records.read(partition_names(batch, ["log_day"]))
         # One aggregation drops both the copies within the batch and the records stored before.
-        unseen = (
-            stored.withColumn("seen", F.lit(True))
-            .unionByName(batch.withColumn("seen", F.lit(False)))
-            .groupBy(*stored.columns)
-            .agg(F.bool_or("seen").alias("seen"))
-            .where(~F.col("seen"))
+        first_seen = (
+            same_days.where(F.col("batch_id") < batch_id)
+            .unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
+            .groupBy(*batch.columns)
+            .agg(F.min("batch_id").alias("batch_id"))
         )
-        self._records.append(unseen.drop("seen"))
+        self._records.replace(first_seen.where(F.col("batch_id") == batch_id))
 
     def result(self) -> DataFrame:
-        return self._records.read().drop("log_day")
+        return self._records.read().drop(*self._records.by)
 
 
 class LateRowSplit(StreamJob):

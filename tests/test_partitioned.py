@@ -59,14 +59,14 @@ def test_a_merge_that_stopped_halfway_is_completed(
     spark, table, monkeypatch, next_batch, tuesday_hits
 ):
     changes = frame(spark, [(MONDAY, "b", 0), (TUESDAY, "a", 10)], SCHEMA)
-    replace = PartitionedTable.replace
+    overwrite = PartitionedTable._overwrite
 
-    def lose_monday_and_stop(self, rows, partitions=()):
-        replace(self, rows.where(F.col("log_day") == TUESDAY), [f"log_day={MONDAY}"])
+    def lose_monday_and_stop(self, rows, partitions):
+        overwrite(self, rows.where(F.col("log_day") == TUESDAY), [f"log_day={MONDAY}"])
         raise ConnectionError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(PartitionedTable, "replace", lose_monday_and_stop)
+        patch.setattr(PartitionedTable, "_overwrite", lose_monday_and_stop)
         table.merge(changes, add_up, "second")
 
     table.merge(changes, add_up, next_batch)

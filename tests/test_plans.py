@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from pagetide.jobs.exports import write_by_project
-from pagetide.queries import drill_down, popularity, raw_log, titles, trends
+from pagetide.plans.report import full_report
+from pagetide.queries import drill_down, popularity, raw_log, titles
 from pagetide.queries.catalog import all_queries
 from pagetide.sources.tables import read_table
 from tests.comparison import assert_same_rows, data_files
@@ -35,9 +36,17 @@ def test_groups_are_cut_to_their_leaders_ahead_of_the_shuffle(spark, data_dir, q
     assert re.search(r"hashpartitioning\(project_code.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_the_hourly_report_reads_the_feed_once(spark, data_dir):
-    plan = plan_of(trends.hourly_report(spark, data_dir))
-    assert plan.count("FileScan") == 1 and "Join" not in plan
+def test_the_report_reads_every_record_once(spark, awkward_dir):
+    records = read_table(spark, awkward_dir, "page_views")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    full_report(records.mapInArrow(count_rows, records.schema)).collect()
+    assert rows_read.value == records.count()
 
 
 @pytest.mark.parametrize(
