@@ -7,6 +7,7 @@ from pagetide.functions.hours import hour_of_day, utc_day
 from pagetide.operators.joins import Lookup
 from pagetide.plans.deliveries import dated_files, lines_of, newest_deliveries
 from pagetide.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from pagetide.session import temporary_settings
 from pagetide.sources.folders import Folder
 from pagetide.sources.partitioned import PartitionedTable, partition_names
 from pagetide.sources.raw_log import parse_lines
@@ -14,6 +15,8 @@ from pagetide.sources.tables import read_stored
 
 _SCHEMA = f"log_hour timestamp, {RECORD_SCHEMA}, log_day date, hour int"
 _LOADED_SCHEMA = "log_hour timestamp, file_id bigint, arrived_at timestamp"
+# Every hour needs its own files, so packing small hours into one task would only queue them up.
+_WRITE_HOURS_SIDE_BY_SIDE = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 class HourlyLogTable:
@@ -40,7 +43,9 @@ class HourlyLogTable:
         records = parse_lines(lines_of(due, lines), keep=["log_hour"])
         # Rebalancing gathers each hour into few files, but splits an hour too large for one task.
         arranged = _with_partition(records).hint("rebalance", *self._table.by)
-        self._table.replace(arranged, partition_names(_with_partition(due.rows), self._table.by))
+        hours = partition_names(_with_partition(due.rows), self._table.by)
+        with temporary_settings(lines.sparkSession, _WRITE_HOURS_SIDE_BY_SIDE):
+            self._table.replace(arranged, hours)
         due.rows.write.mode("append").parquet(self._loaded.path)
 
     def read(self) -> DataFrame:

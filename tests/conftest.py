@@ -10,15 +10,17 @@ from tests import samples
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that, like a cluster, gives a failed task a second attempt."""
+    """A session that, like a cluster, gives a failed task a second attempt.
+
+    Its time zone has half hours and summer time, which must change no result.
+    """
     session = build_session(
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
-            # Tests run thousands of tiny jobs, which end before heavy compiling would pay.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -28,13 +30,6 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(autouse=True)
-def away_from_utc(spark):
-    """Every test runs in a zone with half hours and summer time, which must change no result."""
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        yield
-
-
 @pytest.fixture
 def nothing_fits_a_broadcast(spark):
     """Makes joins take the path that they take when their tables are large."""

@@ -14,8 +14,9 @@ from tests.samples import file_name, hour
 
 
 @pytest.fixture
-def run(capsys):
+def run(spark, capsys, monkeypatch):
     """Runs a command, and returns what it printed without the padding."""
+    monkeypatch.setattr("pagetide.cli.build_session", lambda master: spark)
 
     def command(*arguments) -> str:
         main([str(argument) for argument in arguments])

@@ -1,5 +1,7 @@
 """Every query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pagetide.queries.catalog import all_queries
@@ -21,11 +23,33 @@ WITH_LOOKUPS = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The outcome of comparing each selected query with its SQL, on one set of tables.
+
+    A query this small leaves most cores idle, so several run at once, each in its own session.
+    """
+    folder = request.getfixturevalue(request.param)
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name].run(spark.newSession(), folder), QUERIES[name].sql, folder)
+
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    }
+    # PySpark sets up its stream callbacks on first use, without a lock, so streams take turns.
+    with ThreadPoolExecutor(1) as streams, ThreadPoolExecutor(4) as batches:
+        return {
+            name: (streams if name.startswith("stream_") else batches).submit(compare, name)
+            for name in sorted(selected)
+        }
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name].run(spark, folder), QUERIES[name].sql, folder)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
