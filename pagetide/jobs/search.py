@@ -51,6 +51,9 @@ class TitleIndex:
 
     def search(self, texts: Sequence[str], k: int = 20) -> DataFrame:
         """For each search text, the `k` most viewed pages whose title has all of its terms."""
+        if not self._postings.exists():
+            raise FileNotFoundError(f"There is no index at {self._postings.path}")
+
         wanted = (
             self._spark.range(1, numPartitions=1)
             .select(F.explode(F.lit(sorted(set(texts))).cast("array<string>")).alias("search_text"))

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in executor memory and disk for the length of a `with` block.
 
-    Lineage is kept, so whatever a lost executor held is computed again.
+    Lineage is kept, so whatever a lost executor held is computed again. Rows that the caller had
+    cached already stay cached.
     """
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

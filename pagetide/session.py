@@ -37,7 +37,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a `with` block."""
+    """Apply session settings for the length of a `with` block.
+
+    Other threads that share the session see them too; give each its own `spark.newSession()`.
+    """
     earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

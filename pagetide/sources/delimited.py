@@ -34,9 +34,16 @@ def parse_delimited(lines: DataFrame) -> DataFrame:
     return text_columns(lines).withColumns(measures)
 
 
-def read_delimited(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the export files at `path`."""
-    return parse_delimited(read_lines(spark, path))
+def read_delimited(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
+    """The rows of the export files at `path`, with the record's types or with inferred ones.
+
+    Inferring takes a pass of its own over the files, but no value is lost to a type.
+    """
+    lines = read_lines(spark, path)
+    if not infer_types:
+        return parse_delimited(lines)
+    types = infer_column_types(lines).collect()
+    return text_columns(lines).withColumns({name: F.col(name).cast(to) for name, to, _ in types})
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -185,9 +185,12 @@ def test_table_by_project_is_replaced_and_keeps_odd_codes_apart(spark, awkward_d
 def test_search_needs_every_term_whole_and_reads_only_the_saved_index(spark, tmp_path):
     pages = [("en", "Old_Oak", 5), ("de", "Oak_(old)", 5), ("en", "Old_Oaks", 9), ("en", "Oak", 1)]
     records = frame(spark, [(*page, 0) for page in pages], "page_views")
-    TitleIndex(spark, str(tmp_path)).build(records)
-
     index = TitleIndex(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        index.search(["oak"])
+    for rows in (frame(spark, [("en", "Elm", 1, 1)], "page_views"), records):
+        TitleIndex(spark, str(tmp_path)).build(rows)
+
     assert_same_rows(
         index.search(["OAK_old_oak", "oak", "oak", "elm", "__"], k=2),
         [

@@ -100,6 +100,13 @@ def test_one_value_widens_the_inferred_type(spark, odd_value, inferred):
     )
 
 
+def test_an_export_can_be_read_with_its_inferred_types(spark, tmp_path):
+    (tmp_path / "export").write_text("en 7 - 1.5\nde 8 2\n")
+    rows = read_delimited(spark, str(tmp_path), infer_types=True)
+    assert [kind for _, kind in rows.dtypes] == ["string", "int", "string", "double"]
+    assert rows_of(rows) == [("en", 7, "-", 1.5), ("de", 8, "2", None)]
+
+
 def test_lines_come_back_exactly_as_written(spark, tmp_path):
     lines = ["\N{ZERO WIDTH NO-BREAK SPACE}first"] * 3 + ["", ' "a"\\\t', "\N{LINE SEPARATOR}\x85"]
     write_lines(lines_frame(spark, lines).coalesce(1), str(tmp_path))
