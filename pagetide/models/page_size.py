@@ -15,8 +15,8 @@ from pagetide.workspace import materialize
 
 # From general to specific: each effect explains what those before it left over.
 EFFECTS = ("file_type", "site", "language", "project_code")
-# Every effect is averaged with this many rows of no effect, which holds back those of rare keys.
-PRIOR_ROWS = 2
+# Every effect is averaged with this many pages of no effect, which holds back those of rare keys.
+PRIOR_PAGES = 2
 # Titles whose length is a multiple of this are kept out of training, to measure the error on.
 HOLD_OUT_LENGTH = 5
 LONGEST_FILE_TYPE = 4
@@ -38,14 +38,10 @@ class SizeModel:
     @classmethod
     def fit(cls, training: DataFrame) -> SizeModel | None:
         """Learn from records with positive hits and sizes, in one pass; None if there are none."""
-        x, y = F.ln("page_hits"), F.ln("page_size")
+        cells = materialize(_training_cells(training))
+        x, y, pages = F.col("log_hits"), F.col("log_size"), F.col("pages")
         moments = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
-        cells = materialize(
-            _with_effect_keys(training)
-            .groupBy(*EFFECTS)
-            .agg(*(F.sum(term).alias(name) for name, term in moments.items()))
-        )
-        total = cells.agg(*(F.sum(name).alias(name) for name in moments)).first()
+        total = cells.agg(*(F.sum(pages * m).alias(name) for name, m in moments.items())).first()
         if total.n is None:
             return None
 
@@ -55,13 +51,13 @@ class SizeModel:
         slope = (covariation + 1) / (variation + 1)
         intercept = (total.y - slope * total.x) / total.n
 
-        residual = F.col("y") - slope * F.col("x") - intercept * F.col("n")
+        residual = y - slope * x - intercept
         effects = []
         for key in EFFECTS:
-            effect = F.sum(residual) / (F.sum("n") + PRIOR_ROWS)
+            effect = F.sum(pages * residual) / (F.sum(pages) + PRIOR_PAGES)
             effects.append(Lookup.of(cells.groupBy(key).agg(effect.alias(f"{key}_effect")), [key]))
             cells = effects[-1].attach(cells)
-            residual -= F.col(f"{key}_effect") * F.col("n")
+            residual -= F.col(f"{key}_effect")
         return cls(intercept, slope, tuple(effects))
 
     def predict(self, records: DataFrame) -> DataFrame:
@@ -89,6 +85,25 @@ def predict_page_size(records: DataFrame) -> DataFrame:
     return model.predict(usable.where(~trains))
 
 
+def _training_cells(training: DataFrame) -> DataFrame:
+    """Records with the same keys and similar measures, averaged into one example.
+
+    An example weighs as much as its rough number of different `pages`, not of rows, so that a
+    mass of copies of one odd record cannot bend the model.
+    """
+    log_hits, log_size = F.ln("page_hits"), F.ln("page_size")
+    return (
+        _with_effect_keys(training)
+        .withColumns({"hit_band": F.floor(log_hits), "size_band": F.floor(log_size)})
+        .groupBy(*EFFECTS, "hit_band", "size_band")
+        .agg(
+            F.avg(log_hits).alias("log_hits"),
+            F.avg(log_size).alias("log_size"),
+            F.approx_count_distinct("page_title", rsd=0.1).alias("pages"),
+        )
+    )
+
+
 def _with_effect_keys(records: DataFrame) -> DataFrame:
     code, extension = F.col("project_code"), file_extension(F.col("page_title"))
     file_type = F.when(F.length(extension) <= LONGEST_FILE_TYPE, extension)

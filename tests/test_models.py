@@ -83,13 +83,20 @@ def test_sizes_of_held_out_rows_beat_the_geometric_mean(spark, data_dir):
 
 
 def test_an_unseen_project_is_sized_like_its_kind_of_site_whatever_its_own_size(spark):
-    training = [(f"{code}.m", "Oak", 1, 100) for code in "abc"] * 50
-    training += [(code, "Oak", 1, 10_000) for code in "abc"] * 50
+    training = [(f"{code}.m", f"Oak_{n}", 1, 100) for code in "abc" for n in range(10, 60)]
+    training += [(code, f"Oak_{n}", 1, 10_000) for code in "abc" for n in range(10, 60)]
     wanted = [("new.m", "Oak", 3, None), ("new.m", "Birch", 3, 10**9)]
     predictions = rows_of(predict_page_size(frame(spark, training + wanted, "page_views")))
     assert [row[4] for row in predictions] == [pytest.approx(300, rel=0.1)] * 2
 
 
+def test_a_mass_of_copies_does_not_bend_the_size_model(spark):
+    training = [("de", f"Oak_{n}", 1 + n % 9, 5000 * (1 + n % 9)) for n in range(100, 700)]
+    rows = [*training, *[("de", "Odd", 40, 77)] * 300, ("de", "Elm", 4, None)]
+    predictions = rows_of(predict_page_size(frame(spark, rows, "page_views")))
+    assert [row[4] for row in predictions] == [pytest.approx(20_000, rel=0.05)]
+
+
 def test_return_probabilities_beat_the_base_rate(feed, dated_rows, last_midnight):
     days = defaultdict(set)
     for code, title, _, at in dated_rows:
