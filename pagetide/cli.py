@@ -18,6 +18,21 @@ from pagetide.sources.deliveries import read_deliveries
 from pagetide.sources.raw_log import read_log
 from pagetide.sources.tables import replacing, require_apart
 from pagetide.sources.text import read_lines, write_lines
+from pagetide.streaming.ingest import DropResentRows, LateRowSplit, LogIngest
+from pagetide.streaming.job import StreamJob
+from pagetide.streaming.leaderboards import SlidingTopProjects, TopTerms, TopTitlePerProject
+from pagetide.streaming.upserts import HourlyStats, LatestCorrections, PageActivityRuns
+
+STREAM_JOBS = {
+    "drop-resent-rows": DropResentRows,
+    "late-row-split": LateRowSplit,
+    "hourly-stats": HourlyStats,
+    "page-activity-runs": PageActivityRuns,
+    "latest-corrections": LatestCorrections,
+    "top-terms": TopTerms,
+    "sliding-top-projects": SlidingTopProjects,
+    "top-title-per-project": TopTitlePerProject,
+}
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
@@ -84,6 +99,25 @@ def search(spark: SparkSession, options: Options) -> DataFrame:
     return TitleIndex(spark, options.index).search([options.text]).orderBy("place")
 
 
+def stream(spark: SparkSession, options: Options) -> DataFrame:
+    """Run a streaming job on a folder in which Parquet files land, resuming where it stopped."""
+    return _follow(STREAM_JOBS[options.job](spark, options.folder), options)
+
+
+def stream_ingest(spark: SparkSession, options: Options) -> DataFrame:
+    """Parse raw lines as they land in Parquet files, dating them from a table of deliveries."""
+    job = LogIngest(spark, options.folder, lambda: spark.read.parquet(options.files))
+    return _follow(job, options)
+
+
+def _follow(job: StreamJob, options: Options) -> DataFrame:
+    require_apart(job.spark, options.input, options.folder)
+    schema = job.spark.read.parquet(options.input).schema
+    arrivals = job.spark.readStream.schema(schema).parquet(options.input)
+    job.start(arrivals, options.every).awaitTermination()
+    return job.result()
+
+
 def query(spark: SparkSession, options: Options) -> DataFrame | None:
     """Run a query by name on a folder of the standard tables; print it or save it."""
     result = all_queries()[options.name].run(spark, options.data)
@@ -120,6 +154,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(add_daily, "--input", "--table", "--batch")
     add(index, "--input", "--index")
     add(search, "--index", "--text")
+    streaming = add(stream, "--input", "--folder")
+    streaming.add_argument("job", choices=STREAM_JOBS)
+    for command in (streaming, add(stream_ingest, "--input", "--files", "--folder")):
+        command.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
     by_name = add(query, "--data")
     by_name.add_argument("name", choices=all_queries(), metavar="NAME", help="see `list`")
     by_name.add_argument("--output", default="", help="where to save the result as Parquet")

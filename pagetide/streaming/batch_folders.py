@@ -10,31 +10,43 @@ class BatchFolders:
     """A Parquet table partitioned by `batch_id`.
 
     Read whole, it is a table that batches append to. Read by `latest`, it is a series of editions
-    of a published result, of which a reader never sees a half-written one.
+    of a published result, of which the newest that was completed counts.
     """
 
     def __init__(self, folder: Folder, schema: str):
         self._folder = folder
         self._schema = schema
+        self._complete = folder / "_complete"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        replacing(rows, self._path(batch_id)).save()
-        (self._folder / "_complete").mark(str(batch_id))
+        replacing(rows, self._folder_of(batch_id).path).save()
+        self._complete.mark(str(batch_id))
+
+    def is_begun(self, batch_id: int) -> bool:
+        return self._folder_of(batch_id).exists()
+
+    def is_complete(self, batch_id: int) -> bool:
+        return (self._complete / str(batch_id)).exists()
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return read_stored(self._folder, self._schema)
 
+    def read_stream(self) -> DataFrame:
+        """The rows of all batches, present and future, as a stream."""
+        reader = self._folder.spark.readStream.schema(self._schema)
+        return reader.parquet(self._folder.path, recursiveFileLookup=True)
+
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch, which must have been written."""
-        return self._folder.spark.read.schema(self._schema).parquet(self._path(batch_id))
+        return self._folder.spark.read.schema(self._schema).parquet(self._folder_of(batch_id).path)
 
     def latest(self) -> DataFrame:
         """The rows of the newest complete batch; none before the first."""
-        complete = [int(name) for name in (self._folder / "_complete").names()]
+        complete = [int(name) for name in self._complete.names()]
         if not complete:
             return empty_table(self._folder.spark, self._schema)
         return self.batch(max(complete))
 
-    def _path(self, batch_id: int) -> str:
-        return (self._folder / f"batch_id={batch_id}").path
+    def _folder_of(self, batch_id: int) -> Folder:
+        return self._folder / f"batch_id={batch_id}"

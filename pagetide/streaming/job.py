@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetide.session import temporary_settings
 from pagetide.sources.arrivals import DEFAULT_BATCHES, arrival_batches
 from pagetide.sources.folders import Folder
-from pagetide.workspace import new_folder
+from pagetide.streaming.batch_folders import BatchFolders
 
 
 class StreamJob(ABC):
@@ -53,16 +53,17 @@ class StreamJob(ABC):
             return writer.start()
 
     def backfill(self, rows: DataFrame, arrival: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-        """Replay a stored table through a new job, in order of `arrival`; return the result.
+        """Replay a stored table through the job, in order of `arrival`; return the result.
 
         Each batch lands as files in a folder that the job reads as a stream. The job stops when
-        it has caught up, and resumes from its checkpoint for the next batch.
+        it has caught up, and resumes from its checkpoint for the next batch. Called again with
+        the same arguments after a failure, it carries on from where it was.
         """
-        if (self.folder / "checkpoint").exists():
-            raise FileExistsError(f"{self.folder.path} has a stream already; backfill a new folder")
-        landing = new_folder(self.spark, "landing")
-        for batch in arrival_batches(rows, arrival, batches):
-            batch.write.mode("append").parquet(landing)
-            stream = self.spark.readStream.schema(rows.schema).parquet(landing)
-            self.start(stream).awaitTermination()
+        landing = BatchFolders(self.folder / "backfill", rows.schema.toNullable().toDDL())
+        for number, batch in enumerate(arrival_batches(rows, arrival, batches)):
+            if not landing.is_complete(number):
+                landing.write(batch, number)
+            # A later batch that is only half there must be landed anew before the stream sees it.
+            if not landing.is_begun(number + 1):
+                self.start(landing.read_stream()).awaitTermination()
         return self.result()

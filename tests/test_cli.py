@@ -10,7 +10,7 @@ from pagetide.jobs.hourly_logs import HourlyLogTable
 from pagetide.jobs.hourly_totals import HourlyTotalsTable
 from pagetide.queries import loads, raw_log
 from tests.comparison import assert_matches_sql, assert_same_rows, data_files
-from tests.samples import file_name, hour
+from tests.samples import file_name, frame, hour
 
 
 @pytest.fixture
@@ -91,6 +91,19 @@ def test_a_loaded_log_can_be_indexed_and_searched(run, log, tmp_path):
     assert "|OAK|1|en|Old_Oak|3|" in run("search", "--index", tmp_path / "index", "--text", "OAK")
 
 
+def test_streams_catch_up_with_a_landing_folder(spark, run, awkward_dir, tmp_path):
+    landing = tmp_path / "landing"
+    for count in (1, 2):
+        lines = frame(spark, [(count, 0, "en Oak 3 4")], "log_lines")
+        lines.write.mode("append").parquet(str(landing))
+        printed = run("stream", "top-terms", "--input", landing, "--folder", tmp_path / "terms")
+        assert f"|oak|{count}|" in printed
+
+    files = f"{awkward_dir}/log_files.parquet"
+    printed = run("stream-ingest", "--input", landing, "--files", files, "--folder", tmp_path / "r")
+    assert printed.count("|en|Oak|3|4|") == 2
+
+
 def test_queries_are_listed_and_run_by_name(spark, run, awkward_dir, tmp_path):
     assert "top_projectsThefiveprojects" in run("list")
     run("query", "top_projects", "--data", awkward_dir, "--output", tmp_path)

@@ -5,12 +5,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pagetide.queries import streams
+from pagetide.sources.folders import Folder
 from pagetide.sources.tables import read_table
 from pagetide.streaming.ingest import DropResentRows, LateRowSplit, LogIngest
 from pagetide.streaming.leaderboards import SlidingTopProjects, TopTerms, TopTitlePerProject
 from pagetide.streaming.upserts import HourlyStats, LatestCorrections, PageActivityRuns
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import file_name, frame, hour
+from tests.samples import SCHEMAS, file_name, frame, hour
 
 JOBS = {
     LogIngest: ("log_lines", streams.STREAM_LOG_INGEST_SQL),
@@ -98,9 +99,36 @@ def test_a_row_is_on_time_up_to_the_very_end_of_its_allowance(spark, tmp_path, d
     assert rows_of(job.late.read()) == rows[1:]
 
 
-def test_a_backfill_refuses_a_folder_that_has_a_stream_already(spark, tmp_path):
-    rows = frame(spark, [("en", "Oak", 1, 1, hour(0), hour(1))], "hourly_views")
-    job = HourlyStats(spark, str(tmp_path))
-    job.backfill(rows, "arrived_at")
-    with pytest.raises(FileExistsError):
-        job.backfill(rows, "arrived_at")
+def test_a_backfill_that_stopped_while_landing_a_batch_carries_on(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    feed, mark = read_table(spark, awkward_dir, "hourly_views"), Folder.mark
+
+    def stop_before_the_second_batch_is_complete(folder, name):
+        if folder.path.endswith("/backfill/_complete") and name == "1":
+            raise ConnectionError("stopped")
+        mark(folder, name)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "mark", stop_before_the_second_batch_is_complete)
+        HourlyStats(spark, str(tmp_path)).backfill(feed, "arrived_at")
+    for _ in range(2):
+        result = HourlyStats(spark, str(tmp_path)).backfill(feed, "arrived_at")
+        assert_matches_sql(result, streams.STREAM_HOURLY_STATS_SQL, awkward_dir)
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
+
+
+def test_a_running_job_publishes_after_each_batch(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = TopTitlePerProject(spark, str(tmp_path / "job"))
+    stream = spark.readStream.schema(SCHEMAS["hourly_views"]).parquet(str(landing))
+    running = job.start(stream, every="100 milliseconds")
+    try:
+        for title, hits in [("Oak", 1), ("Elm", 2)]:
+            rows = frame(spark, [("en", title, hits, 1, None, hour(1))], "hourly_views")
+            rows.write.mode("append").parquet(str(landing))
+            running.processAllAvailable()
+            assert rows_of(job.result()) == [("en", title, hits, None)]
+    finally:
+        running.stop()
