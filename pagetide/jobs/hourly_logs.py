@@ -1,5 +1,8 @@
 """One table of records from many hourly log files, in which a resent file replaces its hour."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +51,10 @@ class HourlyLogTable:
             self._table.replace(arranged, hours)
         due.rows.write.mode("append").parquet(self._loaded.path)
 
-    def read(self) -> DataFrame:
-        """Every stored record with its `log_hour`."""
-        return self._table.read().select("log_hour", *RECORD_COLUMNS)
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The stored records with their `log_hour`: all of them, or those of some UTC days."""
+        partitions = None if days is None else [f"log_day={day}" for day in set(days)]
+        return self._table.read(partitions).select("log_hour", *RECORD_COLUMNS)
 
 
 def _with_partition(rows: DataFrame) -> DataFrame:

@@ -31,16 +31,21 @@ class Folder:
         return {status.getPath().getName() for status in file_system.listStatus(path)}
 
     def files(self) -> list[tuple[str, int]]:
-        """The URI of every file at any depth, with the epoch millisecond of its last change."""
+        """The URI of every file at any depth, with the epoch millisecond of its last change.
+
+        As in Spark's readers, a name that starts with `_` or `.` hides a file or folder.
+        """
         file_system, path = self._hadoop()
         found, unlisted = [], [path]
         while unlisted:
             for status in file_system.listStatus(unlisted.pop()):
+                entry = status.getPath()
+                if entry.getName().startswith(("_", ".")):
+                    continue
                 if status.isDirectory():
-                    unlisted.append(status.getPath())
+                    unlisted.append(entry)
                 else:
-                    uri = status.getPath().toUri().toString()
-                    found.append((uri, status.getModificationTime()))
+                    found.append((entry.toUri().toString(), status.getModificationTime()))
         return found
 
     def holds(self, other: Folder) -> bool:

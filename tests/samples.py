@@ -32,6 +32,9 @@ TITLES = [
     "History_of_the_Oak_(film)",
     "Old_Oak_2018",
     "Oak_Old_Oak",
+    "List_of_the_Old_Oak",
+    "The_Oak_of_Old",
+    "Old_History_of_the_Oak",
     "File:Old_Oak.JPG",
     "a.png",
     ".gif",

@@ -65,6 +65,7 @@ def test_hourly_load_follows_a_landing_folder(spark, run, tmp_path):
 
     land(file_name(1), "en Second 2 2\n", arrived=4)
     land(f"resent/{file_name(2)}", "", arrived=4)
+    land(f"_uploading/{file_name(0)}", "en Unfinished 3 3\n", arrived=4)
     land("unrelated.gz", "reading this would fail, as it is not really compressed", arrived=4)
     run("load-hourly", "--input", landing, "--table", table)
     assert_same_rows(

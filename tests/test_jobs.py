@@ -98,6 +98,11 @@ class TestHourlyLogs:
         self.load(spark, tmp_path, self.FIRST + self.RESENT)
         assert {file.parent.name for file in before ^ set(data_files(day))} == {"hour=1"}
 
+    def test_chosen_days_can_be_read_alone(self, spark, tmp_path):
+        self.load(spark, tmp_path, [*self.FIRST, (4, file_name(24), hour(25))])
+        next_day = HourlyLogTable(spark, str(tmp_path)).read([hour(24).date()])
+        assert rows_of(next_day) == [(hour(24), "en", "File_4", 1, 1)]
+
     def test_a_load_that_stopped_is_done_again(self, spark, tmp_path, monkeypatch):
         everything, replace = self.FIRST + self.RESENT + self.RESENT_EMPTY, PartitionedTable.replace
 

@@ -20,6 +20,8 @@ WITH_LOOKUPS = [
     "term_pairs",
     "daily_top_pages",
     "resent_file_changes",
+    "load_hourly_logs",
+    "sorted_export",
 ]
 
 
