@@ -1,8 +1,10 @@
 """Writing records and results out in a chosen order or arrangement."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetide.functions.numbers import whole_quotient
 from pagetide.operators.joins import Lookup
 from pagetide.plans.headline import top_title_per_project
 from pagetide.schema import RECORD_COLUMNS, RECORD_SCHEMA
@@ -13,6 +15,7 @@ from pagetide.sources.text import read_lines, write_lines
 PROJECT_BUCKETS = 64
 # Spark numbers output files with five digits; with more files their names would sort wrongly.
 MAX_ORDERED_FILES = 100_000
+ROWS_PER_ORIGIN = 1000
 
 
 def top_title_lines(records: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def export_sorted(records: DataFrame, path: str) -> DataFrame:
     ]
     # Telling copies of a row apart by where they came from lets a cut fall among them.
     in_order = (
-        records.select(*RECORD_COLUMNS, F.spark_partition_id().alias("origin"))
+        records.select(*RECORD_COLUMNS, _origin(records).alias("origin"))
         .repartitionByRange(min(shuffle_partitions(spark), MAX_ORDERED_FILES), *order, "origin")
         .drop("origin")
         .sortWithinPartitions(*order)
@@ -60,6 +63,17 @@ def export_sorted(records: DataFrame, path: str) -> DataFrame:
     return placed.select(place.alias("place"), *RECORD_COLUMNS)
 
 
+def _origin(records: DataFrame) -> Column:
+    """Roughly where each row came from, in a way that stays the same when a task is retried."""
+    try:
+        position = records.metadataColumn("_metadata")["row_index"]
+        records.select(position)
+    except AnalysisException:
+        # Only rows read straight from Parquet know their position in a file.
+        position = F.lit(0)
+    return F.spark_partition_id() + whole_quotient(position, ROWS_PER_ORIGIN)
+
+
 def write_by_project(
     records: DataFrame, table: str, path: str, buckets: int = PROJECT_BUCKETS
 ) -> DataFrame:

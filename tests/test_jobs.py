@@ -17,7 +17,7 @@ from pagetide.sources.partitioned import PartitionedTable
 from pagetide.sources.raw_log import parse_lines
 from pagetide.sources.tables import read_table
 from tests.comparison import assert_same_rows, data_files, rows_of
-from tests.samples import file_name, frame, hour
+from tests.samples import file_name, frame, hour, write_tables
 
 
 @pytest.fixture
@@ -168,10 +168,16 @@ def test_exported_lines_are_in_project_order_across_files(spark, tmp_path, many_
     assert written == "".join(f'{code}\t"Oak"\t2\n' for code in sorted(codes))
 
 
-def test_sorted_files_hold_the_rows_in_order_and_share_a_mass_of_copies(spark, tmp_path):
-    rows = [("en", "Front_Page", 1, 1)] * 4000 + [(code, "Oak", 1, 1) for code in "abxyz"] * 400
-    placed = exports.export_sorted(frame(spark, rows, "page_views").repartition(16), str(tmp_path))
-    files = [rows_of(pq.read_table(file)) for file in data_files(tmp_path)]
+@pytest.mark.parametrize("source", ["many partitions", "one file"])
+def test_sorted_files_hold_the_rows_in_order_and_share_a_mass_of_copies(spark, tmp_path, source):
+    rows = [("en", "Front_Page", 1, 1)] * 12_000 + [(code, "Oak", 1, 1) for code in "abxyz"] * 1200
+    if source == "one file":
+        records = read_table(spark, write_tables(tmp_path, {"page_views": rows}), "page_views")
+    else:
+        records = frame(spark, rows, "page_views").repartition(16)
+
+    placed = exports.export_sorted(records, str(tmp_path / "export"))
+    files = [rows_of(pq.read_table(file)) for file in data_files(tmp_path / "export")]
     assert [row for file in files for row in file] == sorted(rows)
     assert max(map(len, files)) < len(rows) / 3
     assert_same_rows(placed, [(place, *row) for place, row in enumerate(sorted(rows), 1)])
