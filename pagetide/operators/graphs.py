@@ -24,16 +24,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
     neighbour that hashes lowest. Each pass is expected to remove a fixed share of the nodes, so
-    even a long chain takes a logarithmic number of passes, over ever fewer arcs.
+    even a long chain takes a logarithmic number of passes, over ever fewer arcs. One draw of
+    hashes serves three passes, in which a star or a similarly shallow group collapses entirely.
     """
     arcs = materialize(both_ways(links))
     leaders = _leaders(arcs, seed=0)
     members = leaders.rows
-    for seed in count(1):
+    for passes in count(1):
         arcs = store(_contract(arcs, leaders))
         if arcs.isEmpty():
             break
-        leaders = _leaders(arcs, seed)
+        leaders = _leaders(arcs, seed=passes // 3)
         members = _follow(members, leaders)
 
     members = materialize(members)
