@@ -17,6 +17,11 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _OUTPUTS = ("host", "path", "rule", "verdict")
 
 
+def host_of(url: Column) -> Column:
+    """What follows the first `://` up to the path, query or fragment, with A-Z lower-cased."""
+    return ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -42,7 +47,7 @@ def judge_urls(
     parsed = pages.select(
         F.struct(*map(named, other_than(pages.columns, _OUTPUTS))).alias("page"),
         named(key).alias("key"),
-        ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
+        host_of(url).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
     # With the key in it, one URL on many rows does not become one large group.
