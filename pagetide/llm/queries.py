@@ -7,18 +7,26 @@
 """
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.llm.decontamination import find_overlaps
 from pagetide.llm.frames import text_of
+from pagetide.llm.jaccard import Similarity, near_duplicate_groups
+from pagetide.llm.licenses import scan_licenses
 from pagetide.llm.packing import pack_mixture
 from pagetide.llm.quality import judge_quality
+from pagetide.llm.sanitisation import IDENTIFIERS, sanitise
+from pagetide.llm.secret_scan import PATTERNS, scan_secrets
 from pagetide.llm.sharding import hilbert_shards
+from pagetide.llm.site_templates import extract_main_text
+from pagetide.llm.spans import Detector
 from pagetide.llm.url_filter import ALLOW, BLOCK, judge_urls
 from pagetide.sources.tables import read_table
 
+CLOSE_COPIES = Similarity(words=4, percent=85)
 SHARDS = 24
 SHARD_DIMENSIONS = ("source", "lang", "n_chars")
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -109,3 +117,103 @@ FROM urls LEFT JOIN rules
   ON ends_with('.' || urls.host, '.' || rules.host) AND starts_with(urls.path, rules.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where its marker phrases stand."""
+
+    def listed(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    matches = F.col("matches")
+    markers = F.filter(matches, lambda match: match["marker"])
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(markers).cast("bigint").alias("n_base"),
+        F.array_min(markers["start"]).alias("first_word"),
+        F.array_max(markers["start"]).alias("last_word"),
+        listed(markers).alias("base_labels"),
+        listed(matches).alias("labels"),
+        F.coalesce(F.array_max(matches["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, or terms that give it away."""
+    found = sanitise(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *_span_summary(IDENTIFIERS))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the least id among its close copies and theirs."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), CLOSE_COPIES)
+
+
+DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([
+        array_to_string(words[start:start + 3], ' ')
+        FOR start IN generate_series(1, greatest(len(words) - 3, 1))]) AS shingle
+    FROM texts WHERE len(words) > 0
+),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+),
+intersections AS (
+    SELECT one.doc_id, other.doc_id AS other_id, count(*) AS common
+    FROM shingles one JOIN shingles other USING (shingle) GROUP BY ALL
+),
+links AS (
+    SELECT intersections.doc_id, other_id
+    FROM intersections
+    JOIN sizes one ON one.doc_id = intersections.doc_id
+    JOIN sizes other ON other.doc_id = other_id
+    WHERE 100 * common >= 85 * (one.n_shingles + other.n_shingles - common)
+),
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT reach.doc_id, other_id FROM reach JOIN links ON links.doc_id = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id
+FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+"""
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without its site's template."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "template_chars"
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials."""
+    found = scan_secrets(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *_span_summary(PATTERNS), "n_tagged")
+
+
+def _span_summary(detectors: Sequence[Detector]) -> list[Column]:
+    """The number of `spans` from each detector, a digest of those spans, and all spans as text."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    kinds = [detector.kind for detector in detectors]
+    return [
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    ]
