@@ -52,6 +52,7 @@ def annotate(
     compute: Callable[[pa.RecordBatch], Columns],
     outputs: str,
     keep: Sequence[str],
+    kept_column: Callable[[str], Column] = named,
 ) -> DataFrame:
     """One row per row: the columns in `keep`, then the `outputs` computed from the `inputs`.
 
@@ -63,7 +64,7 @@ def annotate(
     carried = [f"_kept_{number}" for number in range(len(kept))]
     given = rows.select(
         *(column.alias(name) for name, column in inputs.items()),
-        *(named(name).alias(alias) for name, alias in zip(kept, carried)),
+        *(kept_column(name).alias(alias) for name, alias in zip(kept, carried)),
     )
     text = next(iter(inputs))
 
