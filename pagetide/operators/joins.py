@@ -45,7 +45,11 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
         """Compute and measure `rows`, which must be unique in `keys`."""
-        stored = materialize(rows)
+        return cls.of_stored(materialize(rows), keys)
+
+    @classmethod
+    def of_stored(cls, stored: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Like `of`, for rows that are read straight from storage."""
         width = _row_bytes(stored)
         row_count, total, widest = stored.agg(F.count("*"), F.sum(width), F.max(width)).first()
         return cls(stored, tuple(keys), row_count, total or 0, widest or 0)
