@@ -7,29 +7,29 @@ from pagetide.functions.hours import HOURS_PER_DAY, hour_start
 from pagetide.plans.trends import hourly_hits
 from pagetide.workspace import materialize
 
-HISTORY_DAYS = 28
+# A day of this age has half the say of yesterday, and older days ever less, but never none.
+HALF_WEIGHT_DAYS = 14
 # An hour of the day is forecast from the same hour on earlier days, twice, and its neighbours.
 SAMPLED_OFFSETS = [-1, 0, 0, 1]
 
 
-def forecast_project_hits(feed: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
+def forecast_project_hits(feed: DataFrame, half_weight_days: int = HALF_WEIGHT_DAYS) -> DataFrame:
     """Forecast the feed's last day from the days before: `predicted_hits` beside `actual_hits`.
 
-    The forecast is the median of the project's recent hits at about that time of day, silent
-    hours counting as 0. A median follows the daily rhythm but not a burst or a lost log file.
-    Every project with earlier rows gets all 24 hours.
+    The forecast is the median of all the project's earlier hits at about that time of day, weighted
+    towards recent days, with silent hours counting as 0. A median follows the daily rhythm but not
+    a burst or a lost log file. Every project with earlier rows gets all 24 hours.
     """
     totals = materialize(hourly_hits(feed, "project_code"))
     first_hour, last_hour = totals.agg(F.min("hour"), F.max("hour")).first()
     day_start = (last_hour or 0) // HOURS_PER_DAY * HOURS_PER_DAY
-    history_start = max(first_hour or 0, day_start - history_days * HOURS_PER_DAY)
 
     hour = F.col("hour")
     first_midnight = F.min(hour - F.pmod(hour, F.lit(HOURS_PER_DAY)))
     calendar = (
         totals.where(hour < day_start)
         .groupBy("project_code")
-        .agg(F.greatest(first_midnight, F.lit(history_start)).alias("since"))
+        .agg(F.greatest(first_midnight, F.lit(first_hour or 0)).alias("since"))
         .withColumn("hour", F.explode(F.sequence("since", F.lit(day_start + HOURS_PER_DAY - 1))))
     )
     series = calendar.join(totals, ["project_code", "hour"], "left").fillna(0, ["total_hits"])
@@ -37,7 +37,9 @@ def forecast_project_hits(feed: DataFrame, history_days: int = HISTORY_DAYS) ->
     past = hour < day_start
     offsets = F.when(past, F.lit(SAMPLED_OFFSETS)).otherwise(F.lit([0]))
     target_hour = day_start + F.pmod(hour + F.col("offset"), F.lit(HOURS_PER_DAY))
-    typical_hits = F.median(F.when(past, F.col("total_hits")))
+    age = F.greatest(F.floor((day_start - 1 - hour) / HOURS_PER_DAY), F.lit(0))
+    weight = F.ceil(1000 * half_weight_days / (half_weight_days + age))
+    typical_hits = F.percentile(F.when(past, F.col("total_hits")), 0.5, weight)
     return (
         series.withColumn("offset", F.explode(offsets))
         .groupBy("project_code", hour_start(target_hour).alias("log_hour"))

@@ -9,11 +9,11 @@ from pagetide.functions.hours import day_number, hour_of_day
 from pagetide.schema import PAGE
 from pagetide.workspace import materialize
 
-FEATURES = ("hours_today", "hours_per_day", "active_day_share")
-# A page-day is described by this many days, its own included.
-HISTORY_DAYS = 14
-# The model learns from this many of the latest days whose outcome is known.
-TRAINING_DAYS = 5
+FEATURES = ("hours_today", "hours_per_day", "active_day_share", "hours_per_recent_day")
+# One feature looks at this many days, its own included. The others look at a page's whole past.
+RECENT_DAYS = 7
+# The weight of yesterday's examples. It falls with their age, but never below 1.
+FULL_WEIGHT = 100
 # Examples whose features agree to this many decimals are fitted as one weighted example.
 FEATURE_DECIMALS = 2
 
@@ -22,17 +22,16 @@ def predict_page_return(feed: DataFrame) -> DataFrame:
     """For the pages of the feed's last day but one: the `probability` of a request on the last.
 
     `seen_again` says what happened, and plays no part in the estimate. The model is a logistic
-    regression on how regularly a page was requested, learnt from the days before.
+    regression on how regularly a page was requested, learnt from all days before.
     """
     day = F.col("day")
     rows = feed.dropna(subset=["log_hour"]).withColumn("day", day_number(F.col("log_hour")))
     first_day, last_day = rows.agg(F.min(day), F.max(day)).first()
     eve = (last_day or 0) - 1
 
-    recent = rows.where(day > eve - TRAINING_DAYS - HISTORY_DAYS)
-    page_days = _describe_page_days(recent, first_day or 0)
-    page_days = materialize(page_days.where(day.between(eve - TRAINING_DAYS, eve)))
-    probability = _fit_probability(page_days.where(day < eve))
+    page_days = materialize(_describe_page_days(rows, first_day or 0).where(day <= eve))
+    examples = page_days.where(day < eve).withColumn("weight", F.ceil(FULL_WEIGHT / (eve - day)))
+    probability = _fit_probability(examples)
     return page_days.where(day == eve).select(*PAGE, "seen_again", probability.alias("probability"))
 
 
@@ -40,8 +39,9 @@ def _describe_page_days(rows: DataFrame, first_day: int) -> DataFrame:
     """Each page and day with traffic: its `FEATURES`, and whether it was `seen_again` next day."""
     hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day(F.col("log_hour")))
     by_day = Window.partitionBy(*PAGE).orderBy("day")
-    history = by_day.rangeBetween(1 - HISTORY_DAYS, 0)
-    days_observed = F.least(F.col("day") - first_day + 1, F.lit(HISTORY_DAYS))
+    recent = by_day.rangeBetween(1 - RECENT_DAYS, 0)
+    days_observed = F.col("day") - first_day + 1
+    recent_days = F.least(days_observed, F.lit(RECENT_DAYS))
     return (
         rows.groupBy(*PAGE, "day")
         .agg(F.bit_count(F.bit_or(hour_bit)).alias("hours"))
@@ -49,8 +49,9 @@ def _describe_page_days(rows: DataFrame, first_day: int) -> DataFrame:
             *PAGE,
             "day",
             F.ln("hours").alias("hours_today"),
-            F.sqrt(F.sum("hours").over(history) / days_observed).alias("hours_per_day"),
-            F.ln(F.count("*").over(history) / days_observed).alias("active_day_share"),
+            F.sqrt(F.sum("hours").over(by_day) / days_observed).alias("hours_per_day"),
+            F.ln(F.count("*").over(by_day) / days_observed).alias("active_day_share"),
+            F.sqrt(F.sum("hours").over(recent) / recent_days).alias("hours_per_recent_day"),
             F.lead("day").over(by_day).eqNullSafe(F.col("day") + 1).alias("seen_again"),
         )
     )
@@ -61,7 +62,7 @@ def _fit_probability(examples: DataFrame) -> Column:
     features = F.array(*(F.round(name, FEATURE_DECIMALS) for name in FEATURES))
     cells = materialize(
         examples.groupBy(features.alias("features"), F.col("seen_again").cast("int").alias("label"))
-        .agg(F.count("*").alias("weight"))
+        .agg((F.sum("weight") / FULL_WEIGHT).alias("weight"))
         .withColumn("features", array_to_vector("features"))
     )
     total, returned = cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()

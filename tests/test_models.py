@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from statistics import fmean
+from urllib.parse import quote
 
 import numpy as np
 import pytest
@@ -66,6 +67,28 @@ def test_forecast_covers_a_project_that_fell_silent_long_ago_but_not_a_new_one(s
     assert_same_rows(forecast, [("old", hour(2400 + n), 0, 0.0) for n in range(24)])
 
 
+def test_rows_from_two_months_back_move_both_daily_models(spark):
+    chance = random.Random(0)
+
+    def traffic(days, rate, most_hits):
+        times = [hour(24 * day + n) for day in days for n in range(0, 24, 2)]
+        return [
+            ("en", f"P{page}", chance.randint(1, most_hits), 1, at, at)
+            for at in times
+            for page in range(30)
+            if chance.random() < rate * page / 30
+        ]
+
+    recent = traffic(range(25, 70), 0.2, 9)
+    quiet, busy = (
+        frame(spark, traffic(range(25), rate, hits) + recent, "hourly_views")
+        for rate, hits in [(0.02, 1), (0.9, 999)]
+    )
+    for model in (forecast_project_hits, predict_page_return):
+        one, other = (fmean(row[-1] for row in rows_of(model(rows))) for rows in (quiet, busy))
+        assert one != pytest.approx(other, rel=0.001)
+
+
 def test_sizes_of_held_out_rows_beat_the_geometric_mean(spark, data_dir):
     records = read_table(spark, data_dir, "page_views")
     usable = [row for row in rows_of(records) if None not in row[:3] and row[2] > 0]
@@ -166,6 +189,23 @@ def test_topics_recover_subjects_that_the_model_was_never_told(spark):
     assert sum(max(hits.values()) for hits in subjects.values()) >= 0.9 * len(pages)
 
 
+def test_every_term_of_a_large_vocabulary_takes_part_in_topics(spark):
+    chance = random.Random(0)
+    pages = [
+        (subject, "_".join(quote(f"{subject}{n}") for n in chance.sample(range(2200), 4)), 1, 1)
+        for subject in ("tree", "ship", "τραγούδι")
+        for _ in range(5000)
+    ]
+    pages += [("tree", f"tree{n}_once{n}", 1, 1) for n in range(1000)]
+    pages += [("tree", "Alone", 1000, 1), ("tree", "__", 3, 1), ("ship", "The", 4, 1)]
+    subjects = defaultdict(Counter)
+    for subject, topic, label, hits, _ in rows_of(title_topics(frame(spark, pages, "page_views"))):
+        subjects[topic][subject] += hits
+        assert all(term.startswith(("tree", "ship", "τραγούδι")) for term in (label or "").split())
+    assert subjects.pop(None) == {"tree": 3, "ship": 4}
+    assert sum(max(hits.values()) for hits in subjects.values()) >= 0.95 * 17_000
+
+
 def test_topics_divide_all_of_a_projects_traffic(spark, awkward_dir):
     records = read_table(spark, awkward_dir, "page_views")
     counted = records.dropna(subset=["project_code", "page_title"]).where("page_hits > 0")
