@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -28,7 +29,26 @@ class Folder:
         file_system, path = self._hadoop()
         if not file_system.exists(path):
             return set()
-        return {status.getPath().getName() for status in file_system.listStatus(path)}
+        # Joined in the JVM, the listing takes one call and not two for each entry.
+        paths = self._java("fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        listing = self.spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+        return {entry.rpartition("/")[2] for entry in listing.mkString("\0").split("\0") if entry}
+
+    def size(self) -> int:
+        """The bytes in all files at any depth."""
+        file_system, path = self._hadoop()
+        return file_system.getContentSummary(path).getLength()
+
+    def read_text(self) -> str:
+        """The content of a small file at this path."""
+        file_system, path = self._hadoop()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        file_system, path = self._hadoop()
+        with closing(file_system.create(path)) as stream:
+            stream.write(text.encode())
 
     def files(self) -> list[tuple[str, int]]:
         """The URI of every file at any depth, with the epoch millisecond of its last change.
@@ -52,17 +72,30 @@ class Folder:
         """Whether `other` is this folder or lies anywhere inside it."""
         return other._qualified().startswith(self._qualified())
 
+    def may_match(self, other: Folder) -> bool:
+        """Whether this path, read as a glob, can name `other` or anything above or inside it."""
+        names = other._qualified().split("/")[:-1]
+        return any(
+            all(
+                self._java("fs.GlobPattern")(level).matches(name)
+                for level, name in zip(pattern.split("/")[:-1], names)
+            )
+            for pattern in self._java("fs.GlobExpander").expand(self._qualified())
+        )
+
     def mark(self, name: str) -> None:
         """Create an empty file in the folder, whose presence records that something is done."""
-        file_system, path = (self / name)._hadoop()
-        file_system.create(path).close()
+        (self / name).write_text("")
 
     def _qualified(self) -> str:
         file_system, path = self._hadoop()
         return file_system.makeQualified(path).toString().rstrip("/") + "/"
 
+    def _java(self, name: str) -> Any:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
+
     def _hadoop(self) -> tuple[Any, Any]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
@@ -70,13 +103,15 @@ class WorkFolder:
     """A folder with a fresh name inside `parent`. It is the only kind that can be removed."""
 
     def __init__(self, parent: Folder, label: str):
-        self.folder = parent / f"{label}.{uuid4().hex}"
+        self.name = f"{label}.{uuid4().hex}"
+        self.folder = parent / self.name
 
     @staticmethod
     def label_of(name: str) -> str:
         """The label that a work folder of this name was made with."""
         return name.rpartition(".")[0]
 
-    def remove(self) -> None:
-        file_system, path = self.folder._hadoop()
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or only the `part` of it that has this name."""
+        file_system, path = (self.folder / part)._hadoop()
         file_system.delete(path, True)

@@ -53,7 +53,10 @@ def replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> Da
 
 
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Refuse an output that would replace the job's input, or become part of it."""
+    """Refuse an output that would replace the job's input, or become part of it.
+
+    The input may be a glob.
+    """
     source, target = Folder(spark, input_path), Folder(spark, output_path)
-    if target.holds(source) or source.holds(target):
+    if target.holds(source) or source.holds(target) or source.may_match(target):
         raise ValueError(f"The output {output_path} overlaps the input {input_path}")

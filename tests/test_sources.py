@@ -132,6 +132,13 @@ def test_an_output_may_not_overlap_the_input(spark):
             require_apart(spark, "/data/logs", output)
 
 
+def test_an_output_may_not_be_matched_by_an_input_glob(spark):
+    require_apart(spark, "/data/logs/*.out", "/data/logs/report")
+    for glob in ("/data/logs/*", "/data/*/a/part-*", "/data/{logs/a,old}", "/data/log[a-z]"):
+        with pytest.raises(ValueError, match="overlaps"):
+            require_apart(spark, glob, "/data/logs/a")
+
+
 def test_arrival_batches_hold_every_row_once_and_in_order(spark):
     arrivals = [hour(n / 7) for n in range(100)]
     batches = arrival_batches(frame(spark, [(at,) for at in arrivals], "at timestamp"), "at", 4)
