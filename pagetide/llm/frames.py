@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pagetide.operators.joins import Lookup, join_on
@@ -59,6 +59,13 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return join_on(keyed, keys, DOCUMENT_KEY, "left_anti").select("document.*")
 
 
+def lowest_hashes(rows: DataFrame, hashed: Column, limit: int) -> list[Row]:
+    """A sample of at most `limit` rows. About twice as many leave the executors, of any number."""
+    share = min(2 * (limit + 50) / max(rows.count(), 1), 1)
+    likely = rows.where(hashed <= (2 * share - 1) * 2.0**63)
+    return likely.orderBy(hashed).limit(limit).collect()
+
+
 def running_total(rows: DataFrame, order: Sequence[str], weight: str | None = None) -> DataFrame:
     """Add `before`, the summed `weight` (or number) of all earlier rows, and the grand `total`.
 

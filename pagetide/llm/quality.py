@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from pagetide.llm.arrays import chain_hash, sums
 from pagetide.llm.batches import Columns, annotate, map_batches
-from pagetide.llm.frames import save, text_hash, text_of, without
+from pagetide.llm.frames import lowest_hashes, save, text_hash, text_of, without
 from pagetide.llm.isolation_forest import IsolationForest
 from pagetide.llm.words import NOT_SPACE, OPENS_CHARACTER, Words, byte_class
 
@@ -75,7 +75,7 @@ def judge_quality(
     known = labels.select("doc_id", (F.col("quality").cast("int") == 1).alias("good")).dropna()
     labelled = statistics.where(~F.col("base_failed")).join(known.distinct(), "doc_id")
     labelled = save(labelled.select("text_hash", "good", "ratios").distinct())
-    examples = labelled.where("good").orderBy("text_hash").limit(max_fit_rows).collect()
+    examples = lowest_hashes(labelled.where("good"), F.col("text_hash"), max_fit_rows)
 
     if len(examples) < 2:
         scored, threshold = statistics.withColumn("anomaly_score", F.lit(None).cast("double")), 1.0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pagetide.llm.batches import Columns, annotate, chunks, map_batches
 from pagetide.llm.crf import BEGIN, INSIDE, OUTSIDE, Tagger
-from pagetide.llm.frames import save, text_of
+from pagetide.llm.frames import lowest_hashes, save, text_of
 from pagetide.llm.secret_examples import Example, planted_examples
 from pagetide.llm.secret_features import N_FEATURES, token_features, tokens_of
 from pagetide.llm.spans import SPANS, Detector, Span, by_start, detect, rewrite
@@ -94,10 +94,10 @@ def training_examples(
     excerpts = save(map_batches(texts, work, "kind string, text string").distinct())
     share = max_excerpts // len(_EXCERPT_KINDS)
     drawn = (
-        excerpts.where(F.col("kind") == kind).orderBy(F.xxhash64("text"), "text").limit(share)
+        lowest_hashes(excerpts.where(F.col("kind") == kind), F.xxhash64("text"), share)
         for kind in _EXCERPT_KINDS
     )
-    sample = [row["text"] for rows in drawn for row in rows.collect()]
+    sample = [row["text"] for rows in drawn for row in rows]
     labelled = [
         Example(text, [_value(text, span) for span in spans])
         for text, spans in zip(sample, detect(pa.array(sample, pa.string()), PATTERNS))
