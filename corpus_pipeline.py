@@ -39,7 +39,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     given = F.col("given")
     changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.size("spans") > 0, F.length("text")).otherwise(given["n_chars"])
+        new_length = F.when(F.size("spans") > 0, F.length("text"))
+        changed["n_chars"] = new_length.otherwise(given["n_chars"])
     columns = (changed.get(name, given[name]).alias(name) for name in docs.columns)
     return sanitise(rows, keep=["given"]).select(*columns)
 

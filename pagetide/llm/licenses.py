@@ -28,7 +28,8 @@ _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _SUPPORTING_WORDS = 4
 _OUTPUTS = (
     "n_words bigint, "
-    "matches array<struct<start: bigint, end: bigint, label: string, score: double, marker: boolean>>"
+    "matches array<struct<"
+    "start: bigint, end: bigint, label: string, score: double, marker: boolean>>"
 )
 
 

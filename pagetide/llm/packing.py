@@ -104,7 +104,8 @@ def pack_mixture(
     queued = save(_in_buckets(_tokenized(documents, definition, separator_id, stored_type)))
     totals = save(queued.groupBy("bucket", "source").agg(F.sum("doc_tokens").alias("tokens")))
     schedule, queue = _plan(totals, weights, window * windows_per_cycle)
-    starts = running_total(totals.withColumn("queue", queue), ["queue", "source", "bucket"], "tokens")
+    order = ["queue", "source", "bucket"]
+    starts = running_total(totals.withColumn("queue", queue), order, "tokens")
     starts = Lookup.of(starts.select("bucket", "source", "queue", "before"), ["bucket", "source"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

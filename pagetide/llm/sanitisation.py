@@ -2,7 +2,7 @@
 
 Patterns find the protected entities: addresses, card and telephone numbers, and any phrases that
 the caller names. Masking them is not enough if a name next to one gives it away. Following Sanchez
-and Batet (2016), an entity carries `log(N / documents with it)` of information, and a term discloses
+and Batet (2016), an entity carries `log(N / documents with it)` of information. A term discloses
 as much of that as their pointwise mutual information in the corpus.
 """
 
@@ -102,7 +102,7 @@ def sanitise(
     """Per row: the columns in `keep`, the `spans` of personal data and the `text` without it.
 
     An entity becomes its kind in brackets. A term that gives away an entity near it is generalised
-    or removed throughout that text, as a span of kind `term`. Texts without an entity are unchanged.
+    or removed throughout that text, as a span of kind `term`. Texts with no entity are unchanged.
 
     A null text has no spans and stays null. Null ids and repeated rows are treated like any other,
     the two outputs replace kept columns of their names, and an empty table gives no rows.

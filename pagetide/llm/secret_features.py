@@ -19,7 +19,8 @@ _CUES = (
     r"^(none|null|true|false|string|self|os|env|config|request|required|get_.*|your.*)$",
     r"^-----",
     r"^//",
-    r"^(akia|asia|gh[pousr]_|github_pat_|glpat-|[sr]k_(live|test)_|sk-|xox[abp]-|aiza|eyj|hf_).{12}",
+    r"^(akia|asia|gh[pousr]_|github_pat_|glpat-|[sr]k_(live|test)_|sk-|xox[abp]-|aiza|eyj|hf_)"
+    r".{12}",
 )
 _LENGTH_STEPS = np.array([3, 6, 8, 12, 16, 20, 24, 32, 48])
 _WORD_BUCKETS = 1 << 15

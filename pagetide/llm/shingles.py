@@ -1,7 +1,7 @@
 """Each document's word shingles, rarest first by their exact frequency in the corpus.
 
 Shingles travel in packed messages rather than as rows. A chunk of documents sends each counting
-task the distinct shingles in its range of hashes, and gets back those that other documents hold too.
+task the distinct shingles in its range of hashes, and gets back those that others hold as well.
 However common a shingle is, its counter hears of it once per chunk.
 """
 

@@ -41,7 +41,7 @@ class BatchTokenizer:
         )
 
     def encode(self, texts: pa.Array) -> Ids:
-        """The ids of all `texts` end to end, without added special tokens, and how many each has."""
+        """The ids of all `texts` end to end, with no special tokens added, and their counts."""
         return self._by_words(texts) if self._word_by_word else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> Ids:

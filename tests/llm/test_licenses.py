@@ -27,7 +27,9 @@ NOTICES = {
 
 def test_notices_are_found_if_their_key_phrases_are_whole(spark):
     notices = NOTICES | {re.sub(r"[\[\]]", "", wording): [label] for label, wording in TEMPLATES}
-    texts = [f"{text(n, n % 3 * 20)} {notice} {text(-n, n % 2 * 20)}" for n, notice in enumerate(notices)]
+    texts = [
+        f"{text(n, n % 3 * 20)} {notice} {text(-n, n % 2 * 20)}" for n, notice in enumerate(notices)
+    ]
     found = sorted(scan_licenses(documents(spark, texts)).collect())
     labels = [[match.label for match in row.matches if not match.marker] for row in found]
     assert dict(zip(notices, labels)) == notices
@@ -52,7 +54,8 @@ def test_marker_phrases_are_found_at_every_place_but_not_across_texts(spark, tmp
         }
         ends = min(places, default=None), max(places, default=None)
         labels = ",".join(sorted(set(places.values())))
-        expected.append((number, len(words), len(places), *ends, labels, labels, float(bool(places))))
+        score = float(bool(places))
+        expected.append((number, len(words), len(places), *ends, labels, labels, score))
     assert_same_rows(queries.license_labels(spark, str(tmp_path)), expected)
 
 

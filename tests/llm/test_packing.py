@@ -14,7 +14,7 @@ from pagetide.llm.packing import TOKEN, Schedule, assemble_sequences, pack_mixtu
 from pagetide.llm.queries import TOKENIZER_FILE, tokenizer_path
 from pagetide.llm.tokenizing import BatchTokenizer
 from pagetide.session import temporary_settings
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_IDS, ODD_TEXTS, documents, odd_documents, text
 from tests.samples import frame
 
@@ -90,7 +90,8 @@ def test_pieces_give_back_every_document_and_every_window_has_the_mixture(spark,
 def test_weights_shift_the_mixture_and_tiny_sources_are_packed_too(spark):
     rows = [(n, "a " * 99, "ab"[n % 2]) for n in range(40)] + [(n, "", f"t{n}") for n in (50, 51)]
     table = frame(spark, rows, "doc_id bigint, text string, source string")
-    windows = windows_of(pack_mixture(table, tokenizer_path(), 100, weights={"a": 3}).collect(), 100)
+    pieces = pack_mixture(table, tokenizer_path(), 100, weights={"a": 3}).collect()
+    windows = windows_of(pieces, 100)
     assert sum(windows, Counter()) == {"a": 2000, "b": 2000, "t50": 1, "t51": 1}
     assert all(abs(window["a"] - 75) <= 2 for window in windows[:26])
     assert not any(window["a"] for window in windows[28:])

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pagetide.llm import queries
 from pagetide.llm.sanitisation import IDENTIFIERS, Policy, sanitise
 from pagetide.llm.spans import detect
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_IDS, ODD_TEXTS, documents, odd_documents, text
 
 
@@ -58,6 +58,7 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, reques
         request.getfixturevalue("nothing_fits_a_broadcast")
     about = "the é {} of {} {} is an {}: {}"
     telling = about.format("Quillfeather", "Zembla", "94117", "oboist", "q@example.org")
+    safe = about.format("[removed]", "[country]", "[94...]", "[removed]", "[email]")
     texts = [f"{text(n, 9)} {telling}" for n in range(3)]
     texts += [f"the é of Ruritania 94{n:03} is an {text(n, 9)}" for n in range(10, 200)]
     texts += ["Quillfeather alone", *["Marzipan writes from m@example.org"] * 5]
@@ -66,7 +67,7 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, reques
     policy = Policy(protected=["glimmer pox"], broader=broader)
 
     expected = [
-        body.replace(telling, about.format("[removed]", "[country]", "[94...]", "[removed]", "[email]"))
+        body.replace(telling, safe)
         .replace("m@example.org", "[email]")
         .replace("takes zorbitol for Glimmer Pox", "[removed] [removed] [removed] [protected]")
         for body in texts

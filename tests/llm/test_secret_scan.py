@@ -72,10 +72,11 @@ def test_held_out_secrets_are_tagged_exactly(tagger):
 
 
 def test_the_tagger_adds_secrets_that_no_pattern_has_and_spares_other_text(spark, tagger):
+    issued = "ghp_Zq81LmN0pR7sT3uV5wX9yA2bC4dE6fGhIjKl"
     cases = {
         "é curl -H 'Authorization: Bearer q7Rt2LmZ9xKp4VbN8s' now": "q7Rt2LmZ9xKp4VbN8s",
         "export MAIL_PASS=Winter2031\nexport PORT=8080": "Winter2031",
-        "use ghp_Zq81LmN0pR7sT3uV5wX9yA2bC4dE6fGhIjKl here": "ghp_Zq81LmN0pR7sT3uV5wX9yA2bC4dE6fGhIjKl",
+        f"use {issued} here": issued,
         'token = "abcdefgh" in the file': "abcdefgh",
         "Choose a password that is long, call +1 (202) 555-0100 or write to a1@example.org": None,
     }

@@ -19,7 +19,8 @@ PAGES = "page_id bigint, url string, html string"
 SINGLE_PAGES = {
     "<title>T</title><p>a  &amp;\n<b>b</b>c<br>d<P title='>'>1 < 2 &#233;": "a & bc d\n\n1 < 2 é",
     '<script>"</p><p>x"</script><!-- <p>y --><style>p{}</style>z<!-- open': "z",
-    "<header>Site</header><nav>Menu</nav><article><header><h1>Title</h1></header><ul><li>a<li>b</ul>"
+    "<header>Site</header><nav>Menu</nav>"
+    "<article><header><h1>Title</h1></header><ul><li>a<li>b</ul>"
     '<div class="ad-box">Buy</div><p>c<button>Like</button></p><footer>Tags</footer></article>'
     "<section id=comments><article>A long comment by some reader</article></section>Loose": (
         "Title\n\na\n\nb\n\nc"
@@ -47,13 +48,15 @@ def test_only_recurrence_reveals_a_template_without_telling_markup(spark):
         seed = max(number, 9)
         blocks = [text(seed, 40), text(seed + 100, 40), *[quote] * (seed % 3 == 1)]
         article = "".join(f"<p>{block}</p>" for block in [*blocks, plea])
-        page = f"<div><p>{slogan}</p></div><div>{article}</div><div>{text(-9 - number % 4, 8)}</div>"
+        banner = text(-9 - number % 4, 8)
+        page = f"<div><p>{slogan}</p></div><div>{article}</div><div>{banner}</div>"
         rows.append((number, f"http://Big.example/{number}", page))
         expected.append((number, "\n\n".join(blocks)))
     # On another host the same words are no template, however often that one page was fetched.
     rows += [(40 + n, "http://small.example/", f"<div><p>{slogan}</p></div>") for n in range(6)]
     expected += [(40 + n, slogan) for n in range(6)]
-    assert_same_rows(extract_main_text(frame(spark, rows, PAGES)).select("page_id", "text"), expected)
+    found = extract_main_text(frame(spark, rows, PAGES))
+    assert_same_rows(found.select("page_id", "text"), expected)
 
 
 def test_pages_without_a_host_and_odd_rows_are_judged_by_their_markup(spark):

@@ -14,7 +14,7 @@ PAGES, RULES = "page_id bigint, url string", "host string, path string, verdict
 
 # Made-up URLs with their host, path, rule and verdict under the crawl policy.
 CASES = [
-    ("https://WWW.Example.com/en/1?a=/b", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
+    ("ftp://WWW.Example.com/en/1?a=/b", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
     ("http://a.b.example.com/en/#x", "a.b.example.com", "/en/", "example.com/en/", "block"),
     ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
@@ -34,7 +34,8 @@ def test_hand_derived_verdicts_with_null_and_repeated_ids(spark):
     cases = [*CASES, *CASES, (f"http://{host}{path}", host, path, "net/es/", "block")]
     pages = with_clashes(frame(spark, [(n % 2 or None, c[0]) for n, c in enumerate(cases)], PAGES))
     rules = frame(spark, [*queries.URL_RULES * 2, (None, "/", "block"), ("com", "", None)], RULES)
-    assert_same_rows(judge_urls(pages, rules).select("url", "host", "path", "rule", "verdict"), cases)
+    judged = judge_urls(pages, rules)
+    assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), cases)
 
 
 @pytest.mark.parametrize("lists", ["small", "too large to broadcast"])
@@ -55,13 +56,14 @@ def test_colliding_hash_prefixes_change_no_verdict(spark, request, lists):
         best = max(fits, key=lambda r: (len(r[0] + r[1]), len(r[0]), r[2]), default=None)
         expected.append((number, best and best[0] + best[1], best[2] if best else "unlisted"))
 
-    pages = frame(spark, [(n, f"http://{host}{path}") for n, (host, path) in enumerate(urls)], PAGES)
+    pages = frame(spark, [(n, "http://" + "".join(url)) for n, url in enumerate(urls)], PAGES)
     judged = judge_urls(pages, frame(spark, rules, RULES), "unlisted", prefix_bytes=1)
     assert_same_rows(judged.select("page_id", "rule", "verdict"), expected)
 
 
 def test_empty_tables(spark):
-    assert rows_of(judge_urls(frame(spark, [], PAGES), frame(spark, queries.URL_RULES, RULES))) == []
+    rules = frame(spark, queries.URL_RULES, RULES)
+    assert rows_of(judge_urls(frame(spark, [], PAGES), rules)) == []
     judged = judge_urls(frame(spark, [(1, "a://b/c")], PAGES), frame(spark, [], RULES))
     assert rows_of(judged) == [(1, "a://b/c", "b", "/c", None, "allow")]
 
