@@ -24,6 +24,10 @@ from pagetide.session import shuffle_partitions
 _TEXT_BYTES_PER_COUNTER = 32 * 1024 * 1024
 # Verifying a candidate costs about as much as one posting, and another for this many shingles.
 _SHINGLES_PER_POSTING = 32
+# With more matching postings in bundles than this per document, hubs are joined first.
+_CROWDED = 64
+_SIGNATURE_WORDS = 8
+_BUNDLE = ("shingle", "other_hub", "other_size")
 
 
 @dataclass(frozen=True)
@@ -54,16 +58,24 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     ignored, and an empty table gives no rows.
     """
     sets = _ordered_sets(documents, similarity)
-    spokes = save(_verified(_hub_candidates(sets, similarity), sets, similarity).distinct())
-    hubs = spokes.groupBy("doc_id").agg(F.min("other_id").alias("hub"))
-    prefixes = _prefixes(sets).join(hubs, "doc_id", "left")
-    prefixes = save(prefixes.withColumn("hub", F.coalesce("hub", "doc_id")))
-    links = spokes.unionByName(_verified(_candidates(prefixes, similarity), sets, similarity))
-
-    graph = save(links.select(F.col("doc_id").alias("node"), F.col("other_id").alias("neighbour")))
-    components = Lookup.of(connected_components(graph).select("node", "component"), ["node"])
+    links = save(_verified(_hub_candidates(sets, similarity), sets, similarity))
+    prefixes = _under_hubs(sets, links.groupBy("doc_id").agg(F.min("other_id")))
+    meetings = _meetings(prefixes, similarity)
+    while _is_crowded(meetings, prefixes):
+        # A group has several hubs. Each document tries its largest bundle, to join them cheaply.
+        delegate = F.max_by("delegate", F.struct("members", "delegate")).alias("other_id")
+        found = save(_verified(meetings.groupBy("doc_id").agg(delegate), sets, similarity))
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        prefixes = _under_hubs(sets, _components(links))
+        meetings = _meetings(prefixes, similarity)
+
+    remaining = _verified(_candidates(meetings, prefixes, similarity), sets, similarity)
+    components = Lookup.of(_components(links.unionByName(save(remaining))), ["node"])
     node = F.when(F.col("n_shingles") > 0, F.col("original")).otherwise(F.col("doc_id"))
-    return components.attach(sets.select("doc_id", "n_shingles", node.alias("node")), "left").select(
+    members = sets.select("doc_id", "n_shingles", node.alias("node"))
+    return components.attach(members, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")
     )
 
@@ -75,7 +87,8 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     other pairs. Odd rows are treated as in `near_duplicate_groups`.
     """
     sets = _ordered_sets(documents, similarity)
-    candidates = _candidates(_prefixes(sets).withColumn("hub", F.col("doc_id")), similarity)
+    prefixes = _prefixes(sets).withColumn("hub", F.col("doc_id"))
+    candidates = _candidates(_meetings(prefixes, similarity), prefixes, similarity)
     copies = sets.where((F.col("doc_id") != F.col("original")) & (F.col("n_shingles") > 0))
     copies = copies.select("doc_id", F.col("original").alias("other_id"), F.lit(1.0))
     return _verified(candidates, sets, similarity).union(copies).distinct()
@@ -109,7 +122,8 @@ def choose_matches(
     come from one passage and name the same documents, so each power of two adds candidates once.
     Asking for `n` matches is expected to leave one in `n` of them.
     """
-    bands = owners(bounds_of(base)) << 6 | np.log2(frequencies[ranges(bounds[:-1], base)]).astype(int)
+    powers = np.log2(frequencies[ranges(bounds[:-1], base)]).astype(int)
+    bands = owners(bounds_of(base)) << 6 | powers
     bands = bands[run_bounds(bands)[:-1]]
     candidates = np.bincount(bands >> 6, 2.0 ** (bands & 63), len(base))
     verifying = candidates * (1 + sizes / _SHINGLES_PER_POSTING)
@@ -126,8 +140,8 @@ def _ordered_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: the `original` among its copies, `n_shingles`, and what the join needs to know.
 
     That is the `shared` shingles, the longest `prefix` that may be asked for, the `unshared`
-    shingles ahead of it, the `matches` required and how `typical` the text is. The arrays are
-    empty for the many documents with too few shared shingles to link to anything.
+    shingles ahead of it, the `matches` required, a `signature` and how `typical` the text is. The
+    arrays are empty for the many documents with too few shared shingles to link to anything.
     """
     digest = F.unhex(F.md5(text_of())).alias("digest")
     texts = documents.select(F.col("doc_id").cast("bigint"), digest, text_of().alias("text"))
@@ -153,6 +167,7 @@ def _ordered_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
                 zip(roster.column_names, roster.columns),
                 shared=leading(n_shared),
                 prefix=leading(base + similarity.max_matches - 1),
+                signature=_signatures(bounds, keys, base > 0),
                 unshared=sizes - n_shared,
                 matches=choose_matches(bounds, frequencies, base, sizes, similarity.max_matches),
                 typical=commonness / np.maximum(sizes, 1),
@@ -163,16 +178,36 @@ def _ordered_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
     counters = max(shuffle_partitions(texts.sparkSession), total_bytes // _TEXT_BYTES_PER_COUNTER)
     schema = (
         "doc_id bigint, original bigint, n_shingles bigint, shared array<bigint>, "
-        "prefix array<bigint>, unshared bigint, matches bigint, typical double"
+        "prefix array<bigint>, signature array<bigint>, unshared bigint, matches bigint, "
+        "typical double"
     )
     messages = counted_chunks(texts, similarity.words, counters)
     return save(messages.groupBy("chunk").applyInArrow(arrange, schema))
 
 
+def _signatures(bounds: np.ndarray, keys: np.ndarray, wanted: np.ndarray) -> pa.Array:
+    """Each shingle flips one bit, so two signatures differ in no more bits than their sets do."""
+    bits = np.zeros((len(wanted), _SIGNATURE_WORDS), np.int64)
+    word, bit = (keys >> 38) % _SIGNATURE_WORDS, keys >> 32 & 63
+    np.bitwise_xor.at(bits, (owners(bounds), word), 1 << bit)
+    return pa.ListArray.from_arrays(bounds_of(wanted * _SIGNATURE_WORDS), bits[wanted].ravel())
+
+
 def _prefixes(sets: DataFrame) -> DataFrame:
     return sets.where(F.size("prefix") > 0).drop("shared", "original")
 
 
+def _under_hubs(sets: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The prefixes, each with a `hub` to which its document is known to be connected."""
+    prefixes = _prefixes(sets).join(hubs.toDF("doc_id", "hub"), "doc_id", "left")
+    return save(prefixes.withColumn("hub", F.coalesce("hub", "doc_id")))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    graph = links.select("doc_id", "other_id").toDF("node", "neighbour")
+    return connected_components(graph).select("node", "component")
+
+
 def _within_prefix(position: str, size: str, overlap: Column, matches: Column | int) -> Column:
     """Whether `position` may hold one of the first `matches` of `overlap` common shingles."""
     return F.col(position) < F.col(size) - overlap + matches
@@ -200,7 +235,8 @@ def _hub_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """One candidate per document: the one that heads the most of its posting lists, by length."""
     probes = _probes(_prefixes(sets), similarity)
     lists = probes.groupBy("shingle").agg(
-        F.max_by("doc_id", "typical").alias("other_id"), F.count("*").alias("length")
+        F.max_by("doc_id", F.struct("typical", "doc_id")).alias("other_id"),
+        F.count("*").alias("length"),
     )
     return (
         probes.join(save(lists.where(F.col("length") > 1)), "shingle")
@@ -208,29 +244,38 @@ def _hub_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.sum("length").alias("weight"), F.count("*").alias("found"))
         .where(F.col("found") >= F.col("matches"))
         .groupBy("doc_id")
-        .agg(F.max_by("other_id", "weight").alias("other_id"))
+        .agg(F.max_by("other_id", F.struct("weight", "other_id")).alias("other_id"))
         .where(F.col("doc_id") != F.col("other_id"))
     )
 
 
-def _candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs with different `hub`s whose prefixes match as often as the larger set asks.
-
-    The postings of one hub's documents of one size are first probed as a single bundle, so a
-    document that cannot link to any of them never meets them one by one.
-    """
-    indexed = _within_prefix(
-        "position", "n_shingles", _overlap("2 * n_shingles", similarity), similarity.max_matches
-    )
-    index = (
+def _index(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings by which a document is found as the smaller of a pair."""
+    overlap = _overlap("2 * n_shingles", similarity)
+    indexed = _within_prefix("position", "n_shingles", overlap, similarity.max_matches)
+    return (
         _postings(prefixes)
         .where(indexed)
-        .select("shingle", "hub", "n_shingles", "doc_id", "position")
-        .toDF("shingle", "other_hub", "other_size", "other_id", "other_position")
+        .select("shingle", "hub", "n_shingles", "doc_id", "position", "signature", "unshared")
+        .toDF(*_BUNDLE, "other_id", "other_position", "other_signature", "other_unshared")
     )
-    bundle = ["shingle", "other_hub", "other_size"]
-    bundles = save(index.groupBy(*bundle).agg(F.min("other_position").alias("other_position")))
 
+
+def _meetings(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The matches of each probe with the bundles of other hubs, where there are enough of them.
+
+    A bundle is the postings of one shingle in one hub's documents of one size. A document that
+    cannot link to any of its `members` thus never meets them one by one.
+    """
+    bundles = save(
+        _index(prefixes, similarity)
+        .groupBy(*_BUNDLE)
+        .agg(
+            F.min("other_position").alias("other_position"),
+            F.min("other_id").alias("delegate"),
+            F.count("*").alias("members"),
+        )
+    )
     size, other_size, matches = F.col("n_shingles"), F.col("other_size"), F.col("matches")
     overlap = _overlap("n_shingles + other_size", similarity)
     in_own_prefix = _within_prefix("position", "n_shingles", overlap, matches)
@@ -238,16 +283,38 @@ def _candidates(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     is_smaller = (other_size < size) | (other_size == size) & (F.col("other_hub") < F.col("hub"))
     large_enough = 100 * other_size >= similarity.percent * size
     found = F.count("*").over(Window.partitionBy("doc_id", "other_hub", "other_size"))
-    return (
+    return save(
         _probes(prefixes, similarity)
         .join(bundles, "shingle")
+        .where(F.col("other_hub") != F.col("hub"))
         .where(is_smaller & large_enough & in_own_prefix & in_other_prefix)
-        .select(*bundle, "doc_id", "n_shingles", "matches", found.alias("found"))
+        .withColumn("found", found)
         .where(F.col("found") >= matches)
-        .join(index, bundle)
-        .where(in_other_prefix)
+        .select("doc_id", *_BUNDLE, "delegate", "members")
+    )
+
+
+def _is_crowded(meetings: DataFrame, prefixes: DataFrame) -> bool:
+    in_bundles = meetings.agg(F.sum(F.col("members") - 1)).first()[0] or 0
+    return in_bundles > _CROWDED * prefixes.count()
+
+
+def _candidates(meetings: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose prefixes match as often as the larger set asks, if their signatures allow."""
+    overlap = _overlap("n_shingles + other_size", similarity)
+    flipped = (
+        F.bit_count(F.col("signature")[word].bitwiseXOR(F.col("other_signature")[word]))
+        for word in range(_SIGNATURE_WORDS)
+    )
+    differing = sum(flipped, F.col("unshared") + F.col("other_unshared"))
+    met = meetings.select("other_hub", "other_size").toDF("hub", "n_shingles").distinct()
+    return (
+        meetings.join(prefixes, "doc_id")
+        .join(_index(prefixes.join(measured(met), met.columns), similarity), list(_BUNDLE))
+        .where(_within_prefix("other_position", "other_size", overlap, F.col("matches")))
+        .where(differing <= F.col("n_shingles") + F.col("other_size") - 2 * overlap)
         .groupBy("doc_id", "other_id")
-        .agg((F.count("*") >= F.min(matches)).alias("enough"))
+        .agg((F.count("*") >= F.min("matches")).alias("enough"))
         .where("enough")
         .drop("enough")
     )
