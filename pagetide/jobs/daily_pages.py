@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pagetide.plans.estimates import daily_page_sketches, weekly_page_estimates
 from pagetide.plans.trends import dated
 from pagetide.schema import PAGE
+from pagetide.sources.deltas import DeltaTable
 from pagetide.sources.partitioned import PartitionedTable
 
 _TOTALS_SCHEMA = (
@@ -16,10 +17,10 @@ _SKETCH_SCHEMA = "project_code string, log_day date, sketch binary"
 
 
 class DailyPagesTable:
-    """Each page's rows, hits and size per day, partitioned by day."""
+    """Each page's rows, hits and size per day, stored by day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, _TOTALS_SCHEMA)
+        self.table = DeltaTable(spark, path, _TOTALS_SCHEMA, _add_totals)
 
     def add(self, feed: DataFrame, batch: str) -> None:
         """Fold a batch of the feed into the days it touches, once per `batch` name."""
@@ -30,10 +31,10 @@ class DailyPagesTable:
             F.col("page_hits").alias("total_hits"),
             F.col("page_size").alias("total_size"),
         )
-        self._table.merge(additions, _add_totals, batch)
+        self.table.add(additions, batch)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
 
 class DailySketchTable:
@@ -51,9 +52,9 @@ class DailySketchTable:
         return weekly_page_estimates(self._table.read())
 
 
-def _add_totals(stored: DataFrame, additions: DataFrame) -> DataFrame:
+def _add_totals(rows: DataFrame) -> DataFrame:
     totals = [F.sum(name).alias(name) for name in ("row_count", "total_hits", "total_size")]
-    return stored.unionByName(additions).groupBy("log_day", *PAGE).agg(*totals)
+    return rows.groupBy("log_day", *PAGE).agg(*totals)
 
 
 def _unite_sketches(stored: DataFrame, additions: DataFrame) -> DataFrame:

@@ -3,40 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetide.plans.corrections import CORRECTION_SCHEMA, apply_corrections, page_hour_totals
+from pagetide.plans.corrections import CORRECTION_SCHEMA
 from pagetide.plans.trends import dated
 from pagetide.schema import PAGE_HOUR
-from pagetide.sources.partitioned import PartitionedTable
+from pagetide.sources.deltas import DeltaTable
 
 
 class HourlyTotalsTable:
-    """One row per page and hour, partitioned by day.
+    """One row per page and hour, stored by day.
 
     A corrected row remembers its correction, and a withdrawn one stays behind as a marker, so
-    that an older correction applied later can neither overwrite nor revive it.
+    that neither an older correction nor a late row can overwrite or revive it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path, f"{CORRECTION_SCHEMA}, log_day date")
+        self.table = DeltaTable(spark, path, f"{CORRECTION_SCHEMA}, log_day date", _in_force)
 
-    def store(self, feed: DataFrame) -> None:
-        """Store the totals of `feed`, replacing the days it covers along with their corrections."""
+    def store(self, feed: DataFrame, batch: str, replace_days: bool = False) -> None:
+        """Add a delivery of the feed to the totals, once per `batch` name.
+
+        With `replace_days`, it takes the place of the days that it covers and their corrections.
+        """
         uncorrected = {
             "correction_id": F.lit(None).cast("bigint"),
             "issued_at": F.lit(None).cast("timestamp"),
             "withdrawn": F.lit(False),
         }
-        self._table.replace(dated(page_hour_totals(feed)).withColumns(uncorrected))
+        self.table.add(dated(feed).withColumns(uncorrected), batch, replace_days)
 
     def correct(self, corrections: DataFrame) -> None:
         """Update, insert and withdraw rows. Order, copies and repeated runs make no difference."""
-        self._table.merge(dated(corrections), apply_corrections)
+        self.table.add(dated(corrections))
 
     def read(self) -> DataFrame:
         """The totals in force, each saying whether it was `corrected`."""
         corrected = F.col("correction_id").isNotNull()
         return (
-            self._table.read()
+            self.table.read()
             .where(~F.col("withdrawn"))
             .select(*PAGE_HOUR, "page_hits", "page_size", corrected.alias("corrected"))
         )
+
+
+def _in_force(rows: DataFrame) -> DataFrame:
+    """Per page and hour, the correction issued last, or else the sum of the feed's rows."""
+    correction = F.struct("issued_at", "correction_id", "withdrawn", "page_hits", "page_size")
+    latest = F.max(F.when(F.col("correction_id").isNotNull(), correction))
+    measures = (
+        F.when(latest.isNull(), F.sum(name)).otherwise(latest[name]).alias(name)
+        for name in ("page_hits", "page_size")
+    )
+    return rows.groupBy("log_day", *PAGE_HOUR).agg(
+        *measures,
+        latest["correction_id"].alias("correction_id"),
+        latest["issued_at"].alias("issued_at"),
+        F.coalesce(latest["withdrawn"], F.lit(False)).alias("withdrawn"),
+    )

@@ -1,6 +1,6 @@
 """Corrections: later restatements or withdrawals of a page's totals for an hour."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import sum_or_zero
@@ -32,20 +32,52 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
     return first_per_group(corrections, PAGE_HOUR, order)
 
 
-def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The deciding rows once `corrections` join those that were deciding so far."""
-    return deciding_corrections(stored.unionByName(corrections.select(*stored.columns)))
+def page_total_versions(feed: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Each page-hour's totals for every longest period in which they stood unchanged.
+
+    A period runs from `valid_from` up to but not including `valid_to`, which is null while it
+    lasts. Rows add up as they arrive until the first correction; from then on the latest decides.
+    """
+    measures = ("page_hits", "page_size")
+    correction = F.struct("correction_id", "withdrawn", *measures).alias("correction")
+    arrivals = feed.select(*PAGE_HOUR, F.col("arrived_at").alias("valid_from"), *measures)
+    issues = corrections.select(*PAGE_HOUR, F.col("issued_at").alias("valid_from"), correction)
+    instants = (
+        arrivals.unionByName(issues, allowMissingColumns=True)
+        .dropna(subset=["log_hour"])
+        .groupBy(*PAGE_HOUR, "valid_from")
+        .agg(
+            *(F.sum(name).alias(name) for name in measures), F.max("correction").alias("correction")
+        )
+    )
+
+    in_order = Window.partitionBy(*PAGE_HOUR).orderBy("valid_from")
+    deciding, state = F.col("deciding"), F.col("state")
+    summed = F.struct(*(F.sum(name).over(in_order).alias(name) for name in measures))
+    restated = F.struct(*(deciding[name].alias(name) for name in measures))
+    return (
+        instants.withColumn("deciding", F.last("correction", ignorenulls=True).over(in_order))
+        .withColumn(
+            "state", F.when(deciding.isNull(), summed).when(~deciding["withdrawn"], restated)
+        )
+        .withColumn("changed", ~state.eqNullSafe(F.lag(state).over(in_order)))
+        .where("changed")
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .where(state.isNotNull())
+        .select(*PAGE_HOUR, "valid_from", "valid_to", "state.*")
+    )
 
 
 def correction_impact(feed: DataFrame, corrections: DataFrame) -> DataFrame:
     """For each day and project with corrections, what those in force do to its figures.
 
     Counts the page-hours restated, inserted and withdrawn, and gives the net `hit_change`.
-    Unknown hits count as 0, and withdrawing a page-hour that has no rows does nothing.
+    Withdrawing a page-hour that has no rows does nothing. Those whose new hits are unknown play
+    no part in the change, and are counted in `unknown_hits_count`.
     """
     original = page_hour_totals(feed).select(*PAGE_HOUR, F.col("page_hits").alias("old_hits"))
     withdrawn, existed = F.col("withdrawn"), F.col("old_hits").isNotNull()
-    new_hits = sum_or_zero(F.when(~withdrawn, F.col("page_hits")))
+    change = F.when(withdrawn, 0).otherwise(F.col("page_hits")) - F.zeroifnull("old_hits")
     return (
         dated(deciding_corrections(corrections))
         .join(original, list(PAGE_HOUR), "left")
@@ -54,6 +86,7 @@ def correction_impact(feed: DataFrame, corrections: DataFrame) -> DataFrame:
             F.count_if(existed & ~withdrawn).alias("restated_count"),
             F.count_if(~existed & ~withdrawn).alias("inserted_count"),
             F.count_if(existed & withdrawn).alias("withdrawn_count"),
-            (new_hits - sum_or_zero("old_hits")).alias("hit_change"),
+            F.count_if(change.isNull()).alias("unknown_hits_count"),
+            sum_or_zero(change).alias("hit_change"),
         )
     )

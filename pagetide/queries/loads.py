@@ -127,7 +127,7 @@ HAVING old_hits IS DISTINCT FROM new_hits
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each page's hourly totals, then merge restatements and withdrawals into them."""
     table = HourlyTotalsTable(spark, new_folder(spark, "hourly-totals"))
-    table.store(read_table(spark, data_dir, "hourly_views"))
+    table.store(read_table(spark, data_dir, "hourly_views"), "history")
     table.correct(read_table(spark, data_dir, "view_corrections"))
     return table.read()
 
@@ -162,7 +162,8 @@ SELECT log_hour::DATE AS log_day, project_code,
        count(*) FILTER (old_hits IS NOT NULL AND NOT withdrawn) AS restated_count,
        count(*) FILTER (old_hits IS NULL AND NOT withdrawn) AS inserted_count,
        count(*) FILTER (old_hits IS NOT NULL AND withdrawn) AS withdrawn_count,
-       sum(if(withdrawn, 0, coalesce(page_hits, 0)) - coalesce(old_hits, 0))::BIGINT AS hit_change
+       count(*) FILTER (page_hits IS NULL AND NOT withdrawn) AS unknown_hits_count,
+       coalesce(sum(if(withdrawn, 0, page_hits) - coalesce(old_hits, 0)), 0)::BIGINT AS hit_change
 FROM compared GROUP BY 1, 2
 """
 

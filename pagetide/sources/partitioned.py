@@ -53,6 +53,7 @@ class PartitionedTable:
     def merge(self, changes: DataFrame, combine: Combine, batch: str | None = None) -> None:
         """Rewrite the partitions that `changes` touch, and no others. Reads `changes` twice.
 
+        This suits partitions of bounded size; those that grow with the traffic need a `DeltaTable`.
         A `batch` name that was merged before is skipped, so that sums count it once. The new
         partitions are written out in full before any old one is replaced; if the job stops
         halfway through the replacing, the next merge completes it from that copy.
@@ -66,7 +67,7 @@ class PartitionedTable:
             return
 
         work = WorkFolder(self._staging, batch)
-        merged = combine(self.read(partitions), changes)
+        merged = combine(self.read(partitions), changes).hint("rebalance", *self.by)
         merged.write.partitionBy(*self.by).parquet((work.folder / "rows").path)
         for name in partitions:
             if not (work.folder / "rows" / name).exists():

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep results current as rows arrive.
 
 Rows count however late they are, so no job has a watermark. Totals per project or term are held
-in Spark's state store. Figures per page, which grow with the traffic, are held in tables
-partitioned by day, of which a batch opens only the days it touches.
+in Spark's state store. Figures per page or period, which keep growing, are held in tables
+stored by day, to which a batch adds only its own rows.
 """

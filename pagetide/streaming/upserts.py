@@ -1,4 +1,4 @@
-"""Streams that merge each batch into a stored table partitioned by day."""
+"""Streams that merge each batch into a table stored by day."""
 
 from abc import abstractmethod
 
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pagetide.functions.hours import HOURS_PER_DAY, hour_of_day
 from pagetide.functions.titles import is_image
 from pagetide.operators.intervals import merge_runs
-from pagetide.plans.corrections import CORRECTION_SCHEMA, apply_corrections
+from pagetide.plans.corrections import CORRECTION_SCHEMA, deciding_corrections
 from pagetide.plans.trends import dated
 from pagetide.schema import PAGE, PAGE_HOUR
-from pagetide.sources.partitioned import PartitionedTable
+from pagetide.sources.deltas import DeltaTable
 from pagetide.streaming.job import StreamJob
 
 
@@ -23,17 +23,21 @@ class UpsertJob(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         table_path = (self.folder / "table").path
-        self.table = PartitionedTable(spark, table_path, f"{self.schema}, log_day date")
+        self.table = DeltaTable(spark, table_path, f"{self.schema}, log_day date", self.fold)
 
     @abstractmethod
-    def combine(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        """The new content of the days that `batch` touches, given what they hold now."""
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """Combine rows of the table's form that belong together."""
+
+    def entries(self, batch: DataFrame) -> DataFrame:
+        """A batch's rows in the table's form."""
+        return batch
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return dated(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch, self.combine, str(batch_id))
+        self.table.add(self.entries(batch), str(batch_id))
 
 
 class HourlyStats(UpsertJob):
@@ -44,24 +48,23 @@ class HourlyStats(UpsertJob):
         "min_size bigint, max_size bigint, total_size bigint, image_count bigint"
     )
 
-    def combine(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        keys = ["log_day", "log_hour", "project_code"]
-        single_rows = batch.select(
-            *keys,
+    def entries(self, batch: DataFrame) -> DataFrame:
+        return batch.select(
+            "log_day",
+            "log_hour",
+            "project_code",
             F.lit(1).alias("row_count"),
             F.col("page_hits").alias("total_hits"),
             *(F.col("page_size").alias(name) for name in ("min_size", "max_size", "total_size")),
             is_image(F.col("page_title")).cast("int").alias("image_count"),
         )
+
+    def fold(self, rows: DataFrame) -> DataFrame:
         sums = ("row_count", "total_hits", "total_size", "image_count")
-        return (
-            stored.unionByName(single_rows)
-            .groupBy(*keys)
-            .agg(
-                F.min("min_size").alias("min_size"),
-                F.max("max_size").alias("max_size"),
-                *(F.sum(name).alias(name) for name in sums),
-            )
+        return rows.groupBy("log_day", "log_hour", "project_code").agg(
+            F.min("min_size").alias("min_size"),
+            F.max("max_size").alias("max_size"),
+            *(F.sum(name).alias(name) for name in sums),
         )
 
     def result(self) -> DataFrame:
@@ -89,13 +92,15 @@ class PageActivityRuns(UpsertJob):
         "first_hour timestamp, last_hour timestamp, total_hits bigint"
     )
 
-    def combine(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        single_hours = (
+    def entries(self, batch: DataFrame) -> DataFrame:
+        return (
             batch.groupBy("log_day", *PAGE, F.col("log_hour").alias("first_hour"))
             .agg(F.sum("page_hits").alias("total_hits"))
             .withColumn("last_hour", F.col("first_hour"))
         )
-        return merge_runs(stored.unionByName(single_hours), ["log_day", *PAGE], "total_hits")
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return merge_runs(rows, ["log_day", *PAGE], "total_hits")
 
     def result(self) -> DataFrame:
         pieces = self.table.read().drop("log_day")
@@ -113,8 +118,8 @@ class LatestCorrections(UpsertJob):
 
     schema = CORRECTION_SCHEMA
 
-    def combine(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return apply_corrections(stored, batch)
+    def fold(self, rows: DataFrame) -> DataFrame:
+        return deciding_corrections(rows)
 
     def result(self) -> DataFrame:
         in_force = self.table.read().where(~F.col("withdrawn"))
