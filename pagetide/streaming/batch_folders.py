@@ -1,6 +1,7 @@
 """Exactly-once output from a stream: each batch owns a folder, and a repeat rewrites it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pagetide.sources.folders import Folder
 from pagetide.sources.tables import empty_table, read_stored, replacing
@@ -28,9 +29,15 @@ class BatchFolders:
     def is_complete(self, batch_id: int) -> bool:
         return (self._complete / str(batch_id)).exists()
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return read_stored(self._folder, self._schema)
+    def last_complete(self) -> int:
+        """The id of the newest complete batch, or -1. Batches are completed in order."""
+        return max(map(int, self._complete.names()), default=-1)
+
+    def read(self, last_batch: int | None = None) -> DataFrame:
+        """The rows of all complete batches, or of those up to `last_batch`."""
+        last_batch = self.last_complete() if last_batch is None else last_batch
+        rows = read_stored(self._folder, f"{self._schema}, batch_id bigint")
+        return rows.where(F.col("batch_id") <= last_batch).drop("batch_id")
 
     def read_stream(self) -> DataFrame:
         """The rows of all batches, present and future, as a stream."""
@@ -43,10 +50,8 @@ class BatchFolders:
 
     def latest(self) -> DataFrame:
         """The rows of the newest complete batch; none before the first."""
-        complete = [int(name) for name in self._complete.names()]
-        if not complete:
-            return empty_table(self._folder.spark, self._schema)
-        return self.batch(max(complete))
+        newest = self.last_complete()
+        return self.batch(newest) if newest >= 0 else empty_table(self._folder.spark, self._schema)
 
     def _folder_of(self, batch_id: int) -> Folder:
         return self._folder / f"batch_id={batch_id}"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.hours import utc_day
 from pagetide.functions.numbers import sum_or_zero
-from pagetide.operators.joins import Lookup
+from pagetide.operators.joins import Lookup, join_on
 from pagetide.plans.deliveries import dated_files
 from pagetide.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from pagetide.sources.partitioned import PartitionedTable, partition_names
@@ -63,15 +63,20 @@ class DropResentRows(StreamJob):
         return stream.select("log_hour", *RECORD_COLUMNS, log_day.alias("log_day"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        same_days = self._records.read(partition_names(batch, ["log_day"]))
-        # One aggregation drops both the copies within the batch and the records stored before.
-        first_seen = (
-            same_days.where(F.col("batch_id") < batch_id)
-            .unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
-            .groupBy(*batch.columns)
-            .agg(F.min("batch_id").alias("batch_id"))
+        records = Lookup.of(batch.distinct(), batch.columns)
+        hour = F.col("log_hour")
+        # The calendar bounds this list. As literals, the hours let the scan skip the others.
+        seconds = [at for (at,) in records.rows.select(F.unix_seconds(hour)).distinct().collect()]
+        hours = [F.timestamp_seconds(F.lit(at)) for at in seconds if at is not None]
+        same_hours = (
+            self._records.read(partition_names(records.rows, ["log_day"]))
+            .where(F.col("batch_id") < batch_id)
+            .where(hour.isin(hours) | hour.isNull() & F.lit(None in seconds))
         )
-        self._records.replace(first_seen.where(F.col("batch_id") == batch_id))
+        # Stored rows are only probed, so all that is shuffled is the batch and its matches.
+        new = join_on(records.rows, records.attach(same_hours), batch.columns, "left_anti")
+        by_hour = new.hint("rebalance", "log_day").withColumn("batch_id", F.lit(batch_id))
+        self._records.replace(by_hour.sortWithinPartitions(*self._records.by, hour))
 
     def result(self) -> DataFrame:
         return self._records.read().drop(*self._records.by)
@@ -99,10 +104,12 @@ class LateRowSplit(StreamJob):
     def result(self) -> DataFrame:
         """Per `log_hour`, the rows and hits that came on time and those that came late."""
         late, hits = F.col("late"), F.col("page_hits")
+        # The late rows are written last, so a batch counts once they are complete.
+        last_batch = self.late.last_complete()
         return (
-            self.on_time.read()
+            self.on_time.read(last_batch)
             .withColumn("late", F.lit(False))
-            .unionByName(self.late.read().withColumn("late", F.lit(True)))
+            .unionByName(self.late.read(last_batch).withColumn("late", F.lit(True)))
             .groupBy("log_hour")
             .agg(
                 F.count_if(~late).alias("on_time_rows"),

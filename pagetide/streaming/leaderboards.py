@@ -1,13 +1,16 @@
-"""Streams that keep totals in Spark's state store and publish the leaders after each batch."""
+"""Streams that keep running totals and publish the leaders after each batch."""
 
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetide.functions.hours import utc_day
+from pagetide.operators.joins import Lookup
 from pagetide.operators.ranking import top_per_group
 from pagetide.plans import headline
 from pagetide.session import SHUFFLE_PARTITIONS
+from pagetide.sources.deltas import DeltaTable
 from pagetide.sources.raw_log import parse_lines
 from pagetide.streaming.batch_folders import BatchFolders
 from pagetide.streaming.job import StreamJob
@@ -65,26 +68,53 @@ class TopTerms(LeaderboardJob):
         return headline.most_frequent_terms(counts)
 
 
-class SlidingTopProjects(LeaderboardJob):
+class SlidingTopProjects(StreamJob):
     """The five busiest projects of each 24-hour period that starts at 0, 6, 12 or 18 hours UTC.
 
-    The state is four totals per project and day, whatever the traffic.
+    Periods never stop adding up, so their totals are kept in a table and not in the state store. A
+    batch ranks only the periods that it touches, and its lists supersede the earlier ones.
     """
 
-    schema = "period_start timestamp, place int, project_code string, total_hits bigint"
-    output_mode = "complete"
-    settings = _SMALL_STATE
+    _TOTALS = "period_start timestamp, project_code string, total_hits bigint, log_day date"
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.totals = DeltaTable(spark, (self.folder / "totals").path, self._TOTALS, _add_hits)
+        schema = f"{self._TOTALS}, place int, batch_id bigint"
+        self.lists = DeltaTable(spark, (self.folder / "lists").path, schema, _newest_places)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.groupBy(F.window("log_hour", "24 hours", "6 hours"), "project_code")
-            .agg(F.sum("page_hits").alias("total_hits"))
-            .select(F.col("window.start").alias("period_start"), "project_code", "total_hits")
+        start = F.col("window.start")
+        return stream.withColumn("window", F.window("log_hour", "24 hours", "6 hours")).select(
+            start.alias("period_start"),
+            "project_code",
+            F.col("page_hits").alias("total_hits"),
+            utc_day(start).alias("log_day"),
         )
 
-    def leaders(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.totals.add(batch, str(batch_id))
+        period = ["log_day", "period_start"]
+        touched = Lookup.of(batch.select(*period).distinct(), period)
+        days = [day for (day,) in touched.rows.select("log_day").distinct().collect()]
+        totals = touched.attach(self.totals.read(days))
         order = [F.desc("total_hits"), "project_code"]
-        return top_per_group(batch, ["period_start"], order, headline.TOP_PROJECTS)
+        lists = top_per_group(totals, period, order, headline.TOP_PROJECTS)
+        self.lists.add(lists.withColumn("batch_id", F.lit(batch_id)), str(batch_id))
+
+    def result(self) -> DataFrame:
+        return self.lists.read().select("period_start", "place", "project_code", "total_hits")
+
+
+def _add_hits(totals: DataFrame) -> DataFrame:
+    by_project = totals.groupBy("log_day", "period_start", "project_code")
+    return by_project.agg(F.sum("total_hits").alias("total_hits"))
+
+
+def _newest_places(lists: DataFrame) -> DataFrame:
+    # A period never loses a project, so a newer list has every place that an older one had.
+    newest = F.max(F.struct("batch_id", "project_code", "total_hits")).alias("newest")
+    return lists.groupBy("log_day", "period_start", "place").agg(newest).select("*", "newest.*")
 
 
 class TopTitlePerProject(LeaderboardJob):

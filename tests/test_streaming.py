@@ -99,6 +99,32 @@ def test_a_row_is_on_time_up_to_the_very_end_of_its_allowance(spark, tmp_path, d
     assert rows_of(job.late.read()) == rows[1:]
 
 
+def test_a_batch_is_not_counted_before_its_late_rows_are_stored(
+    spark, tmp_path, monkeypatch, deliver
+):
+    def stop(rows, batch_id):
+        raise ConnectionError("stopped")
+
+    job = LateRowSplit(spark, str(tmp_path / "job"))
+    monkeypatch.setattr(job.late, "write", stop)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        deliver(job, frame(spark, [("en", "Oak", 1, 1, hour(0), hour(1))], "hourly_views"))
+    assert job.on_time.read().count() == 1 and rows_of(job.result()) == []
+
+
+def test_only_touched_periods_are_ranked_again_and_a_leader_can_fall(spark, tmp_path, deliver):
+    def rows_for(*views):
+        rows = [(code, "Oak", hits, 1, hour(at), hour(999)) for code, hits, at in views]
+        return frame(spark, rows, "hourly_views")
+
+    job = SlidingTopProjects(spark, str(tmp_path / "job"))
+    deliver(job, rows_for(*((code, 5, at) for code in "abcdef" for at in (0, 24, 480))))
+    lists = deliver(job, rows_for(("a", -1, 24)))
+    ranked_again = job.lists.read().where("batch_id = 1 AND place = 1").select("period_start")
+    assert_same_rows(ranked_again, [(hour(at),) for at in (6, 12, 18, 24)])
+    assert [row[2] for row in sorted(rows_of(lists)) if row[0] == hour(24)] == list("bcdef")
+
+
 def test_a_backfill_that_stopped_while_landing_a_batch_carries_on(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
