@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.jobs import exports, ingest
 from pagetide.jobs.daily_pages import DailyPagesTable
+from pagetide.jobs.history import RolledUpTotals
 from pagetide.jobs.hourly_logs import HourlyLogTable
 from pagetide.jobs.hourly_totals import HourlyTotalsTable
 from pagetide.jobs.report import run_report
@@ -33,6 +34,7 @@ STREAM_JOBS = {
     "sliding-top-projects": SlidingTopProjects,
     "top-title-per-project": TopTitlePerProject,
 }
+TOTALS_TABLES = {"hourly": HourlyTotalsTable, "daily": DailyPagesTable, "rolled-up": RolledUpTotals}
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], DataFrame | None]
@@ -75,8 +77,9 @@ def load_hourly(spark: SparkSession, options: Options) -> None:
 
 
 def store_totals(spark: SparkSession, options: Options) -> None:
-    """Store each page's hourly totals from Parquet rows of the hourly feed."""
-    HourlyTotalsTable(spark, options.table).store(spark.read.parquet(options.input))
+    """Add Parquet rows of the hourly feed to each page's hourly totals, once per batch name."""
+    feed = spark.read.parquet(options.input)
+    HourlyTotalsTable(spark, options.table).store(feed, options.batch, options.replace_days)
 
 
 def correct_totals(spark: SparkSession, options: Options) -> None:
@@ -89,6 +92,18 @@ def add_daily(spark: SparkSession, options: Options) -> None:
     DailyPagesTable(spark, options.table).add(spark.read.parquet(options.input), options.batch)
 
 
+def roll_up(spark: SparkSession, options: Options) -> None:
+    """Add Parquet rows of the hourly feed to totals that shrink from hours to days after a week."""
+    RolledUpTotals(spark, options.table).add(spark.read.parquet(options.input), options.batch)
+
+
+def compact(spark: SparkSession, options: Options) -> None:
+    """Fold each day of a table of totals into one piece, and list the folders no longer read."""
+    table = TOTALS_TABLES[options.kind](spark, options.table).table
+    table.compact()
+    print(*table.superseded(), sep="\n")
+
+
 def index(spark: SparkSession, options: Options) -> None:
     """Build the title index from a Parquet table of records."""
     TitleIndex(spark, options.index).build(spark.read.parquet(options.input))
@@ -149,9 +164,15 @@ def build_parser() -> argparse.ArgumentParser:
     add(load, "--input", "--table")
     add(validate, "--input", "--output")
     add(load_hourly, "--input", "--table")
-    add(store_totals, "--input", "--table")
+    add(store_totals, "--input", "--table", "--batch").add_argument(
+        "--replace-days",
+        action="store_true",
+        help="discard the stored totals and corrections of every day that the input touches",
+    )
     add(correct_totals, "--input", "--table")
     add(add_daily, "--input", "--table", "--batch")
+    add(roll_up, "--input", "--table", "--batch")
+    add(compact, "--table").add_argument("kind", choices=TOTALS_TABLES)
     add(index, "--input", "--index")
     add(search, "--index", "--text")
     streaming = add(stream, "--input", "--folder")

@@ -10,6 +10,7 @@ from pagetide.queries import (
     drill_down,
     estimates,
     export_files,
+    history,
     learning,
     loads,
     named_table,
@@ -28,6 +29,7 @@ _MODULES = (
     export_files,
     named_table,
     loads,
+    history,
     projects,
     popularity,
     sizes,

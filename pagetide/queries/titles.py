@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.jobs.search import TitleIndex
-from pagetide.plans import titles
+from pagetide.plans import redirects, titles
 from pagetide.queries import common_sql as sql
 from pagetide.sources.tables import read_table
 from pagetide.workspace import new_folder
@@ -83,3 +83,27 @@ SELECT search_text,
 FROM (SELECT *, {sql.TERMS} AS terms FROM pages) JOIN searches ON list_has_all(terms, wanted)
 QUALIFY place <= 20
 """
+
+
+def suggest_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles one typing error away from a more requested one, as candidates for redirects."""
+    return redirects.suggest_redirects(read_table(spark, data_dir, "page_views"))
+
+
+SUGGEST_REDIRECTS_SQL = f"""
+WITH {sql.PAGES},
+openings AS (
+    SELECT project_code, page_title, total_hits,
+           hash(left(page_title, place)) AS head, hash(page_title[place + skipped + 1:]) AS tail
+    FROM (SELECT *, unnest(generate_series(0, length(page_title))) AS place FROM pages),
+         (VALUES (0), (1)) AS kinds(skipped)
+    WHERE place + skipped <= length(page_title)
+)
+SELECT project_code, own.page_title, own.total_hits,
+       other.page_title AS target_title, other.total_hits AS target_hits
+FROM openings own JOIN openings other USING (project_code, head, tail)
+WHERE other.total_hits > own.total_hits
+QUALIFY row_number() OVER (
+    PARTITION BY project_code, own.page_title ORDER BY other.total_hits DESC, other.page_title
+) = 1
+"""

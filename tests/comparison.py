@@ -69,8 +69,12 @@ def _same_value(one, other) -> bool:
 
 
 def _sort_key(row: tuple) -> list:
-    coarse = (float(f"{value:.6g}") if isinstance(value, float) else value for value in row)
-    return [() if value is None else (value,) for value in coarse]
+    def coarse(value):
+        if isinstance(value, float):
+            return float(f"{value:.6g}")
+        return repr(value) if isinstance(value, (dict, list)) else value
+
+    return [() if value is None else (coarse(value),) for value in row]
 
 
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:

@@ -9,6 +9,7 @@ from pagetide.jobs.daily_pages import DailyPagesTable
 from pagetide.jobs.hourly_logs import HourlyLogTable
 from pagetide.jobs.hourly_totals import HourlyTotalsTable
 from pagetide.queries import loads, raw_log
+from pagetide.sources.arrivals import arrival_batches
 from tests.comparison import assert_matches_sql, assert_same_rows, data_files
 from tests.samples import file_name, frame, hour
 
@@ -76,8 +77,14 @@ def test_hourly_load_follows_a_landing_folder(spark, run, tmp_path):
 
 def test_totals_are_stored_corrected_and_rolled_up(spark, run, awkward_dir, tmp_path):
     feed, totals, daily = f"{awkward_dir}/hourly_views.parquet", tmp_path / "a", tmp_path / "b"
-    run("store-totals", "--input", feed, "--table", totals)
+    first, second = arrival_batches(spark.read.parquet(feed), "arrived_at", 2)
+    first.write.parquet(str(tmp_path / "first"))
+    second.write.parquet(str(tmp_path / "second"))
+    run("store-totals", "--input", tmp_path / "first", "--table", totals, "--batch", "first")
     run("correct-totals", "--input", f"{awkward_dir}/view_corrections.parquet", "--table", totals)
+    for _ in range(2):
+        run("store-totals", "--input", tmp_path / "second", "--table", totals, "--batch", "second")
+    assert f"/day={hour(24).date()}" in run("compact", "hourly", "--table", totals)
     run("add-daily", "--input", feed, "--table", daily, "--batch", "all")
 
     corrected = HourlyTotalsTable(spark, str(totals)).read()
