@@ -12,7 +12,7 @@ from pagetide.session import shuffle_partitions
 from pagetide.sources.tables import replacing
 from pagetide.sources.text import read_lines, write_lines
 
-PROJECT_BUCKETS = 64
+PROJECT_SHARDS = 64
 # Spark numbers output files with five digits; with more files their names would sort wrongly.
 MAX_ORDERED_FILES = 100_000
 ROWS_PER_ORIGIN = 1000
@@ -75,17 +75,23 @@ def _origin(records: DataFrame) -> Column:
 
 
 def write_by_project(
-    records: DataFrame, table: str, path: str, buckets: int = PROJECT_BUCKETS
+    records: DataFrame, table: str, path: str, shards: int = PROJECT_SHARDS
 ) -> DataFrame:
     """Store records at `path` as the named table, replacing an earlier one; return its rows.
 
-    The table is bucketed and sorted by project, so a filter on one project opens one bucket and
-    skips other projects within it. A folder per project would turn the empty code into null.
+    Projects are hashed into shard folders and sorted within files, so a filter on one project opens
+    one folder. Unlike buckets, these files can be split, so a dominant project is read by many
+    tasks. A folder per project would turn the empty code into null.
     """
-    # This is the bucket that Spark assigns. Rebalancing by it gives each small bucket one file,
-    # and spreads the bucket of a dominant project over many tasks.
-    bucket = F.pmod(F.hash("project_code"), F.lit(buckets))
-    arranged = records.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-    writer = replacing(arranged, path).bucketBy(buckets, "project_code").sortBy("project_code")
-    writer.saveAsTable(table)
-    return records.sparkSession.table(table)
+    spark, stored = records.sparkSession, f"{table}_shards"
+    shard = f"pmod(hash(project_code), {shards:d})"
+    # Rebalancing gives each small shard one file, and spreads a large one over many tasks.
+    arranged = records.withColumn("shard", F.expr(shard)).hint("rebalance", "shard")
+    in_order = arranged.sortWithinPartitions("shard", "project_code")
+    replacing(in_order, path, "shard").saveAsTable(stored)
+    # The condition always holds. It lets the optimizer derive the shard from a filter on the code.
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {table} AS "
+        f"SELECT * EXCEPT (shard) FROM {stored} WHERE shard = {shard}"
+    )
+    return spark.table(table)
