@@ -13,6 +13,8 @@ from pagetide.operators.ranking import top_per_group
 from pagetide.schema import PAGE_HOUR
 from pagetide.sources.raw_log import inspect_lines, parse_lines
 
+MAX_LISTED_FILES = 1000
+
 
 def dated_files(files: DataFrame) -> DataFrame:
     """The deliveries whose name holds a real time, with that `log_hour`."""
@@ -27,10 +29,14 @@ def newest_deliveries(dated: DataFrame, k: int) -> DataFrame:
 def lines_of(files: Lookup, lines: DataFrame) -> DataFrame:
     """The lines of at most a few `files` per hour, each with its file's columns.
 
-    The ids are fetched so that they reach the scan as literals, which lets it skip other files.
+    A few ids, or else their range, reach the scan as literals, which lets it skip other files.
     """
-    ids = [row.file_id for row in files.rows.select("file_id").collect()]
-    return files.attach(lines.where(F.col("file_id").isin(ids)).select("file_id", "line"))
+    first, last = files.rows.agg(F.min("file_id"), F.max("file_id")).first()
+    wanted = F.col("file_id").between(F.lit(first), F.lit(last))
+    if files.row_count <= MAX_LISTED_FILES:
+        ids = [row.file_id for row in files.rows.select("file_id").collect()]
+        wanted = F.col("file_id").isin(ids)
+    return files.attach(lines.where(wanted).select("file_id", "line"))
 
 
 def log_file_audit(files: DataFrame, lines: DataFrame) -> DataFrame:

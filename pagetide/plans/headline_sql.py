@@ -54,6 +54,7 @@ FROM (
     FROM IDENTIFIER(:records)
 )
 WHERE place = 1
+ORDER BY project_code NULLS LAST
 """
 
 ALL_RECORDS = "SELECT project_code, page_title, page_hits, page_size FROM IDENTIFIER(:records)"

@@ -43,5 +43,8 @@ def _order_in_section() -> list[Column]:
 
 
 def _as_code(text: str) -> Column:
-    """Anyone can request any title, so a backtick is escaped and no title is taken for markup."""
-    return F.concat(F.lit("`"), F.replace(text, F.lit("`"), F.lit("%60")), F.lit("`"))
+    """Anyone can request any title, so it is fenced by more backticks than it holds."""
+    backticks = F.regexp_count(text, F.lit("`"))
+    fence = F.repeat(F.lit("`"), backticks + 1)
+    padding = F.when(backticks > 0, " ").otherwise("")
+    return F.concat(fence, padding, text, padding, fence)

@@ -226,11 +226,15 @@ SELECT term, count(*) AS "count" FROM ({TERM_OCCURRENCES_SQL}) GROUP BY term
 
 
 def record_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page and hits of each record: all that the rankings read."""
-    return _records(spark, data_dir).select(*PAGE, "page_hits")
+    """Each record's project with its title and hits, both nested as a `page` and flat."""
+    page = F.struct("page_title", "page_hits").alias("page")
+    return _records(spark, data_dir).select("project_code", page).select("*", "page.*")
 
 
-RECORD_HITS_SQL = "SELECT project_code, page_title, page_hits FROM page_views"
+RECORD_HITS_SQL = """
+SELECT project_code, struct_pack(page_title, page_hits) AS page, page_title, page_hits
+FROM page_views
+"""
 
 
 def project_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,29 +250,26 @@ SELECT project_code, sum(page_hits)::BIGINT AS total_hits FROM page_views GROUP
 def most_requested_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten single records with the most hits, over all projects."""
     order = [F.desc_nulls_last("page_hits"), *map(F.asc_nulls_last, PAGE)]
-    return top_k(record_hits(spark, data_dir), order, 10)
+    return top_k(_records(spark, data_dir).select(*PAGE, "page_hits"), order, 10)
 
 
-MOST_REQUESTED_RECORDS_SQL = f"""
-{RECORD_HITS_SQL}
+MOST_REQUESTED_RECORDS_SQL = """
+SELECT project_code, page_title, page_hits FROM page_views
 ORDER BY page_hits DESC NULLS LAST, project_code NULLS LAST, page_title NULLS LAST LIMIT 10
 """
 
 
 def project_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's highest hits and the title that has them, among records that have both."""
+    """Each project's highest hits and the title that has them; nulls rank last."""
     title, hits = F.col("page_title"), F.col("page_hits")
     return (
         _records(spark, data_dir)
-        .dropna(subset=["page_title", "page_hits"])
         .groupBy("project_code")
         .agg(label_of_most(title, hits).alias("page_title"), F.max(hits).alias("page_hits"))
     )
 
 
-PROJECT_PEAKS_SQL = sql.top_titles(
-    "(FROM page_views WHERE page_title IS NOT NULL AND page_hits IS NOT NULL)"
-)
+PROJECT_PEAKS_SQL = sql.top_titles("page_views")
 
 
 def stored_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:

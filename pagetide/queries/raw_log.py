@@ -44,8 +44,11 @@ READABLE_LOG_REPORT_SQL = f"""
 WITH report AS ({LOG_REPORT_SQL})
 SELECT DISTINCT '## ' || (MAP {HEADINGS})[query] AS line FROM report
 UNION ALL
-SELECT concat('- `', replace(item, '`', '%60'), '` `' || replace(detail, '`', '%60'), '`: ',
-              long_value, printf('%.2f', double_value))
+SELECT concat('- ', array_to_string([
+           concat_ws(if(contains(name, '`'), ' ', ''), repeat('`', len(split(name, '`'))),
+                     name, repeat('`', len(split(name, '`'))))
+           FOR name IN [item, detail] IF name IS NOT NULL
+       ], ' '), ': ', long_value, printf('%.2f', double_value))
 FROM report
 """
 

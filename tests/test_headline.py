@@ -108,3 +108,9 @@ def test_markdown_has_a_section_per_question_with_each_chart_from_the_top(record
         "- `EN` `Logo.gif`: 1",
         "- `en.m` `Main_Page`: 60",
     ]
+
+
+def test_markdown_keeps_a_backtick_in_a_title(spark):
+    odd = frame(spark, [("a", "`Oak`", 1, 1), ("b", "%60Oak%60", 1, 1)], "page_views")
+    lines = [line for (line,) in rows_of(markdown.as_markdown(report.full_report(odd)))]
+    assert lines[-2:] == ["- `a` ``` `Oak` ```: 1", "- `b` `%60Oak%60`: 1"]

@@ -98,6 +98,11 @@ class TestHourlyLogs:
         self.load(spark, tmp_path, self.FIRST + self.RESENT)
         assert {file.parent.name for file in before ^ set(data_files(day))} == {"hour=1"}
 
+    def test_too_many_files_to_list_are_loaded_all_the_same(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr("pagetide.plans.deliveries.MAX_LISTED_FILES", 1)
+        everything = self.FIRST + self.RESENT + self.RESENT_EMPTY
+        assert_same_rows(self.load(spark, tmp_path, everything), self.FINAL)
+
     def test_chosen_days_can_be_read_alone(self, spark, tmp_path):
         self.load(spark, tmp_path, [*self.FIRST, (4, file_name(24), hour(25))])
         next_day = HourlyLogTable(spark, str(tmp_path)).read([hour(24).date()])
@@ -128,7 +133,7 @@ def test_corrections_give_one_table_in_any_order_and_when_repeated(spark, tmp_pa
     older = [(9 - n, hour(30), *row[2:5], 99, 99, False) for n, row in enumerate(newer)]
 
     table = HourlyTotalsTable(spark, str(tmp_path))
-    table.store(frame(spark, feed, "hourly_views"))
+    table.store(frame(spark, feed, "hourly_views"), "first")
     for corrections in (newer, older, newer):
         table.correct(frame(spark, corrections, "view_corrections"))
         assert_same_rows(
@@ -141,21 +146,36 @@ def test_corrections_give_one_table_in_any_order_and_when_repeated(spark, tmp_pa
         )
 
 
+def test_stored_days_are_replaced_only_when_asked(spark, tmp_path):
+    def rows_for(*hours):
+        return frame(spark, [("en", "Oak", 1, 1, hour(n), hour(50)) for n in hours], "hourly_views")
+
+    table = HourlyTotalsTable(spark, str(tmp_path))
+    table.store(rows_for(0, 24), "first")
+    table.store(rows_for(1, 25), "late")
+    table.store(rows_for(2), "reload", replace_days=True)
+    assert sorted(row[0] for row in rows_of(table.read())) == [hour(2), hour(24), hour(25)]
+
+
 def test_a_late_batch_is_folded_into_its_own_day_once(spark, tmp_path):
     def rows_for(*hours):
         rows = [("en", "Oak", 2, 10, hour(n), hour(50)) for n in hours]
         return frame(spark, rows, "hourly_views")
 
-    table, second_day = DailyPagesTable(spark, str(tmp_path)), f"log_day={hour(24).date()}"
+    def second_day():
+        folder = f"day={hour(24).date()}"
+        return [file for file in data_files(tmp_path) if file.parent.name == folder]
+
+    table = DailyPagesTable(spark, str(tmp_path))
     table.add(rows_for(0, 24), "on time")
-    untouched = data_files(tmp_path / second_day)
+    untouched = second_day()
     for _ in range(2):
         table.add(rows_for(23), "late")
     assert_same_rows(
         table.read(),
         [(hour(0).date(), "en", "Oak", 2, 4, 20), (hour(24).date(), "en", "Oak", 1, 2, 10)],
     )
-    assert data_files(tmp_path / second_day) == untouched
+    assert untouched and second_day() == untouched
 
 
 def test_exported_lines_are_in_project_order_across_files(spark, tmp_path, many_files):
