@@ -64,7 +64,7 @@ class IsolationForest:
             length += on_path
             beyond = np.maximum(np.maximum(low - values, values - high), 0)
             on_path *= 1 - beyond / (beyond + high - low + self.resolution[feature])
-            node = 2 * node + (values > self.cut[at])
+            node = 2 * node + (np.minimum(values, high) > self.cut[at])
         length += on_path * _usual_depth(self.examples)[tree, node]
         return 2 ** (-length.mean(axis=1) / _usual_depth(self.examples[0, 1]))
 
