@@ -76,7 +76,7 @@ def find_overlaps(
         .withColumn("excerpt", F.slice("words", start + shift + 1, F.col("end") - start))
         .drop("words")
     )
-    return _verified(items.attach(excerpts), rule)
+    return _verified(items.attach(excerpts), rule).distinct()
 
 
 def decontaminate(
