@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that its predecessor kept and the folder of tables. All
-but the last return the columns that they were given. The operators say what becomes of nulls, empty
-texts and repeated rows.
+but the last return the columns that they were given, extra ones included. Texts of any length are
+processed whole, and an empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,22 +19,34 @@ from pagetide.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, too repetitive or anomalous."""
+    """Drop documents that are too short, too repetitive or anomalous.
+
+    Null and empty texts are too short. Repeated rows and null ids are judged by their text.
+    """
     return drop_junk(docs, read_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Of rows equal in id and text, one stays. Otherwise, null ids and texts without words all stay.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item.
+
+    Null and empty texts stay. Repeated rows and null ids are judged by their text.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that give it away, and correct `n_chars` where it was."""
+    """Mask personal data and the terms that give it away, and correct `n_chars` where it was.
+
+    Every row stays, also if it is repeated or has nulls. A null text stays null.
+    """
     rows = docs.select("text", F.struct("*").dropFields("text").alias("given"))
     given = F.col("given")
     changed = {"text": F.col("text")}
@@ -46,7 +58,10 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into the pieces of 2,048-token sequences that mix all sources."""
+    """Cut the documents' tokens into the pieces of 2,048-token sequences that mix all sources.
+
+    Every row is packed. A null or empty text is a lone separator, and a null source is a source.
+    """
     return pack_mixture(docs, tokenizer_path())
 
 

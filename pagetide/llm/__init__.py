@@ -12,6 +12,8 @@
 ``sharding``         files that can be pruned by several columns
 ``queries``          each of them, bound to a folder of standard tables
 
-Documents are rows with an integer `doc_id` and a `text`. Nothing else in the library imports this
-package, so its extra dependencies are needed only by those who use it.
+Documents are rows with an integer `doc_id` and a `text`. Every operator reads texts whole, however
+long they are, and says what becomes of nulls, repeated rows and empty tables.
+
+Nothing else in the library imports this package, so only those who use it need its dependencies.
 """

@@ -174,7 +174,7 @@ def _plan(
     total = totals.agg(F.sum("tokens")).first()[0] or 0
     sources = totals.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     source = F.col("source")
-    weighted = F.coalesce(source.isin(*weights.keys() - {None}), F.lit(None in weights))
+    weighted = source.isin(*weights.keys() - {None}) | source.isNull() & F.lit(None in weights)
     own = dict(sources.where(weighted | (F.col("tokens") >= total / cycle_tokens)).collect())
     names = sorted(own, key=lambda name: (name is None, name))
 
