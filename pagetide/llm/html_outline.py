@@ -39,11 +39,13 @@ _ENDED_BY = {
 # Elements, and words of classes, ids and roles, that declare something to be no part of an article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies copyright foot footer gdpr masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "reply share sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Classes such as `has-sidebar` and `tag-cookies` say what an element goes with, not what it is.
+_QUALIFIER = re.compile(r"(?:^|[\s-])(?:has|with|no|tag|category)-\S*")
 
 ARTICLE, MAIN, HEADER, FURNITURE = "article", "main", "header", "furniture"
 
@@ -85,6 +87,7 @@ def outline(html: str) -> list[Subtree]:
 def _role(tag: str, attributes: str) -> str | None:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = _QUALIFIER.sub(" ", names)
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if tag in ("html", "body"):

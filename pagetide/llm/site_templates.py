@@ -103,22 +103,30 @@ def site_templates(pages: DataFrame, around: Recurrence, within: Recurrence) ->
 
 def _main_text(page: list[Subtree], around: set[int], within: set[int]) -> tuple[str, int]:
     furniture = _covered(page, range(len(page)), lambda s: _is(FURNITURE, s, page))
-    top, declared = _article(page, furniture, within)
+    top = _article(page, furniture, within)
     article = range(top, page[top].end)
 
     elsewhere = [at for at, s in enumerate(page) if at >= article.stop or s.end <= top]
     template = _covered(page, elsewhere, lambda s: s.digest in around or s.digest in within)
     inserts = _covered(page, article[1:], lambda s: s.digest in within)
-    if 2 * _chars(page, inserts) < page[top].chars:
+    if 2 * _chars(page, inserts - furniture) < page[top].chars:
         template |= inserts
 
-    def is_extra(subtree: Subtree) -> bool:
-        mostly_links = 2 * subtree.link_chars > subtree.chars
-        return _is(HEADER, subtree, page) or bool(subtree.text) and (declared or mostly_links)
+    is_declared = page[top].role == ARTICLE
+    is_complete = is_declared or page[top].has_title
 
-    deleted = template | furniture | _covered(page, elsewhere, is_extra)
-    if not declared:
-        deleted |= _covered(page, article, lambda s: s.role == HEADER and not s.has_title)
+    def is_extra(subtree: Subtree) -> bool:
+        is_link_list = bool(subtree.text) and 3 * subtree.link_chars > 2 * subtree.chars
+        is_heading = page[subtree.parent].tag in ("h1", "h2", "h3")
+        return is_link_list and not is_heading or subtree.role == HEADER and not subtree.has_title
+
+    deleted = template | furniture
+    if is_complete:
+        deleted.update(elsewhere)
+    else:
+        deleted |= _covered(page, elsewhere, lambda s: is_extra(s) or _is(HEADER, s, page))
+    if not is_declared:
+        deleted |= _covered(page, article, is_extra)
     blocks = (s.text for at, s in enumerate(page) if s.text and at not in deleted)
     return "\n\n".join(blocks), _chars(page, template)
 
@@ -128,24 +136,31 @@ def _is(role: str, subtree: Subtree, page: list[Subtree]) -> bool:
     return subtree.role == role and not (subtree.has_title and 2 * subtree.chars > page[0].chars)
 
 
-def _article(page: list[Subtree], furniture: set[int], site_wide: set[int]) -> tuple[int, bool]:
-    """The number of the element that holds the article, and whether the markup declares it.
+def _article(page: list[Subtree], furniture: set[int], site_wide: set[int]) -> int:
+    """The number of the element that holds the article.
 
-    Failing a declaration, it is the element whose paragraphs have the most text of their own.
+    Unless the markup declares one, it is the element whose paragraphs have the most text of their
+    own, widened to take in the title if that leaves anything out.
     """
+    root = next((at for at, s in enumerate(page) if s.role == MAIN and s.chars), 0)
     prose = Counter()
-    for at, run in enumerate(page):
+    for at, run in enumerate(page[root : page[root].end], root):
         if run.text and at not in furniture:
-            holder = page[run.parent]
-            is_paragraph = len(holder.children) == 1 and holder.parent >= 0
-            own_chars = 1 if run.digest in site_wide else run.chars - run.link_chars
-            prose[holder.parent if is_paragraph else run.parent] += own_chars
-    for role in (ARTICLE, MAIN):
-        marked = [at for at, s in enumerate(page) if s.role == role and at not in furniture]
-        best = max(marked, key=lambda at: (page[at].has_title, page[at].chars), default=None)
-        if best is not None and (page[best].has_title or 3 * page[best].chars >= prose.total()):
-            return best, True
-    return max(prose, key=prose.get, default=0), False
+            holder = run.parent
+            while holder > root and len(page[holder].children) == 1:
+                holder = page[holder].parent
+            prose[holder] += 1 if run.digest in site_wide else run.chars - run.link_chars
+
+    declared = [at for at, s in enumerate(page) if s.role == ARTICLE and at not in furniture]
+    best = max(declared, key=lambda at: (page[at].has_title, page[at].chars), default=None)
+    if best and (page[best].has_title or 3 * page[best].chars >= prose.total()):
+        return best
+    # Paragraphs under the title count several times, so that long comments do not outweigh them.
+    core = max(prose, key=lambda at: prose[at] * (1 + 4 * page[at].has_title), default=root)
+    titled = core
+    while titled and not page[titled].has_title:
+        titled = page[titled].parent
+    return titled if page[titled].chars < page[0].chars else core
 
 
 def _covered(

@@ -31,6 +31,10 @@ SINGLE_PAGES = {
     "<div><a>Home</a> | <a>About</a></div><div><p>See <a>this</a> page.<p>And more.</div>": (
         "See this page.\n\nAnd more."
     ),
+    "<div><h1>Title</h1><div><h2>One</h2><p>First part</div><div><p>Two</div></div>"
+    "<div><p>An unmarked comment</p><p>Ok</p></div>": "Title\n\nOne\n\nFirst part\n\nTwo",
+    '<article class="tag-cookies has-comments"><p>Recipe</article><p>Loose': "Recipe",
+    "<header><h1>Site</h1></header><main><p>a<p>b</main><p>c": "a\n\nb",
     "<table><tr><td>a<td>b<tr><td>c</table>": "a\n\nb\n\nc",
     "<nav>Only a menu</nav>": "",
     "<div>" * 20_000 + "deep": "deep",
