@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.numbers import sum_or_zero
 from pagetide.functions.projects import ENGLISH
-from pagetide.functions.titles import is_image, title_terms
+from pagetide.functions.titles import is_image
 from pagetide.operators.caching import cached
-from pagetide.operators.ranking import first_per_group, label_of_most, top_per_group
+from pagetide.operators.ranking import first_per_group, label_of_most
 from pagetide.plans import headline
 from pagetide.plans.terms import term_occurrences
-from pagetide.schema import RECORD_COLUMNS
+from pagetide.schema import PAGE
 from pagetide.workspace import materialize
 
 # For the answers that are lists: the columns that become item, detail and long_value.
@@ -29,21 +29,32 @@ _LIST_LAYOUTS = {
 
 
 def full_report(records: DataFrame) -> DataFrame:
-    """The five answers as one report. The records are read once and are not cached."""
-    tallies = _tally_projects_and_terms(records)
-    # Each project is a group of one and stays. The terms form one group, cut to its leaders.
-    order = [F.desc("count"), "term"]
-    kept = materialize(
-        top_per_group(tallies, ["is_term", "project_code"], order, headline.TOP_TERMS)
+    """The five answers as one report. The records are read once and are not cached.
+
+    They are first added up per page, by hash. A title is then split into terms once, however many
+    records it has, and only the choice of each project's top title needs a sort.
+    """
+    pages = materialize(
+        records.groupBy(*PAGE).agg(
+            F.count("*").alias("records"), F.max("page_hits").alias("page_hits"), *_measures()
+        )
     )
-    projects, terms = kept.where(~F.col("is_term")), kept.where("is_term")
+    projects = materialize(
+        pages.groupBy("project_code").agg(
+            *(F.sum(name).alias(name) for name in ("total_hits", "total_size", "size_count")),
+            F.min("min_size").alias("min_size"),
+            F.max("max_size").alias("max_size"),
+            F.sum(F.when(is_image(F.col("page_title")), F.col("records"))).alias("image_count"),
+            F.max("page_hits").alias("page_hits"),
+            _top_title(),
+        )
+    )
+    terms = term_occurrences(pages).groupBy("term").agg(F.sum("records").alias("count"))
     return as_report(
         {
             **_project_answers(projects),
             "top_terms": headline.most_frequent_terms(terms),
-            "top_title_per_project": projects.withColumnsRenamed(
-                {"top_title": "page_title", "top_hits": "page_hits"}
-            ),
+            "top_title_per_project": projects.withColumnRenamed("top_title", "page_title"),
         }
     )
 
@@ -132,37 +143,17 @@ def _cells(
     ]
 
 
-def _tally_projects_and_terms(records: DataFrame) -> DataFrame:
-    """One row per project and one per term, told apart by `is_term`, from a single aggregation.
-
-    Each record is expanded into an entry for itself, which alone keeps its columns, and an entry
-    for each of its terms.
-    """
-    terms = F.coalesce(title_terms(F.col("page_title")), F.array())
-    term = F.explode(F.array_prepend(terms, F.lit(None).cast("string")))
-    own_columns = {name: F.when(F.col("term").isNull(), F.col(name)) for name in RECORD_COLUMNS}
-    return (
-        records.withColumn("term", term)
-        .withColumns(own_columns)
-        .groupBy("term", "project_code")
-        .agg(
-            F.count("*").alias("count"),
-            *_project_totals(),
-            F.max("page_hits").alias("top_hits"),
-            _top_title(),
-        )
-        .withColumn("is_term", F.col("term").isNotNull())
-    )
+def _project_totals() -> list[Column]:
+    return [*_measures(), F.count_if(is_image(F.col("page_title"))).alias("image_count")]
 
 
-def _project_totals() -> list[Column]:
+def _measures() -> list[Column]:
     return [
         F.sum("page_hits").alias("total_hits"),
         F.min("page_size").alias("min_size"),
         F.max("page_size").alias("max_size"),
         F.sum(F.col("page_size").cast("decimal(20,0)")).alias("total_size"),
         F.count("page_size").alias("size_count"),
-        F.count_if(is_image(F.col("page_title"))).alias("image_count"),
     ]
 
 

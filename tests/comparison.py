@@ -1,7 +1,9 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -56,6 +58,12 @@ def data_files(folder: Path) -> list[Path]:
     return sorted(folder.rglob("part-*"))
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo is None:
         return value.replace(tzinfo=timezone.utc)

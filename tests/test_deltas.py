@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from pagetide.sources.deltas import DeltaTable
 from pagetide.sources.folders import Folder
-from tests.comparison import assert_same_rows, data_files, rows_of
+from tests.comparison import assert_same_rows, data_files, plan_of, rows_of
 from tests.samples import frame
-from tests.test_plans import plan_of
 
 SCHEMA = "log_day date, key string, hits bigint"
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)

@@ -1,24 +1,18 @@
 """The physical plans keep the shapes that make the work scale."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pagetide.jobs.exports import write_by_project
 from pagetide.plans.report import full_report
 from pagetide.queries import drill_down, popularity, raw_log, titles
 from pagetide.queries.catalog import all_queries
+from pagetide.session import temporary_settings
 from pagetide.sources.tables import read_table
-from tests.comparison import assert_same_rows, data_files
-
-
-def plan_of(result, mode: str = "simple") -> str:
-    with redirect_stdout(StringIO()) as printed:
-        result.explain(mode)
-    return printed.getvalue()
+from tests.comparison import assert_same_rows, data_files, plan_of
 
 
 @pytest.mark.parametrize("name", ["page_size_stats", "image_counts", "top_terms", "top_projects"])
@@ -49,6 +43,12 @@ def test_the_report_reads_every_record_once(spark, awkward_dir):
     assert rows_read.value == records.count()
 
 
+def test_the_report_counts_terms_by_hash_without_sorting_them(spark, awkward_dir):
+    plan = plan_of(full_report(read_table(spark, awkward_dir, "page_views")))
+    partial_count = r"HashAggregate\(keys=\[term.*partial_"
+    assert re.search(partial_count + r".*\n(.*Project.*\n)?.*Generate explode", plan)
+
+
 @pytest.mark.parametrize(
     "name", ["rank_pages_in_project", "top_titles_with_ties", "size_outliers", "predict_page_size"]
 )
@@ -63,7 +63,7 @@ def test_columns_and_filters_reach_the_scan(spark, data_dir):
     assert "Not(EqualTo(project_code,en))" in images
 
 
-def test_reading_one_project_opens_one_bucket(spark, data_dir, tmp_path):
+def test_reading_one_project_opens_one_shard(spark, data_dir, tmp_path):
     table = write_by_project(read_table(spark, data_dir, "page_views"), "pruned", str(tmp_path))
     files = data_files(tmp_path)
     others = [f for f in files if "de" not in pq.read_table(f)["project_code"].to_pylist()]
@@ -75,5 +75,17 @@ def test_reading_one_project_opens_one_bucket(spark, data_dir, tmp_path):
     assert_same_rows(table.where("project_code = 'de'"), expected)
 
 
+def test_a_grouped_read_spreads_a_dominant_project_over_tasks(spark, tmp_path):
+    records = spark.range(200_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, 'en', string(id % 50)) AS project_code", "md5(string(id)) AS page_title"
+    )
+    sizes = ("adaptive.advisoryPartitionSizeInBytes", "files.maxPartitionBytes")
+    with temporary_settings(spark, {f"spark.sql.{name}": "500k" for name in sizes}):
+        table = write_by_project(records, "spread", str(tmp_path))
+        tasks = table.withColumn("task", F.spark_partition_id()).groupBy("project_code")
+        assert dict(tasks.agg(F.count_distinct("task")).collect())["en"] >= 4
+        assert "Bucketed: true" not in plan_of(table.groupBy("project_code").count())
+
+
 def test_a_search_fetches_its_pages_by_id(spark, data_dir):
     assert "PushedFilters: [In(page_id" in plan_of(titles.title_search(spark, data_dir))

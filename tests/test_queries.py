@@ -22,6 +22,8 @@ WITH_LOOKUPS = [
     "resent_file_changes",
     "load_hourly_logs",
     "sorted_export",
+    "suggest_redirects",
+    "stream_drop_resent_rows",
 ]
 
 
