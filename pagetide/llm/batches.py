@@ -16,6 +16,10 @@ from pagetide.llm.frames import named, other_than
 
 CHUNK_BYTES = 2 * 1024 * 1024
 CHUNK_ROWS = 16_384
+# A batch is held several times over outside the heap, by the JVM and by Python.
+BATCH_BYTES = 4 * CHUNK_BYTES
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
@@ -41,8 +45,11 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # Workers outlive their tasks, and would keep the peak memory of each in their allocators.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
-    share_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, fields)
 
 
@@ -57,7 +64,7 @@ def annotate(
     """One row per row: the columns in `keep`, then the `outputs` computed from the `inputs`.
 
     The first input is the text by which chunks are sized. An output replaces a kept column of the
-    same name.
+    same name. `kept_column` says where a kept column is found, if not in `rows` itself.
     """
     added = StructType.fromDDL(outputs)
     kept = other_than(keep, added.names)
@@ -76,8 +83,13 @@ def annotate(
     return map_batches(given, work, schema).toDF(*kept, *added.names)
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let workers on this machine import the library from where this process found it."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Ask for small batches, unless the user chose a size, and let local workers find the library.
+
+    Both outlast this call, since the work runs only when its result is used.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     home = str(Path(__file__).resolve().parents[2])
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]

@@ -28,7 +28,7 @@ from pagetide.session import shuffle_partitions
 TOKEN = 1 << 16
 
 _BUCKETS_PER_PARTITION = 8
-_TURNS_AT_ONCE = 1 << 20
+_TURNS_AT_ONCE = 1 << 17
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, source string"
@@ -109,6 +109,8 @@ def pack_mixture(
     starts = Lookup.of(starts.select("bucket", "source", "queue", "before"), ["bucket", "source"])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # All texts are tokenized by now, so the worker can let go of the words that it remembers.
+        tokenizer_for.cache_clear()
         for chunk in chunks(batches, "ids"):
             yield _pieces(chunk, schedule, window, stored_type)
 

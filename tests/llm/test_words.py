@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pagetide.llm.arrays import hash_strings
-from pagetide.llm.batches import CHUNK_BYTES, CHUNK_ROWS, chunks
+from pagetide.llm.batches import BATCH_BYTES, CHUNK_BYTES, CHUNK_ROWS, chunks, map_batches
 from pagetide.llm.frames import running_total
 from pagetide.llm.words import Words
 from pagetide.session import temporary_settings
@@ -41,6 +41,12 @@ def test_chunks_keep_every_row_whole_and_stay_small():
     assert all(len(p) <= CHUNK_ROWS and sum(map(len, p[:-1])) <= CHUNK_BYTES for p in parts)
 
 
+def test_long_texts_reach_workers_in_small_batches(spark):
+    texts = spark.range(400, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    sizes = map_batches(texts, lambda batches: ({"n": [b.nbytes]} for b in batches), "n bigint")
+    assert max(size for (size,) in sizes.collect()) < 1.1 * BATCH_BYTES
+
+
 def test_a_running_total_carries_over_many_ranges(spark):
     rows = frame(spark, [(n, n) for n in reversed(range(200))], "place int, weight bigint")
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
