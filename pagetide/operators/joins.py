@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
@@ -19,6 +19,11 @@ _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampType)
 _BYTES_PER_FIELD = 16
 
 
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that one join may broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -82,8 +87,7 @@ class Lookup:
         return join_on(facts, hot, self.keys).unionByName(cold)
 
     def _budget(self) -> int:
-        settings = self.rows.sparkSession.conf
-        return int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return broadcast_budget(self.rows.sparkSession)
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
