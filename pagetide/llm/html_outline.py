@@ -11,13 +11,16 @@ from html import unescape
 from xxhash import xxh3_64_intdigest
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(script|style|title|textarea|noscript|template|iframe)(?=[\s/>])
+        (?:[^<>]*/>|.*?(?:</\1(?:[\s/][^<>]*)?>|\Z))
       | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
       | <[!?/][^>]*(?:>|\Z)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read a number of thousands of digits, and eight are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML's elements that break the flow of text, and those without content.
 _BLOCKS = frozenset(
@@ -25,6 +28,7 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -37,15 +41,20 @@ _ENDED_BY = {
 }
 
 # Elements, and words of classes, ids and roles, that declare something to be no part of an article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas datalist dialog footer form label menu nav object select svg "
+    "video".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert aside banner breadcrumb breadcrumbs comment "
     "comments complementary consent contentinfo cookie cookies copyright foot footer gdpr masthead "
     "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "reply share sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# Classes such as `has-sidebar` and `tag-cookies` say what an element goes with, not what it is.
-_QUALIFIER = re.compile(r"(?:^|[\s-])(?:has|with|no|tag|category)-\S*")
+# Classes such as `has-sidebar` and `comments-open` say what an element goes with, not what it is.
+_QUALIFIER = re.compile(
+    r"(?:^|[\s-])(?:has|with|no|tag|category)-\S*|comments-(?:open|closed|enabled|disabled)"
+)
 
 ARTICLE, MAIN, HEADER, FURNITURE = "article", "main", "header", "furniture"
 
@@ -86,10 +95,12 @@ def outline(html: str) -> list[Subtree]:
 @lru_cache(maxsize=1024)
 def _role(tag: str, attributes: str) -> str | None:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = _QUALIFIER.sub(" ", names)
+    # The id of a heading only repeats its words, as in `related-work`.
+    telling = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = _QUALIFIER.sub(" ", " ".join(values.get(name, "") for name in telling))
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)}
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    style = "".join(values.get("style", "").lower().split())
+    hidden = "hidden" in values or "display:none" in style
     if tag in ("html", "body"):
         return None
     if tag == "main" or values.get("role") == "main":
@@ -113,7 +124,7 @@ class _Builder:
 
     def text(self, raw: str) -> None:
         if not self._muted_by:
-            self._parts.append(unescape(raw))
+            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             self._link_chars += len(self._parts[-1].strip()) if self._link_depth else 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -150,10 +161,10 @@ class _Builder:
     def _open_inline(self, tag: str, attributes: str) -> None:
         if self._muted_by:
             self._muted_by += [tag] * (tag == self._muted_by[0])
-        elif tag == "a":
-            self._link_depth = len(self._open)
         elif not self._open_tags["pre"] and _role(tag, attributes) == FURNITURE:
             self._muted_by, self._mute_depth = [tag], len(self._open)
+        elif tag == "a":
+            self._link_depth = len(self._open)
 
     def _end_run(self) -> None:
         text = " ".join("".join(self._parts).split())

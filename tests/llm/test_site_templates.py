@@ -36,6 +36,14 @@ SINGLE_PAGES = {
     '<article class="tag-cookies has-comments"><p>Recipe</article><p>Loose': "Recipe",
     "<header><h1>Site</h1></header><main><p>a<p>b</main><p>c": "a\n\nb",
     "<table><tr><td>a<td>b<tr><td>c</table>": "a\n\nb\n\nc",
+    f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000};": "A \ufffd \ufffd",
+    "<svg><title/></svg><iframe src=x /><script>1</script async><p>Body": "Body",
+    "<p>a<!-->b<!--->c<!-- x --!>d": "abcd",
+    "<article class='post comments-open'><h2 id=related-work>Related work</h2><p>Body": (
+        "Related work\n\nBody"
+    ),
+    "<article><p>a <a class=ad>Buy</a><a hidden>x</a> <a href=/ad>b</a>"
+    "<p style='DISPLAY: None'>c<p><label>Email</label><video>Cannot be played</video>": "a b",
     "<nav>Only a menu</nav>": "",
     "<div>" * 20_000 + "deep": "deep",
     f"<article><p>{text(1, 400_000)}": text(1, 400_000),
