@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.frames import DOCUMENT_KEY, measured, save, text_hash, text_of, without
-from pagetide.operators.joins import Lookup, join_on
+from pagetide.operators.joins import Lookup, broadcast_budget, join_on
 
 _BETWEEN_WORDS = r"[^\p{L}\p{N}\p{M}]+"
-# Bounds the Bloom filter of the benchmark's seeds, at 16 bytes for each block.
-_FILTER_BLOCKS = 1 << 20
+# A block of the Bloom filter is a row of its number and its 64 bits.
+_BLOCK_BYTES = 16
+_SALTS = 16
 
 
 def _ones(mask: str) -> list[int]:
@@ -83,7 +84,8 @@ def decontaminate(
     documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The rows of `documents`, unchanged, for which `find_overlaps` reports nothing."""
-    overlaps = find_overlaps(documents, benchmark, rule)
+    # Without their ids, the copies of an item are one item and meet each document once.
+    overlaps = find_overlaps(documents, benchmark.select(F.lit(0).alias("item_id"), "text"), rule)
     return without(documents, overlaps.select(*DOCUMENT_KEY).distinct())
 
 
@@ -108,25 +110,39 @@ def _seeds(texts: DataFrame, keys: tuple[str, ...], rule: OverlapRule) -> DataFr
     )
 
 
-def _alignments(documents: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Per document with hits: each `item`, `shift` and range of item words to compare."""
-    item_seeds = save(_seeds(items, ("item",), rule).withColumnRenamed("position", "item_position"))
+def _possibly_known(probes: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """The `probes` that pass a blocked Bloom filter of `item_seeds`, ahead of any shuffle.
 
-    # A blocked Bloom filter stops almost all document seeds ahead of the shuffle.
+    The filter has as many blocks as the broadcast budget allows; only those in use are sent.
+    """
     seed = F.col("seed")
-    block = F.pmod(seed, F.lit(_FILTER_BLOCKS))
+    block = F.pmod(seed, F.lit(max(broadcast_budget(probes.sparkSession) // _BLOCK_BYTES, 1)))
     one = F.lit(1).cast("bigint")
     places = (F.shiftright(seed, low).bitwiseAND(63).cast("int") for low in (32, 40, 48))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
     bloom = item_seeds.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("known"))
+    may_be_known = (block == F.col("block")) & (F.col("known").bitwiseAND(bits) == bits)
+    return probes.join(F.broadcast(bloom), may_be_known, "left_semi")
+
 
+def _equal_seeds(probes: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """Join on `seed`. In a shuffle, the documents that share a passage are dealt over salts."""
+    if Lookup.of_stored(item_seeds, ()).is_small:
+        return probes.join(F.broadcast(item_seeds), "seed")
+    salted = probes.withColumn("salt", F.pmod(F.hash(*DOCUMENT_KEY), F.lit(_SALTS)))
+    copies = item_seeds.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies.hint("merge"), ["seed", "salt"]).drop("salt")
+
+
+def _alignments(documents: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Per document with hits: each `item`, `shift` and range of item words to compare."""
+    item_seeds = save(_seeds(items, ("item",), rule).withColumnRenamed("position", "item_position"))
     texts = documents.select("doc_id", text_hash(), _words().alias("words"))
-    may_be_known = (block == F.col("block")) & (F.col("known").bitwiseAND(bits) == bits)
-    probes = _seeds(texts, DOCUMENT_KEY, rule).join(F.broadcast(bloom), may_be_known, "left_semi")
+    probes = _possibly_known(_seeds(texts, DOCUMENT_KEY, rule), item_seeds)
 
     shift = (F.col("position") - F.col("item_position")).alias("shift")
     hits = (
-        probes.join(item_seeds, "seed")
+        _equal_seeds(probes, item_seeds)
         .groupBy(*DOCUMENT_KEY, "item", shift)
         .agg(F.min("item_position").alias("first"), F.max("item_position").alias("last"))
     )

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from pagetide.llm import decontamination
 from pagetide.llm.decontamination import OverlapRule, decontaminate, find_overlaps
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import documents, edited, odd_documents, prose, text, with_clashes
@@ -55,6 +56,21 @@ def test_a_passage_with_every_fourth_word_replaced_is_dropped(spark):
     assert_same_rows(decontaminate(rows, benchmark), rows.where("doc_id = 1"))
 
 
+def test_copies_of_an_item_meet_each_document_once(spark, monkeypatch, nothing_fits_a_broadcast):
+    verify, compared = decontamination._verified, []
+
+    def counting(pairs, rule):
+        compared.append(pairs.count())
+        return verify(pairs, rule)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    leak = text(-1000, 20)
+    rows = documents(spark, [f"{text(n, 20)} {leak}" if n % 3 else text(n) for n in range(90)])
+    benchmark = frame(spark, [(n, leak) for n in range(200)], BENCHMARK)
+    assert_same_rows(decontaminate(rows, benchmark), rows.where("doc_id % 3 = 0"))
+    assert compared == [60]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="spoilt"):
         OverlapRule(masks=("11111",))
