@@ -12,6 +12,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.arrays import hash_strings
+from pagetide.llm.arrays import hash_strings, ranges
 from pagetide.llm.batches import Columns, annotate, chunks, map_batches
 from pagetide.llm.frames import save, text_hash, text_of
 from pagetide.llm.spans import SPANS, Detector, Span, by_start, detect, rewrite_all
@@ -30,6 +31,7 @@ from pagetide.operators.joins import Lookup
 REMOVED = "[removed]"
 
 _PENDING_COUNTS = 1_000_000
+_MENTIONS_AT_ONCE = 2048
 
 
 def _digits(text: str) -> str:
@@ -78,6 +80,10 @@ class Policy:
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if isinstance(self.protected, str) or not all(map(str.strip, self.protected)):
+            raise ValueError("`protected` must be a list of phrases, none of them blank")
+
     @property
     def detectors(self) -> tuple[Detector, ...]:
         if not self.protected:
@@ -221,28 +227,37 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches):
-            found = detect(chunk["text"], policy.detectors)
-            chunk = chunk.filter(pa.array([bool(spans) for spans in found]))
-            terms = _Terms.of(chunk["text"], policy)
-            rows, entities, contexts = [], [], []
-            for row, spans in enumerate(filter(None, found)):
-                text, near = chunk["text"][row].as_py(), defaultdict(list)
-                outside, places = terms.locate(row, spans)
-                for span, place in zip(spans, places):
-                    first = max(place - policy.context_words, 0)
-                    near[_entity(text, span)].append(outside[first : place + policy.context_words])
-                rows += [row] * len(near)
-                entities += near
-                contexts += [terms.hashes_at(np.concatenate(parts)) for parts in near.values()]
-            yield {
-                "text_hash": chunk["text_hash"].take(pa.array(rows, pa.int64())),
-                "entity": hash_strings(pa.array(entities, pa.string())).view(np.int64),
-                "terms": contexts,
-            }
+            contexts = _contexts(chunk, policy)
+            while some := list(islice(contexts, _MENTIONS_AT_ONCE)):
+                text_hashes, entities, terms = zip(*some)
+                entities = hash_strings(pa.array(entities, pa.string())).view(np.int64)
+                yield {"text_hash": text_hashes, "entity": entities, "terms": terms}
 
     return map_batches(texts, work, "text_hash bigint, entity bigint, terms array<bigint>")
 
 
+def _contexts(chunk: pa.RecordBatch, policy: Policy) -> Iterator[tuple[int, str, np.ndarray]]:
+    """The mentions one by one, since in a list of addresses they far outweigh the text."""
+    found = detect(chunk["text"], policy.detectors)
+    chunk = chunk.filter(pa.array([bool(spans) for spans in found]))
+    terms = _Terms.of(chunk["text"], policy)
+    for row, spans in enumerate(filter(None, found)):
+        text, occurrences = chunk["text"][row].as_py(), defaultdict(list)
+        outside, places = terms.locate(row, spans)
+        for span, place in zip(spans, places):
+            occurrences[_entity(text, span)].append(place)
+        for entity, own in occurrences.items():
+            around = outside[_around(np.array(own), policy.context_words, len(outside))]
+            yield chunk["text_hash"][row].as_py(), entity, terms.hashes_at(around)
+
+
+def _around(places: np.ndarray, reach: int, length: int) -> np.ndarray:
+    """Of `length` words, those up to `reach` before or after any of the rising `places`, once."""
+    ends = np.minimum(places + reach, length)
+    starts = np.maximum(places - reach, np.append(0, ends[:-1]))
+    return ranges(starts, ends - starts)
+
+
 def _entity(text: str, span: Span) -> str:
     """One spelling for the ways in which an entity can be written."""
     written = text[span.start : span.end]

@@ -78,6 +78,29 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, reques
     assert marked == ["Quillfeather", "Zembla", "94117", "oboist", "q@example.org"]
 
 
+def test_long_lists_of_addresses_are_masked_whole(spark):
+    directory = " ".join(f"n{n} a{n}@example.org" for n in range(5000))
+    log = "from 10.0.0.1 " * 100_000
+    found = sanitise(documents(spark, [directory, log, "a@example.org"])).select("doc_id", "text")
+    masked = [" ".join(f"n{n} [email]" for n in range(5000)), "from [ip] " * 100_000, "[email]"]
+    assert_same_rows(found, list(enumerate(masked)))
+
+
+def test_only_terms_near_an_occurrence_give_an_entity_away(spark):
+    body = "aa bb cc {0} dd {0} ee ff gg hh ii {0} jj"
+    texts = [f"{text(n, 9)} {body.format('q@example.org')}" for n in range(3)]
+    others = [text(n, 9) for n in range(10, 40)]
+    found = sorted(sanitise(documents(spark, texts + others), Policy(context_words=2)).collect())
+    marked = [texts[0][span.start : span.end] for span in found[0].spans if span.kind == "term"]
+    assert marked == "bb cc dd ee ff hh ii jj".split()
+
+
+@pytest.mark.parametrize("protected", [[""], ["glimmer pox", " "], "pox"])
+def test_phrases_that_would_match_everywhere_are_refused(protected):
+    with pytest.raises(ValueError, match="phrases"):
+        Policy(protected=protected)
+
+
 def test_the_query_counts_and_lists_overlapping_spans(spark, tmp_path):
     body = "\N{GRINNING FACE} 10.0.0.1@a.b +1 (202) 555-0100, 4111-1111-1111-1111"
     documents(spark, [body, None]).write.parquet(str(tmp_path / "documents.parquet"))
