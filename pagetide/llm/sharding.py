@@ -25,7 +25,8 @@ def hilbert_shards(
     cell that holds much of the table is cut like any other stretch.
 
     Null ranks lowest, repeated rows each get a slot, and with fewer rows than shards some stay
-    empty. Input columns named like an output are replaced.
+    empty. Input columns named like an output are replaced, and all others pass through unread,
+    whatever their length. An empty table gives no rows.
     """
     if shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Needs at least one shard, and a curve index of 1 to 63 bits")

@@ -40,7 +40,8 @@ def judge_urls(
 
     A null URL, or one without `://`, has an empty host and path. Every row is kept, with null or
     repeated keys too, and input columns named like an output are replaced. Rules without a host or
-    a valid verdict are ignored, and a null rule path fits every path.
+    a valid verdict are ignored, and a null rule path fits every path. Without rules every URL gets
+    the `default`, and an empty table of pages gives no rows.
     """
     entries = _entries(rules, prefix_bytes)
     url = text_of("url")
