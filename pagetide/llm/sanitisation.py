@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import islice
 
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.llm.arrays import hash_strings, ranges
@@ -32,6 +32,8 @@ REMOVED = "[removed]"
 
 _PENDING_COUNTS = 1_000_000
 _MENTIONS_AT_ONCE = 2048
+# Shorter words turn up inside longer ones by accident.
+_SHORTEST_PART = 3
 
 
 def _digits(text: str) -> str:
@@ -66,8 +68,13 @@ class Policy:
     """What is protected, and when a term gives it away.
 
     A term does so if it discloses over `max_disclosure` of an entity's information, judging by the
-    texts in which it stands within `context_words` of the entity. It takes `min_texts` different
-    such texts to show this. `protected` phrases are entities besides the `IDENTIFIERS`.
+    texts in which it stands within `context_words` of the entity. `protected` phrases are entities
+    besides the `IDENTIFIERS`.
+
+    Any rare word of a text seems to disclose an entity seen only there. So each different text that
+    the two share is taken for a `coincidence` with this probability, and the disclosure is weighted
+    by the chance that not all are. A term spelled in the entity, like a name in an address, is no
+    coincidence and counts in full from the first text on.
 
     `broader` maps lower-case words to their class, such as "oslo" to "city"; the class of a number
     of four or more digits is its first two. A term becomes its class unless that is too telling as
@@ -75,7 +82,7 @@ class Policy:
     """
 
     max_disclosure: float = 0.8
-    min_texts: int = 3
+    coincidence: float = 0.25
     context_words: int = 100
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -83,6 +90,8 @@ class Policy:
     def __post_init__(self) -> None:
         if isinstance(self.protected, str) or not all(map(str.strip, self.protected)):
             raise ValueError("`protected` must be a list of phrases, none of them blank")
+        if not 0 <= self.coincidence <= 1:
+            raise ValueError("`coincidence` must be a probability")
 
     @property
     def detectors(self) -> tuple[Detector, ...]:
@@ -92,6 +101,10 @@ class Policy:
         named = Detector("protected", rf"(?i)(?<!\w)(?:{phrases})(?!\w)", f"(?i:{phrases})")
         return (*IDENTIFIERS, named)
 
+    def trust(self, texts: Column) -> Column:
+        """The chance that meeting in so many different `texts` is no coincidence."""
+        return 1 - F.pow(F.lit(self.coincidence), texts)
+
     def classes(self, words: pa.Array) -> pa.Array:
         """Each word's class in brackets, or null."""
         known = pc.index_in(words, pa.array(list(self.broader), pa.string()))
@@ -167,6 +180,21 @@ class _Terms:
         outside = own[opened == closed]
         return outside, np.searchsorted(words.starts[outside], starts)
 
+    def spelled_in(self, text: int, entities: Iterable[str]) -> Iterator[list[int]]:
+        """For each entity, the hashes of the text's words that are its words or parts of them."""
+        words = self.words
+        codes = np.unique(words.codes[slice(*words.bounds[text : text + 2])])
+        hashes = dict(zip(words.spellings[codes], words.hashes[codes].view(np.int64).tolist()))
+        lengths = {length for length in map(len, hashes) if length >= _SHORTEST_PART}
+        for entity in entities:
+            parts = (
+                word[start : start + length]
+                for word in re.findall("[0-9a-z\x80-\U0010ffff]+", entity.partition(":")[2])
+                for length in {len(word), *lengths}
+                for start in range(len(word) - length + 1)
+            )
+            yield list({hashes[part] for part in parts if part in hashes})
+
     def hashes_at(self, places: np.ndarray) -> np.ndarray:
         codes = self.words.codes[places]
         both = [self.words.hashes[codes], self.class_hashes[codes[self.has_class[codes]]]]
@@ -179,22 +207,26 @@ def _telling_terms(documents: DataFrame, policy: Policy) -> DataFrame:
     mentions = save(
         _mentions(texts, policy)
         .groupBy("text_hash", "entity")
-        .agg(F.count("*").alias("copies"), F.first("terms").alias("terms"))
+        .agg(F.count("*").alias("copies"), *(F.first(n).alias(n) for n in ("terms", "parts")))
+    )
+    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
+    contexts = (
+        Lookup.of(entities, ["entity"])
+        .attach(mentions)
+        .withColumn("term", F.explode("terms"))
+        .withColumn("spelled", F.array_contains("parts", F.col("term")))
+        .drop("terms", "parts")
     )
-    evidence = (F.count("*") >= policy.min_texts).alias("evident")
-    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"), evidence)
-    entities = Lookup.of(entities.where("evident").drop("evident"), ["entity"])
-    contexts = entities.attach(mentions).withColumn("term", F.explode("terms")).drop("terms")
 
     total = F.lit(float(documents.count()))
     information = F.log(total / F.col("with_entity"))
     disclosed = information + F.log(F.col("together") / F.col("with_term"))
+    trust = F.when(F.col("spelled"), 1.0).otherwise(policy.trust(F.col("texts")))
     risky = (
-        contexts.groupBy("entity", "with_entity", "term")
-        .agg(F.sum("copies").alias("together"), evidence)
-        .where("evident")
+        contexts.groupBy("entity", "with_entity", "term", "spelled")
+        .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
         .join(save(_document_counts(texts, policy)), "term")
-        .where(disclosed > policy.max_disclosure * information)
+        .where(trust * disclosed > policy.max_disclosure * information)
     )
     risky = Lookup.of(risky.select("entity", "term"), ["entity", "term"])
     return risky.attach(contexts).groupBy("text_hash").agg(F.collect_set("term").alias("terms"))
@@ -229,14 +261,15 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
         for chunk in chunks(batches):
             contexts = _contexts(chunk, policy)
             while some := list(islice(contexts, _MENTIONS_AT_ONCE)):
-                text_hashes, entities, terms = zip(*some)
+                text_hashes, entities, terms, parts = zip(*some)
                 entities = hash_strings(pa.array(entities, pa.string())).view(np.int64)
-                yield {"text_hash": text_hashes, "entity": entities, "terms": terms}
+                yield {"text_hash": text_hashes, "entity": entities, "terms": terms, "parts": parts}
 
-    return map_batches(texts, work, "text_hash bigint, entity bigint, terms array<bigint>")
+    schema = "text_hash bigint, entity bigint, terms array<bigint>, parts array<bigint>"
+    return map_batches(texts, work, schema)
 
 
-def _contexts(chunk: pa.RecordBatch, policy: Policy) -> Iterator[tuple[int, str, np.ndarray]]:
+def _contexts(chunk: pa.RecordBatch, policy: Policy) -> Iterator[tuple]:
     """The mentions one by one, since in a list of addresses they far outweigh the text."""
     found = detect(chunk["text"], policy.detectors)
     chunk = chunk.filter(pa.array([bool(spans) for spans in found]))
@@ -246,9 +279,9 @@ def _contexts(chunk: pa.RecordBatch, policy: Policy) -> Iterator[tuple[int, str,
         outside, places = terms.locate(row, spans)
         for span, place in zip(spans, places):
             occurrences[_entity(text, span)].append(place)
-        for entity, own in occurrences.items():
+        for (entity, own), parts in zip(occurrences.items(), terms.spelled_in(row, occurrences)):
             around = outside[_around(np.array(own), policy.context_words, len(outside))]
-            yield chunk["text_hash"][row].as_py(), entity, terms.hashes_at(around)
+            yield chunk["text_hash"][row].as_py(), entity, terms.hashes_at(around), parts
 
 
 def _around(places: np.ndarray, reach: int, length: int) -> np.ndarray:

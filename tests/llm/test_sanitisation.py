@@ -78,6 +78,29 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark, reques
     assert marked == ["Quillfeather", "Zembla", "94117", "oboist", "q@example.org"]
 
 
+def marked_terms(spark, texts, policy=Policy()):
+    """The terms marked in each of `texts`, in a corpus that also has texts without entities."""
+    others = [f"the {text(n, 9)}" for n in range(1000, 1060)]
+    found = sorted(sanitise(documents(spark, texts + others), policy).collect())
+    return [
+        [body[span.start : span.end] for span in row.spans if span.kind == "term"]
+        for body, row in zip(texts, found)
+    ]
+
+
+def test_entities_of_one_or_two_texts_are_scored_and_chance_words_stay(spark):
+    texts = [f"Quillfeather {text(0, 9)} the the.quillfeather@example.org"]
+    texts += [f"Marzipan {text(1, 9)} jmarzipan7@example.org"] * 3
+    texts += [f"Thistledown {text(n, 9)} +1 202 555 0100" for n in (2, 3)]
+    expected = [["Quillfeather"], *[["Marzipan"]] * 3, *[["Thistledown"]] * 2]
+    assert marked_terms(spark, texts) == expected
+
+
+def test_one_text_is_evidence_enough_for_a_strict_policy(spark):
+    strict = Policy(max_disclosure=0.7)
+    assert marked_terms(spark, ["the Thistledown 10.0.0.1"], strict) == [["Thistledown"]]
+
+
 def test_long_lists_of_addresses_are_masked_whole(spark):
     directory = " ".join(f"n{n} a{n}@example.org" for n in range(5000))
     log = "from 10.0.0.1 " * 100_000
