@@ -1,18 +1,16 @@
 """Removing personal data, and the terms from which it could be inferred.
 
 Patterns find the protected entities: addresses, card and telephone numbers, and any phrases that
-the caller names. Masking them is not enough if a name next to one gives it away. Following Sanchez
-and Batet (2016), an entity carries `log(N / documents with it)` of information. A term discloses
-as much of that as their pointwise mutual information in the corpus.
+the caller names. Masking them is not enough if a name in the text gives one away. Following
+Sanchez and Batet (2016), an entity carries `log(N / documents with it)` of information. A term
+discloses as much of that as their pointwise mutual information in the corpus.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.llm.arrays import hash_strings, ranges
+from pagetide.llm.arrays import hash_strings
 from pagetide.llm.batches import Columns, annotate, chunks, map_batches
 from pagetide.llm.frames import save, text_hash, text_of
 from pagetide.llm.spans import SPANS, Detector, Span, by_start, detect, rewrite_all
@@ -31,9 +29,9 @@ from pagetide.operators.joins import Lookup
 REMOVED = "[removed]"
 
 _PENDING_COUNTS = 1_000_000
-_MENTIONS_AT_ONCE = 2048
 # Shorter words turn up inside longer ones by accident.
 _SHORTEST_PART = 3
+_ENTITIES = "array<struct<entity: bigint, parts: array<bigint>>>"
 
 
 def _digits(text: str) -> str:
@@ -68,8 +66,8 @@ class Policy:
     """What is protected, and when a term gives it away.
 
     A term does so if it discloses over `max_disclosure` of an entity's information, judging by the
-    texts in which it stands within `context_words` of the entity. `protected` phrases are entities
-    besides the `IDENTIFIERS`.
+    texts that hold both, however far apart. `protected` phrases are entities besides the
+    `IDENTIFIERS`.
 
     Any rare word of a text seems to disclose an entity seen only there. So each different text that
     the two share is taken for a `coincidence` with this probability, and the disclosure is weighted
@@ -83,7 +81,6 @@ class Policy:
 
     max_disclosure: float = 0.8
     coincidence: float = 0.25
-    context_words: int = 100
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
 
@@ -120,8 +117,9 @@ def sanitise(
 ) -> DataFrame:
     """Per row: the columns in `keep`, the `spans` of personal data and the `text` without it.
 
-    An entity becomes its kind in brackets. A term that gives away an entity near it is generalised
-    or removed throughout that text, as a span of kind `term`. Texts with no entity are unchanged.
+    An entity becomes its kind in brackets. A term that gives away an entity of its text is
+    generalised or removed throughout it, as a span of kind `term`. Texts with no entity are
+    unchanged.
 
     A null text has no spans and stays null. Null ids and repeated rows are treated like any other,
     the two outputs replace kept columns of their names, and an empty table gives no rows.
@@ -168,8 +166,8 @@ class _Terms:
         counts = np.concatenate([np.bincount(codes), np.ones_like(classes)])
         return pa.table({"term": terms, "texts": counts})
 
-    def locate(self, text: int, spans: list[Span]) -> tuple[np.ndarray, np.ndarray]:
-        """A text's words outside its `spans`, and how many of them come before each span."""
+    def outside(self, text: int, spans: list[Span]) -> np.ndarray:
+        """A text's words outside its `spans`."""
         words = self.words
         first, last = words.text_bounds[text : text + 2]
         opens = np.append(classify(words.data[first:last], OPENS_CHARACTER), True)
@@ -177,13 +175,15 @@ class _Terms:
         own = np.arange(*words.bounds[text : text + 2])
         opened = np.searchsorted(starts, words.ends[own])
         closed = np.searchsorted(np.sort(ends), words.starts[own], "right")
-        outside = own[opened == closed]
-        return outside, np.searchsorted(words.starts[outside], starts)
+        return own[opened == closed]
 
-    def spelled_in(self, text: int, entities: Iterable[str]) -> Iterator[list[int]]:
-        """For each entity, the hashes of the text's words that are its words or parts of them."""
+    def codes_of(self, text: int) -> np.ndarray:
+        """The distinct words of a text."""
+        return np.unique(self.words.codes[slice(*self.words.bounds[text : text + 2])])
+
+    def spelled_in(self, codes: np.ndarray, entities: Iterable[str]) -> Iterator[list[int]]:
+        """For each entity, the hashes of those of `codes` that are its words or parts of them."""
         words = self.words
-        codes = np.unique(words.codes[slice(*words.bounds[text : text + 2])])
         hashes = dict(zip(words.spellings[codes], words.hashes[codes].view(np.int64).tolist()))
         lengths = {length for length in map(len, hashes) if length >= _SHORTEST_PART}
         for entity in entities:
@@ -195,8 +195,7 @@ class _Terms:
             )
             yield list({hashes[part] for part in parts if part in hashes})
 
-    def hashes_at(self, places: np.ndarray) -> np.ndarray:
-        codes = self.words.codes[places]
+    def hashes_of(self, codes: np.ndarray) -> np.ndarray:
         both = [self.words.hashes[codes], self.class_hashes[codes[self.has_class[codes]]]]
         return np.unique(np.concatenate(both)).view(np.int64)
 
@@ -204,32 +203,70 @@ class _Terms:
 def _telling_terms(documents: DataFrame, policy: Policy) -> DataFrame:
     """Per `text_hash`, the hashes of the `terms` that disclose too much of an entity in it."""
     texts = documents.select(text_hash(), text_of().alias("text"))
-    mentions = save(
-        _mentions(texts, policy)
-        .groupBy("text_hash", "entity")
-        .agg(F.count("*").alias("copies"), *(F.first(n).alias(n) for n in ("terms", "parts")))
-    )
-    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    contexts = (
-        Lookup.of(entities, ["entity"])
-        .attach(mentions)
-        .withColumn("term", F.explode("terms"))
-        .withColumn("spelled", F.array_contains("parts", F.col("term")))
-        .drop("terms", "parts")
+    holders = save(
+        _holders(texts, policy)
+        .groupBy("text_hash")
+        .agg(F.count("*").alias("copies"), *(F.first(n).alias(n) for n in ("entities", "terms")))
     )
-
     total = F.lit(float(documents.count()))
+    pairs = _pairs(holders, save(_document_counts(texts, policy)), total, policy)
+
     information = F.log(total / F.col("with_entity"))
     disclosed = information + F.log(F.col("together") / F.col("with_term"))
     trust = F.when(F.col("spelled"), 1.0).otherwise(policy.trust(F.col("texts")))
+    key = ["entity", "term", "spelled"]
     risky = (
-        contexts.groupBy("entity", "with_entity", "term", "spelled")
+        pairs.groupBy(*key, "with_entity", "with_term")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-        .join(save(_document_counts(texts, policy)), "term")
         .where(trust * disclosed > policy.max_disclosure * information)
     )
-    risky = Lookup.of(risky.select("entity", "term"), ["entity", "term"])
-    return risky.attach(contexts).groupBy("text_hash").agg(F.collect_set("term").alias("terms"))
+    risky = Lookup.of(risky.select(*key), key)
+    return risky.attach(pairs).groupBy("text_hash").agg(F.collect_set("term").alias("terms"))
+
+
+def _pairs(holders: DataFrame, counts: DataFrame, total: Column, policy: Policy) -> DataFrame:
+    """Per text, each `entity` with each `term` that could disclose too much of it.
+
+    A pair is left out only if it would be safe even with the term in every text of the entity.
+    Entities with the same texts score alike, so but for the terms `spelled` in them they go as one.
+    """
+    mentions = holders.select("text_hash", "copies", F.inline("entities"))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.count("*").alias("texts"),
+        F.bit_xor("text_hash").alias("text_set"),
+    )
+    mentions = save(Lookup.of(entities, ["entity"]).attach(mentions))
+    parts = mentions.select(
+        "text_hash", "copies", "entity", "with_entity", F.explode("parts").alias("term")
+    )
+    group = F.struct(F.col("text_set").alias("entity"), "with_entity")
+    groups = Lookup.of(
+        mentions.where(policy.trust(F.col("texts")) > policy.max_disclosure)
+        .groupBy("text_hash")
+        .agg(F.collect_set(group).alias("groups"), F.max("with_entity").alias("with_entity")),
+        ["text_hash"],
+    )
+    words = groups.attach(holders).select(
+        "text_hash", "copies", "with_entity", F.explode("terms").alias("term")
+    )
+
+    with_entity = F.max("with_entity")
+    ceiling = F.ceil(with_entity * F.pow(total / with_entity, F.lit(1 - policy.max_disclosure)))
+    rare = Lookup.of(
+        words.unionByName(parts.drop("entity"))
+        .groupBy("term")
+        .agg(ceiling.alias("ceiling"))
+        .join(counts, "term")
+        .where(F.col("with_term") <= F.col("ceiling"))
+        .drop("ceiling"),
+        ["term"],
+    )
+    others = groups.attach(save(rare.attach(words.drop("with_entity")))).select(
+        "text_hash", "copies", "term", "with_term", F.inline("groups")
+    )
+    spelled = rare.attach(parts).withColumn("spelled", F.lit(True))
+    return spelled.unionByName(others.withColumn("spelled", F.lit(False)))
 
 
 def _document_counts(texts: DataFrame, policy: Policy) -> DataFrame:
@@ -254,41 +291,27 @@ def _document_counts(texts: DataFrame, policy: Policy) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("texts").alias("with_term"))
 
 
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per document and hashed `entity` in it, the distinct `terms` around its occurrences."""
+def _holders(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Per document with `entities`: those, each with its `parts`, and all distinct `terms`."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks(batches):
-            contexts = _contexts(chunk, policy)
-            while some := list(islice(contexts, _MENTIONS_AT_ONCE)):
-                text_hashes, entities, terms, parts = zip(*some)
-                entities = hash_strings(pa.array(entities, pa.string())).view(np.int64)
-                yield {"text_hash": text_hashes, "entity": entities, "terms": terms, "parts": parts}
+            if rows := list(_contents(chunk, policy)):
+                yield dict(zip(("text_hash", "entities", "terms"), zip(*rows)))
 
-    schema = "text_hash bigint, entity bigint, terms array<bigint>, parts array<bigint>"
-    return map_batches(texts, work, schema)
+    return map_batches(texts, work, f"text_hash bigint, entities {_ENTITIES}, terms array<bigint>")
 
 
-def _contexts(chunk: pa.RecordBatch, policy: Policy) -> Iterator[tuple]:
-    """The mentions one by one, since in a list of addresses they far outweigh the text."""
+def _contents(chunk: pa.RecordBatch, policy: Policy) -> Iterator[tuple[int, list, np.ndarray]]:
     found = detect(chunk["text"], policy.detectors)
     chunk = chunk.filter(pa.array([bool(spans) for spans in found]))
     terms = _Terms.of(chunk["text"], policy)
     for row, spans in enumerate(filter(None, found)):
-        text, occurrences = chunk["text"][row].as_py(), defaultdict(list)
-        outside, places = terms.locate(row, spans)
-        for span, place in zip(spans, places):
-            occurrences[_entity(text, span)].append(place)
-        for (entity, own), parts in zip(occurrences.items(), terms.spelled_in(row, occurrences)):
-            around = outside[_around(np.array(own), policy.context_words, len(outside))]
-            yield chunk["text_hash"][row].as_py(), entity, terms.hashes_at(around), parts
-
-
-def _around(places: np.ndarray, reach: int, length: int) -> np.ndarray:
-    """Of `length` words, those up to `reach` before or after any of the rising `places`, once."""
-    ends = np.minimum(places + reach, length)
-    starts = np.maximum(places - reach, np.append(0, ends[:-1]))
-    return ranges(starts, ends - starts)
+        text, codes = chunk["text"][row].as_py(), terms.codes_of(row)
+        names = list({_entity(text, span) for span in spans})
+        hashes = hash_strings(pa.array(names, pa.string())).view(np.int64).tolist()
+        entities = list(zip(hashes, terms.spelled_in(codes, names)))
+        yield chunk["text_hash"][row].as_py(), entities, terms.hashes_of(codes)
 
 
 def _entity(text: str, span: Span) -> str:
@@ -303,7 +326,7 @@ def _sanitised(chunk: pa.RecordBatch, policy: Policy) -> Columns:
     for row in pc.indices_nonzero(chunk["terms"].is_valid()).to_pylist():
         terms = _Terms.of(chunk["text"].slice(row, 1), policy)
         telling = chunk["terms"][row].values.to_numpy().view(np.uint64)
-        outside, _ = terms.locate(0, found[row])
+        outside = terms.outside(0, found[row])
         places = outside[np.isin(terms.words.hashes, telling)[terms.words.codes[outside]]]
         safe_class = terms.has_class & ~np.isin(terms.class_hashes, telling)
         substitutes = pc.if_else(safe_class, terms.classes, REMOVED).take(terms.words.codes[places])

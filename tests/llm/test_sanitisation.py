@@ -109,13 +109,18 @@ def test_long_lists_of_addresses_are_masked_whole(spark):
     assert_same_rows(found, list(enumerate(masked)))
 
 
-def test_only_terms_near_an_occurrence_give_an_entity_away(spark):
-    body = "aa bb cc {0} dd {0} ee ff gg hh ii {0} jj"
-    texts = [f"{text(n, 9)} {body.format('q@example.org')}" for n in range(3)]
-    others = [text(n, 9) for n in range(10, 40)]
-    found = sorted(sanitise(documents(spark, texts + others), Policy(context_words=2)).collect())
-    marked = [texts[0][span.start : span.end] for span in found[0].spans if span.kind == "term"]
-    assert marked == "bb cc dd ee ff hh ii jj".split()
+def test_terms_give_an_entity_away_from_anywhere_in_the_text(spark):
+    body = "aa {1} bb cc {0} dd {0} ee ff {1} gg {1} hh ii {0} jj"
+    far = "the " * 500
+    texts = [f"{text(n, 9)} {body.format('q@example.org', far)}" for n in range(3)]
+    texts += [f"Marzipan {far} marzipan@post.test"]
+    expected = [*["aa bb cc dd ee ff gg hh ii jj".split()] * 3, ["Marzipan"]]
+    assert marked_terms(spark, texts) == expected
+
+
+def test_a_name_meets_its_address_also_where_it_stands_only_inside_it(spark):
+    texts = [f"{'Marzipan' * (n == 0)} {text(n, 9)} marzipan@post.test" for n in range(6)]
+    assert marked_terms(spark, texts) == [["Marzipan"], *[[]] * 5]
 
 
 @pytest.mark.parametrize("protected", [[""], ["glimmer pox", " "], "pox"])
