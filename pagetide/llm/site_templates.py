@@ -1,13 +1,15 @@
 """The main text of web pages, found by deleting what their site repeats.
 
-Every element subtree is hashed by its tags and text, and the hashes are counted per host. Subtrees
-that recur on many of a host's pages are its template. What recurrence cannot show, such as one
-page's comments or the menu of a host with a single page, is then judged by its markup.
+Every element subtree is hashed by its tags and text, and the hashes are counted per section: a
+whole host, or a folder of it with all below. Subtrees that recur on many of a section's pages are
+its template. What recurrence cannot show, such as one page's comments or the menu of a host with a
+single page, is then judged by its markup.
 """
 
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,10 +21,13 @@ from pagetide.llm.html_outline import ARTICLE, FURNITURE, HEADER, MAIN, Subtree,
 from pagetide.llm.url_filter import host_of
 from pagetide.operators.joins import Lookup
 
+_HOST_LISTS = ("around", "within")
+_FOLDER_LISTS = ("folder_around", "folder_within")
+
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On at least `pages` of a host's distinct pages, which are at least `share` of them."""
+    """On at least `pages` of a section's distinct pages, which are at least `share` of them."""
 
     pages: int
     share: float
@@ -38,7 +43,8 @@ def extract_main_text(
 
     Blocks are joined by a blank line, with character references decoded and white space collapsed.
     Articles quote and copy each other, so a subtree inside one must meet the stricter
-    `within_article`, and an article is never deleted for recurring as a whole.
+    `within_article`. What does is deleted before the article is looked for, whatever its length,
+    unless that leaves the page no text of its own.
 
     Null html gives the empty text. A page without a host has no template. Copies of a page count
     once, but each row is returned, with a null id too. The outputs replace kept columns of their
@@ -46,22 +52,27 @@ def extract_main_text(
     """
     rows = pages.select(
         host_of(text_of("url")).alias("host"),
+        _folder_of(text_of("url")).alias("folder"),
         text_of("html").alias("html"),
         F.struct("*").dropFields("html").alias("other_columns"),
     )
-    templates = Lookup.of(site_templates(rows, around_article, within_article), ["host"])
+    by_host, by_folder = site_templates(rows, around_article, within_article)
 
     def extract(chunk: pa.RecordBatch) -> Columns:
+        def lists(row: int, names: Sequence[str]) -> list[set[int]]:
+            return [set(chunk[name][row].as_py() or ()) for name in names]
+
         known, results = {}, []
         for row, host in enumerate(chunk["host"].to_pylist()):
             if host not in known:
-                known[host] = [set(chunk[name][row].as_py() or ()) for name in ("around", "within")]
-            results.append(_main_text(outline(chunk["html"][row].as_py()), *known[host]))
+                known[host] = lists(row, _HOST_LISTS)
+            page = outline(chunk["html"][row].as_py())
+            results.append(_main_text(page, *known[host], *lists(row, _FOLDER_LISTS)))
         return dict(zip(("text", "template_chars"), zip(*results)))
 
     return annotate(
-        templates.attach(rows, "left"),
-        {name: F.col(name) for name in ("html", "host", "around", "within")},
+        by_folder.attach(by_host.attach(rows, "left"), "left"),
+        {name: F.col(name) for name in ("html", "host", *_HOST_LISTS, *_FOLDER_LISTS)},
         extract,
         "text string, template_chars bigint",
         keep,
@@ -69,11 +80,13 @@ def extract_main_text(
     )
 
 
-def site_templates(pages: DataFrame, around: Recurrence, within: Recurrence) -> DataFrame:
-    """Per `host`, the hashes of the subtrees of its `html` that meet either recurrence.
+def site_templates(
+    pages: DataFrame, around: Recurrence, within: Recurrence
+) -> tuple[Lookup, Lookup]:
+    """The hashes of the subtrees of `html` that meet either recurrence, by `host` and by `folder`.
 
-    A list is at most `1 / share` times as long as the host's mean page has subtrees, however many
-    pages there are.
+    A host's list is at most `1 / share` times as long as its mean page has subtrees, however many
+    pages there are. A folder's lists hold what its sections add to those, and its pages have.
     """
 
     def hashes(chunk: pa.RecordBatch) -> Columns:
@@ -83,37 +96,118 @@ def site_templates(pages: DataFrame, around: Recurrence, within: Recurrence) ->
 
     hosted = pages.where(F.col("host") != "")
     outputs = "page bigint, subtrees array<bigint>"
-    distinct = annotate(hosted, {"html": F.col("html")}, hashes, outputs, ["host"])
-    distinct = save(distinct.dropDuplicates(["host", "page"]))
-    hosts = Lookup.of(distinct.groupBy("host").agg(F.count("*").alias("host_pages")), ["host"])
-    counts = save(
-        distinct.select("host", F.explode("subtrees").alias("subtree"))
-        .groupBy("host", "subtree")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min(around.pages, within.pages))
+    parsed = save(annotate(hosted, {"html": F.col("html")}, hashes, outputs, ["host", "folder"]))
+    steps = F.split("folder", "/")
+    sections = F.transform(steps, lambda _, depth: F.xxhash64(F.slice(steps, 1, depth + 1), depth))
+    placed = parsed.select("*", F.posexplode(sections).alias("depth", "section"))
+    recurring = _recurring(placed, around, within)
+
+    def lists(names: Sequence[str]) -> list[Column]:
+        chosen = (F.collect_set(F.when(F.col(rule), F.col("subtree"))) for rule in _HOST_LISTS)
+        return [subtrees.alias(name) for subtrees, name in zip(chosen, names)]
+
+    site_wide = recurring.where("depth = 0")
+    added = (
+        recurring.where("depth > 0")
+        .join(site_wide, ["host", "subtree", *_HOST_LISTS], "left_anti")
+        .drop("depth")
+    )
+    occurrences = placed.where("depth > 0").select(
+        "host", "folder", "section", F.explode("subtrees").alias("subtree")
     )
+    local = Lookup.of(added, ["host", "section", "subtree"]).attach(occurrences)
+    return (
+        Lookup.of(site_wide.groupBy("host").agg(*lists(_HOST_LISTS)), ["host"]),
+        Lookup.of(local.groupBy("host", "folder").agg(*lists(_FOLDER_LISTS)), ["host", "folder"]),
+    )
+
 
-    def meeting(rule: Recurrence) -> Column:
-        needed = F.greatest(F.lit(rule.pages), rule.share * F.col("host_pages"))
-        return F.collect_list(F.when(F.col("pages") >= needed, F.col("subtree")))
+def _folder_of(url: Column) -> Column:
+    """The path up to, but without, its last slash."""
+    return F.regexp_replace(F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1), "/[^/]*+$", "")
 
-    lists = (meeting(around).alias("around"), meeting(within).alias("within"))
-    return hosts.attach(counts).groupBy("host").agg(*lists)
+
+def _recurring(placed: DataFrame, around: Recurrence, within: Recurrence) -> DataFrame:
+    """Each section's subtrees that meet `around` or `within`, with a flag for either."""
+    key, fewest = ["host", "depth", "section"], min(around.pages, within.pages)
+    sizes = placed.groupBy(*key).agg(F.count_distinct("page").alias("section_pages"))
+    sizes = Lookup.of(sizes.where(F.col("section_pages") >= fewest), key)
+
+    def meets(rule: Recurrence) -> Column:
+        return F.count("*") >= F.greatest(F.lit(rule.pages), rule.share * F.col("section_pages"))
+
+    return save(
+        sizes.attach(placed.drop("folder"))
+        .dropDuplicates([*key, "page"])
+        .select(*key, "section_pages", F.explode("subtrees").alias("subtree"))
+        .groupBy(*key, "section_pages", "subtree")
+        .agg(meets(around).alias("around"), meets(within).alias("within"))
+        .where(F.col("around") | F.col("within"))
+        .drop("section_pages")
+    )
 
 
-def _main_text(page: list[Subtree], around: set[int], within: set[int]) -> tuple[str, int]:
-    furniture = _covered(page, range(len(page)), lambda s: _is(FURNITURE, s, page))
-    top = _article(page, furniture, within)
+def _main_text(
+    page: list[Subtree],
+    around: set[int],
+    within: set[int],
+    folder_around: set[int],
+    folder_within: set[int],
+) -> tuple[str, int]:
+    """Delete all that recurs; if no text is left, only what the host repeats, and then neither."""
+    numbers = range(len(page))
+    furniture = _covered(page, numbers, lambda s: _is(FURNITURE, s, page))
+    digests = {s.digest for s in page}
+    site_wide = digests & within
+    strict = site_wide | digests & folder_within
+    loose = strict | digests & around | digests & folder_around
+    for recurring in (strict, site_wide, set()):
+        template = _covered(page, numbers, lambda s: s.digest in recurring)
+        chars, has_title = _remaining(page, template)
+        if template and not has_title[0] and _is_copy(page, template, furniture):
+            continue
+        text, deleted = _judged(page, furniture, template, loose, chars, has_title)
+        if text or not recurring:
+            break
+    return text, deleted
+
+
+def _remaining(page: list[Subtree], deleted: set[int]) -> tuple[list[int], list[bool]]:
+    """For each subtree, the characters that it has left, and whether a title is among them."""
+
+    def totals(values: list[int]) -> list[int]:
+        before = [0, *accumulate(values)]
+        return [before[s.end] - before[at] for at, s in enumerate(page)]
+
+    chars = totals([0 if at in deleted else len(s.text) for at, s in enumerate(page)])
+    titles = totals([n if s.tag == "h1" or s.role == MAIN else 0 for s, n in zip(page, chars)])
+    return chars, list(map(bool, titles))
+
+
+def _is_copy(page: list[Subtree], template: set[int], furniture: set[int]) -> bool:
+    """Whether a whole titled article recurs, with only lesser text around it, such as a banner."""
+    articles = (page[at] for at in template - furniture if page[at].role == ARTICLE)
+    longest = max((s.chars for s in articles if s.has_title), default=0)
+    return longest > page[0].chars - _chars(page, template | furniture)
+
+
+def _judged(
+    page: list[Subtree],
+    furniture: set[int],
+    template: set[int],
+    around: set[int],
+    chars: list[int],
+    has_title: list[bool],
+) -> tuple[str, int]:
+    """The text of the article in what `template` leaves, and the characters of all template."""
+    top = _article(page, furniture | template, chars, has_title)
     article = range(top, page[top].end)
 
     elsewhere = [at for at, s in enumerate(page) if at >= article.stop or s.end <= top]
-    template = _covered(page, elsewhere, lambda s: s.digest in around or s.digest in within)
-    inserts = _covered(page, article[1:], lambda s: s.digest in within)
-    if 2 * _chars(page, inserts - furniture) < page[top].chars:
-        template |= inserts
+    template = template | _covered(page, elsewhere, lambda s: s.digest in around)
 
     is_declared = page[top].role == ARTICLE
-    is_complete = is_declared or page[top].has_title
+    is_complete = is_declared or has_title[top]
 
     def is_extra(subtree: Subtree) -> bool:
         is_link_list = bool(subtree.text) and 3 * subtree.link_chars > 2 * subtree.chars
@@ -136,29 +230,29 @@ def _is(role: str, subtree: Subtree, page: list[Subtree]) -> bool:
     return subtree.role == role and not (subtree.has_title and 2 * subtree.chars > page[0].chars)
 
 
-def _article(page: list[Subtree], furniture: set[int], site_wide: set[int]) -> int:
-    """The number of the element that holds the article.
+def _article(page: list[Subtree], gone: set[int], chars: list[int], has_title: list[bool]) -> int:
+    """The number of the element that holds the article, judging by what is left of each.
 
     Unless the markup declares one, it is the element whose paragraphs have the most text of their
     own, widened to take in the title if that leaves anything out.
     """
-    root = next((at for at, s in enumerate(page) if s.role == MAIN and s.chars), 0)
+    root = next((at for at, s in enumerate(page) if s.role == MAIN and chars[at]), 0)
     prose = Counter()
     for at, run in enumerate(page[root : page[root].end], root):
-        if run.text and at not in furniture:
+        if run.text and at not in gone:
             holder = run.parent
             while holder > root and len(page[holder].children) == 1:
                 holder = page[holder].parent
-            prose[holder] += 1 if run.digest in site_wide else run.chars - run.link_chars
+            prose[holder] += run.chars - run.link_chars
 
-    declared = [at for at, s in enumerate(page) if s.role == ARTICLE and at not in furniture]
-    best = max(declared, key=lambda at: (page[at].has_title, page[at].chars), default=None)
-    if best and (page[best].has_title or 3 * page[best].chars >= prose.total()):
+    declared = [at for at, s in enumerate(page) if s.role == ARTICLE and at not in gone]
+    best = max(declared, key=lambda at: (has_title[at], chars[at]), default=None)
+    if best and (has_title[best] or 3 * chars[best] >= prose.total()):
         return best
     # Paragraphs under the title count several times, so that long comments do not outweigh them.
-    core = max(prose, key=lambda at: prose[at] * (1 + 4 * page[at].has_title), default=root)
+    core = max(prose, key=lambda at: prose[at] * (1 + 4 * has_title[at]), default=root)
     titled = core
-    while titled and not page[titled].has_title:
+    while titled and not has_title[titled]:
         titled = page[titled].parent
     return titled if page[titled].chars < page[0].chars else core
 

@@ -71,6 +71,30 @@ def test_only_recurrence_reveals_a_template_without_telling_markup(spark):
     assert_same_rows(found.select("page_id", "text"), expected)
 
 
+def test_what_a_host_or_section_repeats_goes_before_the_article_is_chosen(spark):
+    notice = text(-1, 60)
+    story = f"<article><h1>Title</h1><p>{notice}</article>"
+    whole = f"Title\n\n{notice}"
+    # Per folder: its number of pages, their markup and their text.
+    folders = {
+        "long.example": (6, f"<article><p>{{}}<p>{notice}</article>", "{}"),
+        "teaser.example": (6, f"{story}<div><h1>{{}}</h1></div>", "{}"),
+        "parts.example/en": (6, "<article><p>{}<p>In English</article>", "{}"),
+        "parts.example/de/shop": (5, "<article><p>{}<p>Sold here</article>", "{}"),
+        "parts.example/de": (9, "<article><p>{}</article>", "{}"),
+        "parts.example/fr": (1, "<article><p>{}<p>In English</article>", "{}\n\nIn English"),
+        "parts.example/story": (5, f"{story}<div>{{}}</div>", whole),
+        "copies.example": (6, f"<div><p>{notice}</div><aside>{{}}</aside>", notice),
+    }
+    rows, expected = [], []
+    for folder, (count, html, body) in folders.items():
+        for number in range(len(rows), len(rows) + count):
+            rows.append((number, f"http://{folder}/{number}", html.format(text(number, 12))))
+            expected.append((number, body.format(text(number, 12))))
+    found = extract_main_text(frame(spark, rows, PAGES))
+    assert_same_rows(found.select("page_id", "text"), expected)
+
+
 def test_pages_without_a_host_and_odd_rows_are_judged_by_their_markup(spark):
     rows = [(number or None, None, html) for number, html in enumerate(SINGLE_PAGES)] * 2
     found = extract_main_text(with_clashes(frame(spark, rows, PAGES)), keep=["page_id", "host"])
