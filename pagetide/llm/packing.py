@@ -87,8 +87,9 @@ def pack_mixture(
 
     A `source`'s target share is its tokens times its entry in `weights` (default 1), so without
     weights every window mirrors the corpus. When a queue runs dry the others share its room.
-    Sources too small for a token in every window share a queue. A cycle over several windows
-    gives longer pieces, and meets the targets over that many windows.
+    Sources too small for a token in every window share a queue, in which their documents are
+    shuffled together. A cycle over several windows gives longer pieces, and meets the targets over
+    that many windows.
 
     Documents queue in a fixed pseudo-random order, whatever the partitioning. A null text is
     empty, a null source is a source, and null ids and repeated rows are packed like any other.
@@ -101,12 +102,10 @@ def pack_mixture(
     narrow = max(tokenizer_for(definition).highest_id, separator_id) < 1 << 16
     stored_type = np.dtype("<u2" if narrow else "<u4")
 
-    queued = save(_in_buckets(_tokenized(documents, definition, separator_id, stored_type)))
-    totals = save(queued.groupBy("bucket", "source").agg(F.sum("doc_tokens").alias("tokens")))
+    tokenized = save(_tokenized(documents, definition, separator_id, stored_type))
+    totals = save(tokenized.groupBy("source").agg(F.sum("doc_tokens").alias("tokens")))
     schedule, queue = _plan(totals, weights, window * windows_per_cycle)
-    order = ["queue", "source", "bucket"]
-    starts = running_total(totals.withColumn("queue", queue), order, "tokens")
-    starts = Lookup.of(starts.select("bucket", "source", "queue", "before"), ["bucket", "source"])
+    queued = _in_order(tokenized.withColumn("queue", queue))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         # All texts are tokenized by now, so the worker can let go of the words that it remembers.
@@ -114,7 +113,7 @@ def pack_mixture(
         for chunk in chunks(batches, "ids"):
             yield _pieces(chunk, schedule, window, stored_type)
 
-    return map_batches(starts.attach(queued), work, _PIECES)
+    return map_batches(queued, work, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, padding_id: int = 0) -> DataFrame:
@@ -151,19 +150,20 @@ def _tokenized(
     return annotate(rows, {"text": text_of()}, encode, "ids binary, doc_tokens bigint", keep)
 
 
-def _in_buckets(tokenized: DataFrame) -> DataFrame:
-    """Split each source by ranges of `draw`, and add the tokens `ahead` within the `bucket`."""
+def _in_order(tokenized: DataFrame) -> DataFrame:
+    """Order each `queue` by `draw`: add the tokens `before` a range of draws, and `ahead` in it."""
     bits = (_BUCKETS_PER_PARTITION * shuffle_partitions(tokenized.sparkSession)).bit_length()
+    rows = tokenized.withColumn("bucket", F.shiftright("draw", 64 - bits))
+    key = ["queue", "bucket"]
+    totals = save(rows.groupBy(*key).agg(F.sum("doc_tokens").alias("tokens")))
+    starts = Lookup.of(running_total(totals, key, "tokens").select(*key, "before"), key)
     so_far = (
-        Window.partitionBy("bucket", "source")
-        .orderBy("draw", "doc_id")
+        Window.partitionBy(*key)
+        .orderBy("draw", "doc_id", "source")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        tokenized.withColumn("bucket", F.shiftright("draw", 64 - bits))
-        .withColumn("ahead", F.sum("doc_tokens").over(so_far) - F.col("doc_tokens"))
-        .drop("draw")
-    )
+    ahead = F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
+    return starts.attach(rows).withColumn("ahead", ahead).drop("draw")
 
 
 def _plan(
@@ -174,10 +174,9 @@ def _plan(
     Apart from those with a weight, at most `cycle_tokens` sources are large enough to be collected.
     """
     total = totals.agg(F.sum("tokens")).first()[0] or 0
-    sources = totals.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     source = F.col("source")
     weighted = source.isin(*weights.keys() - {None}) | source.isNull() & F.lit(None in weights)
-    own = dict(sources.where(weighted | (F.col("tokens") >= total / cycle_tokens)).collect())
+    own = dict(totals.where(weighted | (F.col("tokens") >= total / cycle_tokens)).collect())
     names = sorted(own, key=lambda name: (name is None, name))
 
     tokens = [*(own[name] for name in names), total - sum(own.values())]

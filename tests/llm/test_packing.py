@@ -97,6 +97,19 @@ def test_weights_shift_the_mixture_and_tiny_sources_are_packed_too(spark):
     assert not any(window["a"] for window in windows[28:])
 
 
+def test_sources_that_share_a_queue_spread_over_the_windows(spark):
+    rows = [(n, "a", f"s{n % 40:02}") for n in range(1600)]
+    table = frame(spark, rows, "doc_id bigint, text string, source string")
+    pieces = pack_mixture(table, tokenizer_path(), 16).collect()
+    windows = windows_of(pieces, 16)
+    assert len(windows) == 200
+    for start in range(0, 200, 50):
+        assert len(sum(windows[start : start + 50], Counter())) == 40
+
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert_same_rows(pack_mixture(table.repartition(5), tokenizer_path(), 16), pieces)
+
+
 def test_odd_rows(spark, encode):
     pieces = pack_mixture(odd_documents(spark), tokenizer_path()).collect()
     windows_of(pieces, 2048)
