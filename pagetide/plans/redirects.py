@@ -1,83 +1,140 @@
 """Titles that are one typing error away from a more requested title.
 
 Two titles are near if they agree but for one place, which one of them may lack. So each title is
-read as two patterns, one of its own `length` and one that is a place longer, and titles are grouped
+read as two patterns, one of its own length and one that is a place longer, and titles are grouped
 by what they have before and after an open stretch of the pattern. The stretch is narrowed only
 where another title shares the rest, so long titles cost little. No pairs are formed: all titles in
 a group with one open place are near each other.
+
+A stretch has a `width`, the title's `text` within it, and a hash of all the `rest`. Narrowing only
+ever splits a group, so it goes on in the task that has the group, without another shuffle.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetide.operators.joins import Lookup
 from pagetide.plans.popularity import page_totals
 from pagetide.schema import PAGE
 from pagetide.workspace import store
 
-# Stretches up to this long are tried place by place. Longer ones are first cut into as many parts.
-_NARROW = 32
+# A shuffle is followed by so many cuts, into so many parts each. That settles a width of 64.
+_CUTS = 3
+_PARTS = 4
 
+_TASK_STRETCHES = 1_000_000
+# Stretches are counted in buckets of groups, to find the groups that are too large for a task.
+_BUCKETS = 8192
+MAX_GROUP = 50_000
 
-def suggest_redirects(records: DataFrame) -> DataFrame:
+
+def suggest_redirects(records: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     """Each page with a near title in its project that has more hits, and the best such target.
 
     Titles are near if inserting, deleting or replacing one code point turns one into the other.
-    The target has the most hits, and then the smallest title.
+    The target has the most hits, and then the smallest title. Groups of more than `max_group`
+    similar titles are spread over several tasks, which changes no result.
     """
     # A page's `standing` is a number in that order, which travels in place of its title.
-    order = [F.desc("total_hits"), "page_title", "project_code"]
-    in_order = store(page_totals(records)).orderBy(*order)
+    in_order = page_totals(records).orderBy(F.desc("total_hits"), "page_title", "project_code")
     pages = store(in_order.withColumn("standing", F.monotonically_increasing_id()))
 
     own_length = F.length("page_title")
     patterns = pages.select(
-        *PAGE, "standing", F.explode(F.array(own_length, own_length + 1)).alias("length")
+        "standing",
+        F.xxhash64("project_code").alias("rest"),
+        F.col("page_title").alias("text"),
+        F.explode(F.array(own_length, own_length + 1)).alias("width"),
     )
-    length = F.col("length")
-    whole = patterns.where(length > 0).withColumns({"low": F.lit(0), "high": length})
-    is_wide = F.col("high") - F.col("low") > _NARROW
-    stretches = _shared(_cut(whole, 2))
-    narrow = stretches.where(~is_wide)
-    while not stretches.where(is_wide).isEmpty():
-        stretches = _shared(_cut(stretches.where(is_wide), _NARROW))
-        narrow = narrow.unionByName(stretches.where(~is_wide))
-
-    # A group has at most one title per code point, so the alphabet bounds this window.
-    best = F.min("standing").over(Window.partitionBy("head", "tail"))
+    width = F.col("width")
+    halves = _cut(patterns.where(width > 0), F.lit(2))
+    found = stretches = _narrowed(_spread(halves, max_group))
+    while not stretches.where(width > 1).isEmpty():
+        stretches = _narrowed(_spread(stretches.where(width > 1), max_group))
+        found = found.unionByName(stretches)
+
     choices = (
-        _cut(narrow, _NARROW)
-        .select("standing", best.alias("target"))
-        .where(F.col("target") < F.col("standing"))
+        found.where((width == 1) & (F.col("target") < F.col("standing")))
         .groupBy("standing")
         .agg(F.min("target").alias("target"))
     )
-    targets = pages.select("standing", "page_title", "total_hits")
+    return _with_titles(choices, pages).where(F.col("target_hits") > F.col("total_hits"))
+
+
+def _cut(stretches: DataFrame, parts: Column) -> DataFrame:
+    """Divide each stretch, and add what stands before and after each part to its `rest`."""
+    width, low, step = F.col("width"), F.col("low"), F.col("step")
+    high = F.least(low + step, width)
+    before, after = F.left("text", low), F.right("text", width - high)
+    lacking = width - F.length("text")
     return (
-        pages.join(choices, "standing")
-        .join(targets.toDF("target", "target_title", "target_hits"), "target")
-        .where(F.col("target_hits") > F.col("total_hits"))
-        .select(*PAGE, "total_hits", "target_title", "target_hits")
+        stretches.withColumn("step", F.ceil(width / parts).cast("int"))
+        .withColumn("low", F.explode(F.sequence(F.lit(0), width - 1, step)))
+        .withColumns(
+            {
+                "rest": F.xxhash64("rest", width, before, after),
+                "text": F.substring("text", low + 1, high - low - lacking),
+                "width": high - low,
+            }
+        )
+        .drop("step", "low")
     )
 
 
-def _cut(stretches: DataFrame, parts: int) -> DataFrame:
-    """Divide each stretch, and hash the `head` before each part and the `tail` after it."""
+def _spread(stretches: DataFrame, max_group: int) -> DataFrame:
+    """Bring each `group` of stretches into one task, after cutting those of crowded groups.
 
-    def hashed(side: Column) -> Column:
-        return F.xxhash64("project_code", "length", side)
+    A group with one open place has at most one title per code point, so the alphabet bounds it.
+    """
+    bucket = F.when(F.col("width") > 1, F.pmod("rest", F.lit(_BUCKETS)))
+    while True:
+        counts = dict(stretches.groupBy(bucket).count().collect())
+        total = sum(counts.values())
+        most = max_group + 2 * total / _BUCKETS
+        crowded = [number for number, n in counts.items() if number is not None and n > most]
+        if not crowded:
+            break
+        stretches = _cut(stretches, F.when(bucket.isin(crowded), _PARTS).otherwise(1))
 
-    low, high, step = F.col("low"), F.col("high"), F.col("step")
-    return (
-        stretches.withColumn("step", F.ceil((high - low) / parts).cast("int"))
-        .withColumn("low", F.explode(F.sequence(low, high - 1, step)))
-        .withColumn("high", F.least(low + step, high))
-        .withColumn("head", hashed(F.left("page_title", low)))
-        .withColumn("tail", hashed(F.right("page_title", F.col("length") - high)))
+    cores = stretches.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total / _TASK_STRETCHES))
+    return stretches.withColumnRenamed("rest", "group").repartition(tasks, "group")
+
+
+def _narrowed(groups: DataFrame) -> DataFrame:
+    """The parts around which some other title is the same, and the best of those as `target`."""
+    alike = Window.partitionBy("group", "rest")
+
+    def shared(stretches: DataFrame) -> DataFrame:
+        counted = stretches.withColumn("titles", F.count("*").over(alike))
+        return counted.where(F.col("titles") > 1).drop("titles")
+
+    stretches = shared(groups.withColumn("rest", F.xxhash64("group")))
+    for _ in range(_CUTS):
+        stretches = shared(_cut(stretches, F.lit(_PARTS)))
+    best = F.min("standing").over(alike)
+    return store(stretches.select("standing", "rest", "text", "width", best.alias("target")))
+
+
+def _with_titles(choices: DataFrame, pages: DataFrame) -> DataFrame:
+    """Look up both pages of each choice, in a single pass over `pages`."""
+    wanted = choices.select(
+        F.col("standing").alias("choice"),
+        F.explode(F.array("standing", "target")).alias("standing"),
     )
+    is_own = F.col("standing") == F.col("choice")
 
+    def taken(name: str, is_wanted: Column) -> Column:
+        return F.max(F.when(is_wanted, F.col(name)))
 
-def _shared(stretches: DataFrame) -> DataFrame:
-    """The stretches around which some other title is the same."""
-    common = stretches.groupBy("head", "tail").count().where(F.col("count") > 1).drop("count")
-    return store(Lookup.of(common, ["head", "tail"]).attach(stretches))
+    return (
+        pages.join(wanted, "standing")
+        .groupBy("choice")
+        .agg(
+            *(taken(name, is_own).alias(name) for name in (*PAGE, "total_hits")),
+            taken("page_title", ~is_own).alias("target_title"),
+            taken("total_hits", ~is_own).alias("target_hits"),
+        )
+        .drop("choice")
+    )
